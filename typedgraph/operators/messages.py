@@ -110,8 +110,7 @@ def propagate(
         "in": F.col("dst__active"),
     }[direction]
 
-    base = graph.vertices.select("id", "type", "code")
-    state = base.withColumn("value", initial_state).withColumn("msg", initial_msg)
+    state = graph.vertices.withColumn("value", initial_state).withColumn("msg", initial_msg)
     state = state.select("id", "type", "code", update.alias("value"), F.lit(True).alias("_active"))
     state = materialize(state, "propagate-round-0")
 
