@@ -171,6 +171,24 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM graph_edges) AS edges,
 FROM ({CONNECTED_COMPONENTS_SQL}) cc
 """
 
+# The store graph merged with the batch of writes: per written id the latest
+# write (ties to the smallest type, code), each written pair's ends as nodes.
+GRAPH_UPSERT_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+rel AS (
+  SELECT DISTINCT e.src, e.dst FROM e JOIN g s ON s.id = e.src AND s.type IS NOT NULL
+  JOIN g d ON d.id = e.dst AND d.type IS NOT NULL),
+store AS (SELECT id, type, code FROM g WHERE id IN (SELECT src FROM rel UNION SELECT dst FROM rel)),
+latest AS (
+  SELECT id, min({{'a': -epoch_us(updated_at), 't': type, 'c': code}}) AS w FROM vertex_updates GROUP BY id),
+nodes AS (
+  SELECT id, type, code FROM store WHERE id NOT IN (SELECT id FROM latest)
+  UNION ALL SELECT id, w.t, w.c FROM latest),
+ends AS (SELECT src_id AS id FROM edge_updates UNION SELECT dst_id FROM edge_updates)
+SELECT id, type, code FROM nodes
+UNION ALL SELECT id, NULL, NULL FROM ends WHERE id NOT IN (SELECT id FROM nodes)
+"""
+
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 
 

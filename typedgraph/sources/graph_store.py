@@ -97,8 +97,12 @@ def upsert_store(store: Store, node_writes: DataFrame, relationship_writes: Data
     each distinct pair is added unless present, and an end that is no node
     becomes a node with null type and code.
     """
-    latest = latest_writes(node_writes)
-    nodes = store.nodes.join(latest, "id", "left_anti").unionByName(latest)
+    return merge_into_store(store, latest_writes(node_writes), relationship_writes)
+
+
+def merge_into_store(store: Store, latest: DataFrame, relationship_writes: DataFrame) -> Store:
+    """Merge node writes already reduced to one per id (``id, type, code``) and relationship writes."""
+    nodes = store.nodes.join(latest, "id", "left_anti").unionByName(latest.select("id", "type", "code"))
     new_rel = relationship_writes.select("src", "dst").distinct()
     relationships = store.relationships.select("src", "dst").unionByName(new_rel).distinct()
     ends = new_rel.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
