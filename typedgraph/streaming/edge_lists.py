@@ -76,8 +76,12 @@ def stream_source(path: str) -> str:
 
 
 def read_edge_list_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed edge-list files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(landed_schema(kind))
+    """Landed edge-list files as a stream, with the declared schema.
+
+    Files are found at any depth below ``path``, as landing folders are
+    usually nested by date.
+    """
+    reader = spark.readStream.schema(landed_schema(kind)).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source(path))
