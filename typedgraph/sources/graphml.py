@@ -155,12 +155,18 @@ def _data(key: str) -> F.Column:
 def read_graphml_elements(spark: SparkSession, path: str) -> DataFrame:
     """Parse a written GraphML document back into one row per node or edge.
 
-    Uses Spark's XML reader, so a malformed document fails here.  Columns:
-    element, xml_id, source, target, label, r, g, b, weight.
+    Every node and edge sits on its own line, so each line is parsed on its
+    own with Spark's XML parser, in parallel; a malformed element fails the
+    read.  Columns: element, xml_id, source, target, label, r, g, b, weight.
     """
-    opts = {"ignoreSurroundingSpaces": False, "mode": "FAILFAST"}
-    nodes = spark.read.schema(_NODE_SCHEMA).options(rowTag="node", **opts).xml(path)
-    edges = spark.read.schema(_EDGE_SCHEMA).options(rowTag="edge", **opts).xml(path)
+    opts = {"ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+    lines = spark.read.text(path)
+    nodes = lines.where(F.col("value").startswith("<node ")).select(
+        F.from_xml("value", _NODE_SCHEMA, opts).alias("x")
+    ).select("x.*")
+    edges = lines.where(F.col("value").startswith("<edge ")).select(
+        F.from_xml("value", _EDGE_SCHEMA, opts).alias("x")
+    ).select("x.*")
     n = nodes.select(
         F.lit("node").alias("element"),
         F.col("_id").alias("xml_id"),
