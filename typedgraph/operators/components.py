@@ -53,12 +53,8 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
     smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    return (
-        both.where(F.col("y") > F.col("x"))
-        .join(smallest, "x")
-        .select(F.col("y").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
+    # At most one row per input edge; repeats are removed after the small star.
+    return both.where(F.col("y") > F.col("x")).join(smallest, "x").select(F.col("y").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:

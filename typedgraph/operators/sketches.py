@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from typedgraph.functions.columns import is_present
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: 0.5%,
-# so a 2% error bound sits four standard deviations out.
-DISTINCT_RSD = 0.005
+# Size of the HyperLogLog sketches for distinct counts: 2^16 buckets give a
+# relative standard error of about 0.4%, so a 2% bound sits five standard
+# errors out; small counts are kept exactly by the sketch.
+DISTINCT_LG_K = 16
 
 # Quantile sketch accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_codes(columns: dict[str, tuple[DataFrame, str]], rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_codes(columns: dict[str, tuple[DataFrame, str]], lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct present codes per named column.
 
     ``columns`` maps an output name to (frame, column).  Columns of the
-    same frame are estimated in one scan.  Output: column_name, distinct_codes.
+    same frame are estimated in one scan; each task builds a fixed-size
+    sketch per column, and sketches are merged, never the codes.  Output:
+    column_name, distinct_codes.
     """
     by_frame: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
     for name, (df, col) in columns.items():
@@ -27,7 +30,8 @@ def approx_distinct_codes(columns: dict[str, tuple[DataFrame, str]], rsd: float
     parts = []
     for df, cols in by_frame.values():
         aggs = [
-            F.approx_count_distinct(F.when(is_present(c), F.col(c)), rsd).alias(f"_{i}") for i, (_, c) in enumerate(cols)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_present(c), F.col(c)), lg_k)).alias(f"_{i}")
+            for i, (_, c) in enumerate(cols)
         ]
         pairs = F.array(
             *[

@@ -35,7 +35,7 @@ from typedgraph.plans.saved import summary_row
 from typedgraph.sources.edge_lists import read_tsv
 from typedgraph.sources.graphml import write_graphml
 from typedgraph.sources.saved_graph import LoadedVertices, read_graph_csv, write_graph_csv
-from typedgraph.storage import new_work_dir
+from typedgraph.storage import materialize, new_work_dir
 
 log = logging.getLogger("typedgraph")
 
@@ -54,8 +54,13 @@ def summarise(graph: Graph, max_rounds: int = DEFAULT_MAX_ROUNDS) -> Summary:
 def summary_from_edge_lists(
     treats: DataFrame, interacts: DataFrame, vertices_out: str, edges_out: str, graphml_out: str
 ) -> Summary:
-    """Ingest, write GraphML and the CSV directories (failing if they exist), summarise."""
-    g = ingest(treats, interacts)
+    """Ingest, write GraphML and the CSV directories (failing if they exist), summarise.
+
+    The ingested graph is computed once and kept under the checkpoint root;
+    the three outputs read it from there.
+    """
+    built = ingest(treats, interacts)
+    g = Graph(materialize(built.vertices, "ingested-vertices"), materialize(built.edges, "ingested-edges"))
     write_graphml(g.vertices, g.edges, graphml_out)
     write_graph_csv(g.vertices, g.edges, vertices_out, edges_out)
     return summarise(g)
@@ -78,7 +83,11 @@ class Screen:
 
 
 def screen(graph: Graph, seed_ids: DataFrame, out_dir: str, score: int = 3) -> Screen:
-    """Export to store tables and GraphML, summarise, and select drugs by score."""
+    """Export to store tables and GraphML, summarise, and select drugs by score.
+
+    The assembled vertex table is computed once and reused by every step.
+    """
+    graph = Graph(materialize(graph.vertices, "screen-vertices"), graph.edges)
     # A keyed write of the triplets leaves the store graph: the typed vertices
     # that end a relationship, and one relationship per ordered pair.
     store = store_graph(graph)
