@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typedgraph.functions.columns import hash_vertex_id
+from typedgraph.storage import checkpoint_root
 
 
 def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id", spread_ties: bool = False) -> DataFrame:
@@ -22,6 +23,7 @@ def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id", spread_t
     filling one.  Equal rows then take consecutive ids in arbitrary order,
     which is indistinguishable for identical rows.
     """
+    checkpoint_root(df.sparkSession)
     keys: list[Column] = [F.col(c) for c in order_by]
     src = df
     if spread_ties:
