@@ -1,0 +1 @@
+"""Readers and writers: edge lists, saved graphs (CSV, Parquet), GraphML, graph store."""

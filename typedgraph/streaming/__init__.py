@@ -1,0 +1 @@
+"""Streaming jobs over landing edge-list and store-write files, with restart-safe sinks."""
