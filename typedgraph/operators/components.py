@@ -90,13 +90,17 @@ def connected_components(
     ``ComponentsNotSettled`` if the labels have not settled within
     ``max_rounds`` rounds.
     """
-    e = materialize(_undirected(edges), "components-edges")
+    # The first round reads the edges directly; a star forest is a fixed
+    # point of a round, so running one on settled input changes nothing.
+    e = _undirected(edges)
     rounds = 0
-    while not _is_star_forest(e):
+    while True:
         if rounds >= max_rounds:
             raise ComponentsNotSettled(f"connected components not settled within {max_rounds} rounds")
         rounds += 1
         e = materialize(_small_star(_large_star(e)), f"components-round-{rounds}")
+        if _is_star_forest(e):
+            break
     parent = e.select(F.col("u").alias("id"), F.col("v").alias("_parent"))
     labels = vertex_ids.select("id").join(parent, "id", "left").select(
         "id", F.coalesce("_parent", "id").alias("component")
