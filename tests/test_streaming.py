@@ -91,3 +91,18 @@ def test_rerun_of_a_batch_counts_once(spark, scratch):
     handler(batch, 0)
     assert stream_edges(spark, f"{scratch}/out").count() == 2
     assert [tuple(r) for r in stream_scores(spark, f"{scratch}/out").collect()] == [("A", 1, 1, 3)]
+
+
+def test_streaming_components_equal_batch_components(spark, data_root):
+    from typedgraph.plans import tables
+    from typedgraph.streaming import jobs
+
+    for folder in ("sf0.001", "odd"):
+        tables_dir = f"{data_root}/{folder}"
+        got = {(r["type"], r["code"]): (r["root_type"], r["root_code"]) for r in jobs.streaming_components(spark, tables_dir).collect()}
+        g = ingest(tables.treats(spark, tables_dir), tables.interacts(spark, tables_dir))
+        members = {}
+        for r in graph_components(g).labels.join(g.vertices, "id").collect():
+            members.setdefault(r["component"], []).append((r["type"], r["code"]))
+        expected = {m: min(group) for group in members.values() for m in group}
+        assert got == expected
