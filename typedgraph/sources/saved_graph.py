@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typedgraph.functions.columns import strict_type_ordinal, type_name
+from typedgraph.functions.vocabulary import TYPE_NAMES
 
 SAVED_VERTEX_SCHEMA = T.StructType(
     [
@@ -59,11 +60,10 @@ class LoadedVertices:
 
 def split_by_ordinal(rows: DataFrame) -> LoadedVertices:
     """Decode the type ordinal; rows with an unknown ordinal are set aside."""
-    named = rows.withColumn("_name", type_name("type"))
-    accepted = named.where(F.col("_name").isNotNull()).select(
-        "id", F.col("_name").alias("type"), "code"
-    )
-    quarantined = named.where(F.col("_name").isNull()).select("id", "type", "code")
+    # A plain IN predicate reaches the Parquet scan as a pushed filter.
+    known = F.col("type").isin(*range(len(TYPE_NAMES)))
+    accepted = rows.where(known).select("id", type_name("type").alias("type"), "code")
+    quarantined = rows.where(~F.coalesce(known, F.lit(False))).select("id", "type", "code")
     return LoadedVertices(accepted, quarantined)
 
 
