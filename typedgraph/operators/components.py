@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typedgraph.model import Graph
-from typedgraph.storage import materialize
+from typedgraph.storage import materialize, release
 
 DEFAULT_MAX_ROUNDS = 1000
 
@@ -98,7 +98,9 @@ def connected_components(
         if rounds >= max_rounds:
             raise ComponentsNotSettled(f"connected components not settled within {max_rounds} rounds")
         rounds += 1
-        e = materialize(_small_star(_large_star(e)), f"components-round-{rounds}")
+        nxt = materialize(_small_star(_large_star(e)), f"components-round-{rounds}")
+        release(e)
+        e = nxt
         if _is_star_forest(e):
             break
     parent = e.select(F.col("u").alias("id"), F.col("v").alias("_parent"))

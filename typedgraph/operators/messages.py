@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typedgraph.model import Graph
-from typedgraph.storage import materialize
+from typedgraph.storage import materialize, release
 
 _VERTEX_FIELDS = ("type", "code", "value")
 
@@ -129,10 +129,9 @@ def propagate(
         msgs = sent[0] if len(sent) == 1 else sent[0].unionByName(sent[1])
         merged = msgs.where(F.col("msg").isNotNull()).groupBy("id").agg(merge(F.col("msg")).alias("msg"))
         merged = materialize(merged, f"propagate-messages-{rounds + 1}")
-        if merged.isEmpty():
-            stopped = "quiet"
-            break
-        if rounds >= max_rounds:
+        if merged.isEmpty() or rounds >= max_rounds:
+            stopped = "quiet" if merged.isEmpty() else stopped
+            release(merged)
             break
         rounds += 1
         first = False
@@ -146,11 +145,13 @@ def propagate(
             got.alias("_active"),
         )
         nxt = materialize(nxt, f"propagate-round-{rounds}")
-        if rounds > 1 and _same_state(state, nxt):
+        settled = rounds > 1 and _same_state(state, nxt)
+        release(merged)
+        release(state)
+        state = nxt
+        if settled:
             stopped = "fixed_point"
-            state = nxt
             break
-        state = nxt
     return Propagation(state.select("id", "type", "code", "value"), rounds, stopped)
 
 

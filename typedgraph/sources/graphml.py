@@ -115,14 +115,21 @@ def write_graphml(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     Fails if ``path`` exists.  Concatenate the ``part-*`` files in name order
     to obtain a single file.
     """
-    lines = graphml_lines(vertices, edges)
-    (
-        lines.repartitionByRange("section", "key")
-        .sortWithinPartitions("section", "key")
-        .select("line")
-        .write.mode("errorifexists")
-        .text(path)
-    )
+    # Range partitioning samples its input before the write reads it again;
+    # keeping the lines for the duration of the write avoids computing them
+    # twice.  A lost block is recomputed; edge ids stay distinct because each
+    # is a position within its own partition.
+    lines = graphml_lines(vertices, edges).persist()
+    try:
+        (
+            lines.repartitionByRange("section", "key")
+            .sortWithinPartitions("section", "key")
+            .select("line")
+            .write.mode("errorifexists")
+            .text(path)
+        )
+    finally:
+        lines.unpersist()
 
 
 _NODE_SCHEMA = T.StructType(

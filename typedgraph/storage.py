@@ -42,6 +42,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+# Attribute set on frames returned by ``materialize``: the folder written.
+_WRITTEN_PATH = "_typedgraph_written_path"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
@@ -52,4 +56,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    setattr(out, _WRITTEN_PATH, path)
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a frame returned by ``materialize`` in this run.
+
+    Iterative jobs call this on rounds that a later round has replaced, so the
+    checkpoint folder holds only what the final result still reads.  Frames
+    that did not come from ``materialize`` are left alone.
+    """
+    path = getattr(df, _WRITTEN_PATH, None)
+    if path is None:
+        return
+    setattr(df, _WRITTEN_PATH, None)
+    sc = df.sparkSession.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
