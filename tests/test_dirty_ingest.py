@@ -3,6 +3,7 @@
 import xml.etree.ElementTree as ET
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from typedgraph.model import Graph
@@ -87,12 +88,10 @@ def test_csv_write_refuses_existing_paths(spark, scratch):
     t = spark.createDataFrame([("D", "R")], "disease string, drug string")
     g = ingest(t, spark.createDataFrame([], "drug1 string, drug2 string"))
     write_graph_csv(g.vertices, g.edges, f"{scratch}/v", f"{scratch}/e")
-    try:
-        write_graph_csv(g.vertices, g.edges, f"{scratch}/v", f"{scratch}/e2")
-    except Exception as e:
-        assert "already exists" in str(e).lower() or "path_already_exists" in str(e).lower()
-    else:
-        raise AssertionError("second write to an existing path must fail")
+    with pytest.raises(FileExistsError):
+        write_graph_csv(g.vertices, g.edges, f"{scratch}/v2", f"{scratch}/e")
+    # Nothing was written for the refused graph.
+    assert not Path(f"{scratch}/v2").exists()
 
 
 def test_awkward_codes_survive_graphml(spark, scratch):

@@ -77,13 +77,24 @@ def read_saved_edges(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SAVED_EDGE_SCHEMA).parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(sc._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def write_graph_csv(vertices: DataFrame, edges: DataFrame, vertices_path: str, edges_path: str) -> None:
     """Save a graph as two headed CSV directories.
 
     ``vertices`` has ``id, type, code`` with type names; they are stored as
-    ordinals.  ``edges`` has ``src, dst, attr``.  Writing fails if either
-    directory exists already, so an earlier graph is never overwritten.
+    ordinals.  ``edges`` has ``src, dst, attr``.  Writing fails before
+    anything is written if either directory exists already, so an earlier
+    graph is never overwritten or half replaced.
     """
+    spark = vertices.sparkSession
+    taken = [p for p in (vertices_path, edges_path) if _exists(spark, p)]
+    if taken:
+        raise FileExistsError(f"refusing to overwrite a saved graph: {', '.join(taken)} already exists")
     v = vertices.select(
         F.col("id").cast("string").alias("id"),
         strict_type_ordinal("type").cast("string").alias("type"),
