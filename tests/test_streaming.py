@@ -106,3 +106,45 @@ def test_streaming_components_equal_batch_components(spark, data_root):
             members.setdefault(r["component"], []).append((r["type"], r["code"]))
         expected = {m: min(group) for group in members.values() for m in group}
         assert got == expected
+
+
+def test_older_store_writes_arriving_later_never_win(spark, scratch):
+    from typedgraph.streaming.jobs import store_writes_stream
+
+    # Made-up writes for node 1, landing newest first, one file per batch.
+    files = [
+        [(1, "Drug", "newest", "2025-03-01 00:00:00"), (2, "Drug", "b", "2025-01-01 00:00:00")],
+        [(1, "Drug", "older", "2025-02-01 00:00:00")],
+        [(1, "Drug", "oldest", "2025-01-01 00:00:00"), (2, "Disease", "a", "2025-01-01 00:00:00")],
+    ]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, "id bigint, type string, code string, t string").select(
+            "id", "type", "code", F.to_timestamp("t").alias("updated_at")
+        ).coalesce(1).write.parquet(f"{scratch}/vu/file-{n}")
+    spark.createDataFrame([(1, 2, None), (1, 2, None)], "src_id bigint, dst_id bigint, updated_at timestamp").write.parquet(
+        f"{scratch}/eu/file-0"
+    )
+    nodes, rels = store_writes_stream(spark, f"{scratch}/vu", f"{scratch}/eu", f"{scratch}/work", max_files_per_trigger=1)
+    # Ties on time go to the smallest (type, code): ('Disease', 'a') for node 2.
+    assert sorted(map(tuple, nodes.collect())) == [(1, "Drug", "newest"), (2, "Disease", "a")]
+    assert [tuple(r) for r in rels.collect()] == [(1, 2)]
+
+
+def test_late_lines_update_their_own_day(spark, scratch):
+    import datetime as dt
+
+    from typedgraph.streaming.jobs import arrivals_by_day_stream
+
+    def land(kind, n, rows):
+        spark.createDataFrame(rows, landed_schema(kind)).coalesce(1).write.parquet(f"{scratch}/{kind}/file-{n}")
+
+    t = dt.datetime.fromisoformat
+    land("treats", 0, [("D", "A", "t/1", 1, t("2025-01-01 10:00:00"), t("2025-01-02 00:00:00"))])
+    # The same curation day again, landing 60 days later (late), plus a redelivered copy.
+    late = ("D", "B", "t/2", 1, t("2025-01-01 12:00:00"), t("2025-03-03 00:00:00"))
+    land("treats", 1, [late, late])
+    land("interacts", 0, [("A", "B", "i/1", 1, None, t("2025-01-02 00:00:00"))])
+    out = arrivals_by_day_stream(
+        spark, f"{scratch}/treats", f"{scratch}/interacts", f"{scratch}/work", max_files_per_trigger=1
+    )
+    assert [tuple(r) for r in out.collect()] == [("treats", dt.date(2025, 1, 1), 3, 2, 2)]

@@ -140,16 +140,19 @@ def streaming_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_components(spark, out)
 
 
-def edge_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated lines per list and curation day; late lines update their own day.
+def arrivals_by_day_stream(
+    spark: SparkSession, treats_path: str, interacts_path: str, work_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Curated lines per list and curation day, kept current as files land.
 
     The stream aggregates per line within one-day event-time windows, with
     no watermark, so a line landing months after its curation day still
-    updates that day.  The kept state is one entry per line.
+    updates that day.  The kept state is one entry per line.  Runs until
+    every landed file is processed and returns ``list, day, rows, lines,
+    late_rows``.
     """
-    work = new_work_dir(spark, "edge-arrivals")
-    t = read_edge_list_stream(spark, tables.table_path(tables_dir, "treats_raw"), TREATS_LIST)
-    i = read_edge_list_stream(spark, tables.table_path(tables_dir, "interacts_raw"), INTERACTS_LIST)
+    t = read_edge_list_stream(spark, treats_path, TREATS_LIST, max_files_per_trigger)
+    i = read_edge_list_stream(spark, interacts_path, INTERACTS_LIST, max_files_per_trigger)
     lines = tagged_lines(t, i).where(F.col("curated_at").isNotNull())
     day = utc_date(F.col("curated_at"))
     late = utc_date(F.col("loaded_at")) > F.date_add(day, LATE_AFTER_DAYS)
@@ -162,34 +165,52 @@ def edge_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q = (
         per_line.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(f"{work}/lines"))
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(batch_writer(f"{work_dir}/lines"))
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    snap = read_batches(spark, f"{work}/lines", _LINE_SCHEMA)
+    snap = read_batches(spark, f"{work_dir}/lines", _LINE_SCHEMA)
     current = latest_per_key(snap, ["list", "day", "source_file", "line_no"])
     return current.groupBy("list", "day").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"), F.sum("late").alias("late_rows")
     )
 
 
-def update_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply node and relationship writes to the store as they arrive; return the nodes.
+def edge_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated lines per list and curation day; late lines update their own day."""
+    return arrivals_by_day_stream(
+        spark,
+        tables.table_path(tables_dir, "treats_raw"),
+        tables.table_path(tables_dir, "interacts_raw"),
+        new_work_dir(spark, "edge-arrivals"),
+    )
+
+
+def store_writes_stream(
+    spark: SparkSession,
+    vertex_updates_path: str,
+    edge_updates_path: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Reduce node and relationship writes as their files land.
 
     The stream keeps, per node id, the latest write (latest ``updated_at``,
     ties to the smallest (type, code)) and each written pair once, so an
-    older write that arrives late never replaces a newer one.  The store
-    nodes are the saved store graph overwritten by those writes.
+    older write that arrives late never replaces a newer one.  Runs until
+    every landed file is processed and returns the reduced node writes
+    ``id, type, code`` and relationship writes ``src, dst``.
     """
-    work = new_work_dir(spark, "update-stream")
-    vu = spark.readStream.schema(VERTEX_UPDATES_SCHEMA).parquet(
-        stream_source(tables.table_path(tables_dir, "vertex_updates"))
-    )
-    eu = spark.readStream.schema(EDGE_UPDATES_SCHEMA).parquet(
-        stream_source(tables.table_path(tables_dir, "edge_updates"))
-    )
+    def reader(schema):
+        r = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if max_files_per_trigger:
+            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+        return r
+
+    vu = reader(VERTEX_UPDATES_SCHEMA).parquet(stream_source(vertex_updates_path))
+    eu = reader(EDGE_UPDATES_SCHEMA).parquet(stream_source(edge_updates_path))
     write = F.struct(
         (-F.unix_micros("updated_at")).alias("age"), F.col("type").alias("type"), F.col("code").alias("code")
     )
@@ -205,17 +226,33 @@ def update_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = nodes.unionByName(rels).groupBy("kind", "a", "b").agg(F.min("w").alias("w"))
     q = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(f"{work}/writes"))
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(batch_writer(f"{work_dir}/writes"))
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    current = latest_per_key(read_batches(spark, f"{work}/writes", _WRITE_SCHEMA), ["kind", "a", "b"])
+    current = latest_per_key(read_batches(spark, f"{work_dir}/writes", _WRITE_SCHEMA), ["kind", "a", "b"])
     node_writes = current.where(F.col("kind") == "node").select(
         F.col("a").alias("id"), F.col("w.type").alias("type"), F.col("w.code").alias("code")
     )
     rel_writes = current.where(F.col("kind") == "rel").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return node_writes, rel_writes
+
+
+def update_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply node and relationship writes to the store as they arrive; return the nodes.
+
+    The store nodes are the saved store graph overwritten by the reduced
+    writes of ``store_writes_stream``.
+    """
+    work = new_work_dir(spark, "update-stream")
+    node_writes, rel_writes = store_writes_stream(
+        spark,
+        tables.table_path(tables_dir, "vertex_updates"),
+        tables.table_path(tables_dir, "edge_updates"),
+        work,
+    )
     s = store_graph(tables.saved_graph(spark, tables_dir))
     merged = merge_into_store(Store(s.vertices, s.edges), node_writes, rel_writes)
     out = f"{work}/store"
