@@ -42,6 +42,7 @@ CASES = [
     (saved.seed_validation, saved.SEED_VALIDATION_SQL),
     (saved.vertex_style, saved.VERTEX_STYLE_SQL),
     (saved.graph_upsert, saved.GRAPH_UPSERT_SQL),
+    (saved.stale_seeds, saved.STALE_SEEDS_SQL),
     (saved.connected_components, saved.CONNECTED_COMPONENTS_SQL),
     (saved.graph_summary, saved.GRAPH_SUMMARY_SQL),
     (runs.summary_reload_run, saved.GRAPH_SUMMARY_SQL),

@@ -199,3 +199,40 @@ def seed_validation(seed_list: DataFrame, vertices: DataFrame) -> DataFrame:
         .otherwise(F.lit("not_disease"))
     )
     return j.select("vertex_id", "listings", "first_listed_at", status.alias("status"))
+
+
+def stale_seeds(seed_list: DataFrame, vertices: DataFrame, node_writes: DataFrame) -> DataFrame:
+    """Seeds whose vertex a store write changed after the seed was first listed.
+
+    ``node_writes``: ``id, type, code, updated_at``.  A write counts when it
+    is later than the first listing and its (type, code) differs from the
+    saved vertex's.  One row per such seed: the saved and the latest written
+    type and code, and the number of such writes.
+    """
+    listed = seed_list.groupBy("vertex_id").agg(F.min("listed_at").alias("first_listed_at"))
+    saved = vertices.select(
+        F.col("id").alias("vertex_id"), F.col("type").alias("saved_type"), F.col("code").alias("saved_code")
+    )
+    writes = node_writes.select(F.col("id").alias("vertex_id"), "type", "code", "updated_at")
+    changed = (
+        listed.join(saved, "vertex_id")
+        .join(writes, "vertex_id")
+        .where(
+            (F.col("updated_at") > F.col("first_listed_at"))
+            & ~(F.col("type").eqNullSafe(F.col("saved_type")) & F.col("code").eqNullSafe(F.col("saved_code")))
+        )
+    )
+    latest = F.struct((-F.unix_micros("updated_at")).alias("age"), F.col("type").alias("type"), F.col("code").alias("code"))
+    return (
+        changed.groupBy("vertex_id", "first_listed_at", "saved_type", "saved_code")
+        .agg(F.min(latest).alias("_w"), F.count(F.lit(1)).alias("changes"))
+        .select(
+            "vertex_id",
+            "first_listed_at",
+            "saved_type",
+            "saved_code",
+            F.col("_w.type").alias("latest_type"),
+            F.col("_w.code").alias("latest_code"),
+            "changes",
+        )
+    )

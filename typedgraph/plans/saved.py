@@ -189,6 +189,21 @@ SELECT id, type, code FROM nodes
 UNION ALL SELECT id, NULL, NULL FROM ends WHERE id NOT IN (SELECT id FROM nodes)
 """
 
+STALE_SEEDS_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+listed AS (SELECT vertex_id, min(listed_at) AS first_listed_at FROM seed_list GROUP BY vertex_id),
+changed AS (
+  SELECT l.vertex_id, l.first_listed_at, g.type AS saved_type, g.code AS saved_code, u.type, u.code, u.updated_at
+  FROM listed l JOIN g ON g.id = l.vertex_id JOIN vertex_updates u ON u.id = l.vertex_id
+  WHERE u.updated_at > l.first_listed_at
+    AND NOT (u.type IS NOT DISTINCT FROM g.type AND u.code IS NOT DISTINCT FROM g.code))
+SELECT vertex_id, first_listed_at, saved_type, saved_code,
+  min({{'a': -epoch_us(updated_at), 't': type, 'c': code}}).t AS latest_type,
+  min({{'a': -epoch_us(updated_at), 't': type, 'c': code}}).c AS latest_code,
+  CAST(count(*) AS BIGINT) AS changes
+FROM changed GROUP BY vertex_id, first_listed_at, saved_type, saved_code
+"""
+
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 
 
@@ -375,6 +390,12 @@ def seed_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _seed_components(graph_components(g).labels, g.vertices, tables.seed_list(spark, tables_dir))
 
 
+def stale_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeds whose vertex a later store write changed, with the saved and the latest values."""
+    g = tables.saved_graph(spark, tables_dir)
+    return asm.stale_seeds(tables.seed_list(spark, tables_dir), g.vertices, tables.vertex_updates(spark, tables_dir))
+
+
 def seed_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest undirected edges from the nearest seed to every reachable vertex."""
     g = tables.saved_graph(spark, tables_dir)
