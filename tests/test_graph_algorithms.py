@@ -173,3 +173,20 @@ def test_components_of_a_graph_with_isolated_and_untyped_vertices(spark):
     e = spark.createDataFrame([(2, 5, 2), (5, 5, 2)], "src bigint, dst bigint, attr int")
     got = {r["id"]: r["component"] for r in graph_components(Graph(v, e)).labels.collect()}
     assert got == {1: 1, 2: 2, 5: 2}
+
+
+def test_degree_skew_matches_brute_force(spark):
+    from typedgraph.operators.sketches import degree_skew
+
+    # Made-up degrees: one hub holding most out-edges among 200 diseases.
+    rows = [(i, "Disease", 1 if i else 500, 0, 0, 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, type string, out_treats bigint, in_treats bigint, out_interacts bigint, in_interacts bigint")
+    got = {r["degree_of"]: r for r in degree_skew(df, 0.01).collect()}
+    assert set(got) == {"out_treats"}
+    r = got["out_treats"]
+    degrees = sorted((x[2] for x in rows), reverse=True)
+    heavy = [d for d in degrees if d >= r["threshold"]]
+    assert r["vertices"] == 200 and r["edges"] == sum(degrees)
+    assert r["heavy_vertices"] == len(heavy) and r["heavy_edges"] == sum(heavy)
+    assert abs(r["heavy_share"] - sum(heavy) / sum(degrees)) < 1e-12
+    assert r["threshold"] in (1, 500)

@@ -77,3 +77,37 @@ def heavy_codes(df: DataFrame, column: str, min_share: float) -> DataFrame:
     return counts.where(F.col("_n") >= F.lit(min_share * total)).select(
         column, (F.col("_n") / F.lit(float(total))).alias("share")
     )
+
+
+def degree_skew(vertex_degrees: DataFrame, top_fraction: float = 0.01, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Share of edges held by the heaviest vertices, per type, direction and kind.
+
+    ``vertex_degrees``: ``id, type`` and the four directed degree columns
+    (``out_treats, in_treats, out_interacts, in_interacts``).  For each
+    vertex type and degree column, vertices with a positive degree are
+    ranked by an approximate quantile: ``threshold`` is the degree at the
+    ``1 - top_fraction`` quantile, ``heavy_vertices`` the vertices at or above
+    it and ``heavy_share`` their part of all edges in that group.  The
+    quantile is one sketch per group, joined back on the group key: no group
+    is ever gathered into one task.
+    """
+    columns = ["out_treats", "in_treats", "out_interacts", "in_interacts"]
+    long = vertex_degrees.select(
+        "type",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("degree_of"), F.col(c).alias("degree")) for c in columns])),
+    ).where(F.col("degree") > 0)
+    thresholds = long.groupBy("type", "degree_of").agg(
+        F.percentile_approx("degree", 1.0 - top_fraction, accuracy).alias("threshold")
+    )
+    heavy = F.col("degree") >= F.col("threshold")
+    return (
+        long.join(thresholds, ["type", "degree_of"])
+        .groupBy("type", "degree_of", "threshold")
+        .agg(
+            F.count(F.lit(1)).alias("vertices"),
+            F.sum("degree").alias("edges"),
+            F.count_if(heavy).alias("heavy_vertices"),
+            F.sum(F.when(heavy, F.col("degree")).otherwise(0)).alias("heavy_edges"),
+        )
+        .withColumn("heavy_share", F.col("heavy_edges") / F.col("edges"))
+    )

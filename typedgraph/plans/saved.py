@@ -20,7 +20,7 @@ from typedgraph.operators.components import graph_components
 from typedgraph.operators.components import seed_components as _seed_components
 from typedgraph.operators.ids import dense_index
 from typedgraph.operators.paths import hop_distances
-from typedgraph.operators.sketches import approx_quantiles
+from typedgraph.operators.sketches import approx_quantiles, degree_skew
 from typedgraph.plans import tables
 from typedgraph.sources.graph_store import Store, store_frame, upsert_store
 from typedgraph.sources.saved_graph import SAVED_VERTEX_SCHEMA
@@ -205,6 +205,7 @@ FROM changed GROUP BY vertex_id, first_listed_at, saved_type, saved_code
 """
 
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
+DEGREE_SKEW_TOP = 0.01
 
 
 def graph_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +277,11 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_quantiles(vertex_degrees(spark, tables_dir), "degree", DEGREE_QUANTILES)
 
 
+def degree_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vertex type and directed edge kind: how much the top 1% of vertices hold."""
+    return degree_skew(vertex_degrees(spark, tables_dir), DEGREE_SKEW_TOP)
+
+
 def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved edges with an end missing from the saved vertex file."""
     known = tables.saved_vertex_rows(spark, tables_dir).accepted.select("id")
