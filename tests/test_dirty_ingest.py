@@ -116,3 +116,17 @@ def test_unknown_ordinal_is_quarantined(spark, scratch):
     loaded, _ = read_graph_csv(spark, path, f"{scratch}/e")
     assert [tuple(r) for r in loaded.accepted.collect()] == [(1, "Disease", "a")]
     assert [r["type"] for r in loaded.quarantined.collect()] == [2]
+
+
+def test_command_line_ingest_then_reload(spark, scratch, capsys):
+    from typedgraph.plans.runs import main
+
+    treats = _write(Path(scratch) / "treats.tsv", TREATS_TSV)
+    interacts = _write(Path(scratch) / "interacts.tsv", INTERACTS_TSV)
+    assert main([treats, interacts, f"{scratch}/vertices", f"{scratch}/edges"]) == 0
+    ingested = capsys.readouterr().out
+    assert "Edges: 7" in ingested and "Vertices: 8" in ingested and "Connected components: 4" in ingested
+    assert Path(f"{scratch}/vertices.graphml").is_dir()
+    assert main([f"{scratch}/vertices", f"{scratch}/edges"]) == 0
+    assert capsys.readouterr().out == ingested
+    assert main([]) == 2
