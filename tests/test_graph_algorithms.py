@@ -190,3 +190,23 @@ def test_degree_skew_matches_brute_force(spark):
     assert r["heavy_vertices"] == len(heavy) and r["heavy_edges"] == sum(heavy)
     assert abs(r["heavy_share"] - sum(heavy) / sum(degrees)) < 1e-12
     assert r["threshold"] in (1, 500)
+
+
+def test_propagate_sends_to_sources(spark):
+    from typedgraph.operators.messages import propagate
+
+    v = spark.createDataFrame([(i, "Drug", f"d{i}") for i in range(5)], "id bigint, type string, code string")
+    edges = [(0, 1, 2), (0, 2, 2), (0, 2, 2), (3, 3, 2), (4, 0, 2)]
+    e = spark.createDataFrame(edges, "src bigint, dst bigint, attr int")
+    run = propagate(
+        Graph(v, e),
+        initial_state=F.lit(0),
+        initial_msg=F.lit(0),
+        update=F.col("msg"),
+        merge=F.sum,
+        to_src=F.lit(1),
+        max_rounds=1,
+    )
+    got = {r["id"]: r["value"] for r in run.vertices.collect()}
+    assert got == {0: 3, 1: 0, 2: 0, 3: 1, 4: 1}
+    assert run.rounds == 1 and run.stopped == "round_cap"
