@@ -91,10 +91,11 @@ def test_hop_distances_match_bfs(spark, edges, starts):
     v = spark.createDataFrame([(i,) for i in range(n)], "id bigint")
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
     s = spark.createDataFrame([(x,) for x in starts], "id bigint")
-    got, rounds = hop_distances(v, e, s)
     expected = bfs(n, edges, [x for x in starts if x < n])
-    assert {r["id"]: r["distance"] for r in got.collect()} == expected
-    assert rounds == (max(expected.values()) + 1 if expected else 1)
+    for buckets in (None, 4):
+        got, rounds = hop_distances(v, e, s, buckets=buckets)
+        assert {r["id"]: r["distance"] for r in got.collect()} == expected
+        assert rounds == (max(expected.values()) + 1 if expected else 1)
 
 
 def brute_paths(rels, types, starts):
