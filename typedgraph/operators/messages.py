@@ -8,7 +8,7 @@ are ``Column`` expressions, so every round is a join, an aggregation and a
 projection that Spark plans and runs like any other query; no Python runs
 per row.
 
-Round contract:
+Round rules:
 
 1. ``update`` first runs on every vertex with ``initial_msg``;
 2. the first send covers all edges; later sends cover only the edges next to
@@ -92,7 +92,7 @@ def propagate(
     direction: str = "either",
     max_rounds: int = 20,
 ) -> Propagation:
-    """Run a vertex program; see the module docstring for the round contract.
+    """Run a vertex program; see the module docstring for the round rules.
 
     ``initial_state``: the starting ``value`` over ``id, type, code``.
     ``update``: the new ``value`` over ``id, type, code, value, msg``.
