@@ -148,3 +148,25 @@ def test_late_lines_update_their_own_day(spark, scratch):
         spark, f"{scratch}/treats", f"{scratch}/interacts", f"{scratch}/work", max_files_per_trigger=1
     )
     assert [tuple(r) for r in out.collect()] == [("treats", dt.date(2025, 1, 1), 3, 2, 2)]
+
+
+def test_components_merge_across_batches(spark, scratch):
+    cols = (
+        "list string, src_code string, dst_code string, source_file string, line_no bigint, "
+        "curated_at timestamp, loaded_at timestamp"
+    )
+
+    def batch(rows):
+        return spark.createDataFrame([(k, a, b, "f", n, None, None) for n, (k, a, b) in enumerate(rows)], cols)
+
+    handler = EdgeListBatch(f"{scratch}/out", components=True)
+    # Two components, rooted at Disease Dy and Disease Dz.
+    handler(batch([("treats", "Dz", "Ra"), ("treats", "Dy", "Rb")]), 0)
+    # Ra-Rb joins them under Dy; a third component appears under Dx.
+    handler(batch([("treats", "Dx", "Rc"), ("interacts", "Ra", "Rb")]), 1)
+    mid = {r["code"]: r["root_code"] for r in stream_components(spark, f"{scratch}/out").collect()}
+    assert mid == {"Dz": "Dy", "Ra": "Dy", "Dy": "Dy", "Rb": "Dy", "Dx": "Dx", "Rc": "Dx"}
+    # Rb-Rc joins everything under Dx, including the earlier link from Dz.
+    handler(batch([("interacts", "Rb", "Rc")]), 2)
+    final = {r["code"]: r["root_code"] for r in stream_components(spark, f"{scratch}/out").collect()}
+    assert set(final.values()) == {"Dx"} and len(final) == 6

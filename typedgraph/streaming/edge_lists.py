@@ -14,9 +14,9 @@ keeps these tables under an output folder, each written per batch id (see
   arrives in a later file still becomes an edge then;
 * ``score_increments`` (with seed codes): per drug, new treats edges from a
   seed disease and new interacts edges into it;
-* ``labels`` (with components on): the root (smallest (type, code)) of each
-  vertex's component, updated by merging the components the batch's edges
-  join.
+* ``members`` and ``links`` (with components on): each vertex once, with
+  its component root (smallest (type, code)) when first seen, and the roots
+  that later merged, each pointing at a live root.
 
 The stream's checkpoint records which files each batch read; after a stop
 the query resumes at the first uncommitted batch, and a re-run batch
@@ -62,7 +62,8 @@ INCREMENT_SCHEMA = T.StructType(
     ]
 )
 _KEY = T.StructType([T.StructField("type", T.StringType()), T.StructField("code", T.StringType())])
-LABEL_SCHEMA = T.StructType([T.StructField("node", _KEY), T.StructField("root", _KEY)])
+MEMBER_SCHEMA = T.StructType([T.StructField("node", _KEY), T.StructField("root", _KEY)])
+LINK_SCHEMA = T.StructType([T.StructField("root", _KEY), T.StructField("target", _KEY)])
 
 
 def stream_source(path: str) -> str:
@@ -173,24 +174,52 @@ class EdgeListBatch:
         lines.unpersist()
 
     def _merge_components(self, spark: SparkSession, new_vertices: DataFrame, edges: DataFrame, batch_id: int) -> None:
-        prev = latest_batch(spark, self.table("labels"), LABEL_SCHEMA, before=batch_id)
-        fresh = new_vertices.select(F.struct("type", "code").alias("node")).join(prev.select("node"), "node", "left_anti")
-        labels = prev.unionByName(fresh.select("node", F.col("node").alias("root")))
+        """Merge the components the batch's edges join.
+
+        ``members`` gets one row per vertex, written once in the batch that
+        first sees it, with its root at that time; ``links`` is a snapshot of
+        the roots that have since merged into another, each pointing straight
+        at a live root.  A vertex's root is its link target if its recorded
+        root has one, else its recorded root.  A batch writes its new
+        vertices and the (small) link table, never all vertices.
+        """
+        members = read_batches(spark, self.table("members"), MEMBER_SCHEMA, before=batch_id).select("node", "root")
+        links = latest_batch(spark, self.table("links"), LINK_SCHEMA, before=batch_id)
+        fresh = new_vertices.select(F.struct("type", "code").alias("node")).join(members.select("node"), "node", "left_anti")
+
         src_type = F.when(F.col("attr") == F.lit(TREATS), F.lit(DISEASE)).otherwise(F.lit(DRUG))
         ends = edges.select(
             F.struct(src_type.alias("type"), F.col("src_code").alias("code")).alias("a"),
             F.struct(F.lit(DRUG).alias("type"), F.col("dst_code").alias("code")).alias("b"),
         )
-        ra = labels.select(F.col("node").alias("a"), F.col("root").alias("src"))
-        rb = labels.select(F.col("node").alias("b"), F.col("root").alias("dst"))
+        touched = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        current = (
+            touched.join(members, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+            .join(links, "root", "left")
+            .select("node", F.coalesce("target", "root").alias("cur"))
+        )
+        ra = current.select(F.col("node").alias("a"), F.col("cur").alias("src"))
+        rb = current.select(F.col("node").alias("b"), F.col("cur").alias("dst"))
         root_edges = ends.join(ra, "a").join(rb, "b").where(F.col("src") != F.col("dst")).select("src", "dst")
         roots = root_edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         merged = connected_components(roots, root_edges).labels
         remap = merged.where(F.col("id") != F.col("component")).select(
-            F.col("id").alias("root"), F.col("component").alias("_new")
+            F.col("id").alias("old"), F.col("component").alias("new")
         )
-        out = labels.join(remap, "root", "left").select("node", F.coalesce("_new", "root").alias("root"))
-        write_batch(out, self.table("labels"), batch_id)
+
+        # Fresh vertices record their final root directly and need no link.
+        new_members = fresh.join(remap, fresh["node"] == remap["old"], "left").select(
+            "node", F.coalesce("new", "node").alias("root")
+        )
+        write_batch(new_members, self.table("members"), batch_id)
+        moved = links.join(remap.withColumnRenamed("old", "target"), "target", "left").select(
+            "root", F.coalesce("new", "target").alias("target")
+        )
+        merged_roots = remap.join(fresh, remap["old"] == fresh["node"], "left_anti").select(
+            F.col("old").alias("root"), F.col("new").alias("target")
+        )
+        write_batch(moved.unionByName(merged_roots), self.table("links"), batch_id)
 
 
 def run_edge_list_stream(
@@ -262,13 +291,14 @@ def stream_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_components(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``type, code, root_type, root_code`` from the latest component labels."""
-    ids = batch_ids(spark, f"{out_dir}/labels")
-    labels = latest_batch(spark, f"{out_dir}/labels", LABEL_SCHEMA, before=(ids[-1] + 1) if ids else 0)
+    """``type, code, root_type, root_code`` of every vertex seen, from members and links."""
+    members = read_batches(spark, f"{out_dir}/members", MEMBER_SCHEMA).select("node", "root")
+    ids = batch_ids(spark, f"{out_dir}/links")
+    links = latest_batch(spark, f"{out_dir}/links", LINK_SCHEMA, before=(ids[-1] + 1) if ids else 0)
+    labels = members.join(links, "root", "left").select("node", F.coalesce("target", "root").alias("root"))
     return labels.select(
         F.col("node.type").alias("type"),
         F.col("node.code").alias("code"),
         F.col("root.type").alias("root_type"),
         F.col("root.code").alias("root_code"),
     )
-
