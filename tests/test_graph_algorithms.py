@@ -211,3 +211,32 @@ def test_propagate_sends_to_sources(spark):
     got = {r["id"]: r["value"] for r in run.vertices.collect()}
     assert got == {0: 3, 1: 0, 2: 0, 3: 1, 4: 1}
     assert run.rounds == 1 and run.stopped == "round_cap"
+
+
+def test_exposure_level_is_two_rounds_of_the_alternating_program(spark):
+    from typedgraph.operators.messages import mark_seeds, propagate
+
+    names = ["S1", "S2", "S3", "N", "a", "b", "c", "d", "x", "y"]
+    ids = {c: i for i, c in enumerate(names)}
+    kinds = {c: ("Disease" if c[0] in "SN" else "Drug") for c in names}
+    v = spark.createDataFrame([(ids[c], kinds[c], c) for c in names], "id bigint, type string, code string")
+    pairs = [("S1", "a"), ("x", "a"), ("S1", "b"), ("S2", "b"), ("S3", "b"), ("S1", "c"), ("x", "c"), ("a", "c"),
+             ("S1", "d"), ("S2", "d"), ("a", "d"), ("N", "x"), ("N", "y"), ("a", "y"), ("c", "c")]
+    e = spark.createDataFrame([(ids[a], ids[b], 1) for a, b in pairs], "src bigint, dst bigint, attr int")
+    seeds = spark.createDataFrame([(ids["S1"],), (ids["S2"],), (ids["S3"],)], "vertex_id bigint")
+    g = Graph(mark_seeds(v, seeds, value="_init"), e)
+    send = F.when(
+        (F.col("src_type") == "Disease") & (F.col("src_value") == 1) & (F.col("dst_type") == "Drug"), F.lit(1)
+    ).when((F.col("src_type") == "Drug") & (F.col("dst_type") == "Drug") & (F.col("dst_value") == 1), F.lit(2))
+    run = propagate(
+        g,
+        initial_state=F.col("_init"),
+        initial_msg=F.lit(0),
+        update=F.when(F.col("type") == "Drug", F.col("msg")).otherwise(F.col("value")),
+        merge=F.max,
+        to_dst=send,
+        max_rounds=2,
+    )
+    values = {r["code"]: r["value"] for r in run.vertices.where(F.col("type") == "Drug").collect()}
+    levels = {r["code"]: r["level"] for r in scr.exposure_levels(scr.incoming_counts(Graph(v, e), seeds)).collect()}
+    assert values == levels
