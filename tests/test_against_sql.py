@@ -43,6 +43,9 @@ CASES = [
     (saved.vertex_style, saved.VERTEX_STYLE_SQL),
     (saved.graph_upsert, saved.GRAPH_UPSERT_SQL),
     (saved.stale_seeds, saved.STALE_SEEDS_SQL),
+    (saved.component_sizes, saved.COMPONENT_SIZES_SQL),
+    (saved.seed_components, saved.SEED_COMPONENTS_SQL),
+    (screening.screen_cross_check, screening.SCREEN_CROSS_CHECK_SQL),
     (saved.connected_components, saved.CONNECTED_COMPONENTS_SQL),
     (saved.graph_summary, saved.GRAPH_SUMMARY_SQL),
     (runs.summary_reload_run, saved.GRAPH_SUMMARY_SQL),

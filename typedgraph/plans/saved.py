@@ -204,6 +204,32 @@ SELECT vertex_id, first_listed_at, saved_type, saved_code,
 FROM changed GROUP BY vertex_id, first_listed_at, saved_type, saved_code
 """
 
+COMPONENT_SIZES_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+cc AS (SELECT * FROM ({CONNECTED_COMPONENTS_SQL}) x),
+ce AS (SELECT cc.component, count(*) AS n FROM e JOIN cc ON cc.id = e.src GROUP BY cc.component)
+SELECT cc.component, CAST(count(*) AS BIGINT) AS vertices,
+  CAST(count(*) FILTER (WHERE g.type = 'Disease') AS BIGINT) AS diseases,
+  CAST(count(*) FILTER (WHERE g.type = 'Drug') AS BIGINT) AS drugs,
+  CAST(count(*) FILTER (WHERE g.type IS NULL) AS BIGINT) AS untyped,
+  CAST(coalesce(min(ce.n), 0) AS BIGINT) AS edges
+FROM cc JOIN g ON g.id = cc.id LEFT JOIN ce ON ce.component = cc.component
+GROUP BY cc.component
+"""
+
+SEED_COMPONENTS_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+cc AS (SELECT * FROM ({CONNECTED_COMPONENTS_SQL}) x),
+seeds AS (SELECT DISTINCT vertex_id AS id FROM seed_list WHERE vertex_id IN (SELECT id FROM g)),
+comp AS (
+  SELECT cc.component, count(*) AS vertices, count(*) FILTER (WHERE g.type = 'Drug') AS drugs
+  FROM cc JOIN g ON g.id = cc.id GROUP BY cc.component),
+sc AS (SELECT cc.component, count(*) AS seeds FROM seeds JOIN cc ON cc.id = seeds.id GROUP BY cc.component)
+SELECT s.id AS seed_id, cc.component, CAST(comp.vertices AS BIGINT) AS vertices, CAST(comp.drugs AS BIGINT) AS drugs,
+  CAST(sc.seeds AS BIGINT) AS seeds
+FROM seeds s JOIN cc ON cc.id = s.id JOIN comp ON comp.component = cc.component JOIN sc ON sc.component = cc.component
+"""
+
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 DEGREE_SKEW_TOP = 0.01
 

@@ -243,3 +243,15 @@ def exposure_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SCREEN_RUN_SQL = f"SELECT id, label, score FROM ({SCORE_SELECT_SQL}) s"
+
+
+SCREEN_CROSS_CHECK_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+s3 AS (SELECT id FROM ({SCORE_SELECT_SQL}) x),
+l2 AS (SELECT id FROM ({EXPOSURE_LEVEL_SQL}) x WHERE level = 2),
+pn AS (SELECT id, count(*) AS n FROM ({PATH_NODES_SQL}) x GROUP BY id),
+found AS (SELECT id FROM s3 UNION SELECT id FROM l2 UNION SELECT id FROM pn)
+SELECT f.id, g.code, f.id IN (SELECT id FROM s3) AS score3, f.id IN (SELECT id FROM l2) AS level2,
+  pn.n IS NOT NULL AS on_paths, CAST(coalesce(pn.n, 0) AS BIGINT) AS path_rows
+FROM found f JOIN g ON g.id = f.id LEFT JOIN pn ON pn.id = f.id
+"""
