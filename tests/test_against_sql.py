@@ -46,6 +46,8 @@ CASES = [
     (saved.component_sizes, saved.COMPONENT_SIZES_SQL),
     (saved.seed_components, saved.SEED_COMPONENTS_SQL),
     (screening.screen_cross_check, screening.SCREEN_CROSS_CHECK_SQL),
+    (runs.summary_run, ingest.SUMMARY_RUN_SQL),
+    (streaming.streaming_components, ingest.STREAMING_COMPONENTS_SQL),
     (saved.connected_components, saved.CONNECTED_COMPONENTS_SQL),
     (saved.graph_summary, saved.GRAPH_SUMMARY_SQL),
     (runs.summary_reload_run, saved.GRAPH_SUMMARY_SQL),

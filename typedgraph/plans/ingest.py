@@ -142,6 +142,37 @@ SELECT coalesce(f.type, s.type) AS type, coalesce(f.code, s.code) AS code,
 FROM fresh f FULL OUTER JOIN saved s ON f.type = s.type AND f.code = s.code
 """
 
+# Components of the ingested graph (ids as in VERTEX_HASH_IDS_SQL), by label
+# propagation from each local minimum: small inputs only.
+_INGESTED_COMPONENTS_CTES = f"""
+v AS ({VERTEX_HASH_IDS_SQL}),
+eu AS ({EDGE_UNION_SQL}),
+e AS (
+  SELECT CAST(('0x' || substr(md5(src_type || ':' || src_code), 1, 15)) AS BIGINT) AS src,
+         CAST(('0x' || substr(md5(dst_type || ':' || dst_code), 1, 15)) AS BIGINT) AS dst
+  FROM eu),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+r(id, c) AS (
+  SELECT id, id FROM v WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.a = v.id AND u.b < v.id)
+  UNION
+  SELECT u.b, r.c FROM r JOIN u ON u.a = r.id WHERE u.b > r.c),
+cc AS (SELECT id, min(c) AS component FROM r GROUP BY id)
+"""
+
+SUMMARY_RUN_SQL = f"""
+WITH RECURSIVE {_INGESTED_COMPONENTS_CTES}
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM eu) AS edges, CAST(count(*) AS BIGINT) AS vertices,
+       CAST(count(DISTINCT component) AS BIGINT) AS components
+FROM cc
+"""
+
+STREAMING_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_INGESTED_COMPONENTS_CTES},
+m AS (SELECT cc.component, min({{'t': v.type, 'c': v.code}}) AS root FROM cc JOIN v ON v.id = cc.id GROUP BY cc.component)
+SELECT v.type, v.code, m.root.t AS root_type, m.root.c AS root_code
+FROM v JOIN cc ON cc.id = v.id JOIN m ON m.component = cc.component
+"""
+
 HEAVY_DISEASES_MIN_SHARE = 0.01
 
 
