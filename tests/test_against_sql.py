@@ -48,6 +48,10 @@ CASES = [
     (screening.screen_cross_check, screening.SCREEN_CROSS_CHECK_SQL),
     (runs.summary_run, ingest.SUMMARY_RUN_SQL),
     (streaming.streaming_components, ingest.STREAMING_COMPONENTS_SQL),
+    (saved.neo4j_write, saved.NEO4J_WRITE_SQL),
+    (screening.propagate_scores, screening.PROPAGATE_SQL),
+    (ingest.graph_csv_write, ingest.GRAPH_CSV_WRITE_SQL),
+    (ingest.approx_heavy_diseases, ingest.APPROX_HEAVY_DISEASES_SQL),
     (saved.connected_components, saved.CONNECTED_COMPONENTS_SQL),
     (saved.graph_summary, saved.GRAPH_SUMMARY_SQL),
     (runs.summary_reload_run, saved.GRAPH_SUMMARY_SQL),

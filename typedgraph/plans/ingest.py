@@ -173,8 +173,19 @@ SELECT v.type, v.code, m.root.t AS root_type, m.root.c AS root_code
 FROM v JOIN cc ON cc.id = v.id JOIN m ON m.component = cc.component
 """
 
+GRAPH_CSV_WRITE_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS id, CASE type WHEN 'Disease' THEN '0' ELSE '1' END AS type, code
+FROM ({VERTEX_HASH_IDS_SQL}) v
+"""
+
 HEAVY_DISEASES_MIN_SHARE = 0.01
 
+APPROX_HEAVY_DISEASES_SQL = """
+SELECT disease, count(*) / (SELECT count(*) FROM treats_raw) AS share
+FROM treats_raw WHERE disease IS NOT NULL AND disease <> ''
+GROUP BY disease HAVING count(*) >= 0.01 * (SELECT count(*) FROM treats_raw)
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_lines(tables.treats(spark, tables_dir), tables.interacts(spark, tables_dir))

@@ -230,6 +230,12 @@ SELECT s.id AS seed_id, cc.component, CAST(comp.vertices AS BIGINT) AS vertices,
 FROM seeds s JOIN cc ON cc.id = s.id JOIN comp ON comp.component = cc.component JOIN sc ON sc.component = cc.component
 """
 
+NEO4J_WRITE_SQL = f"""
+SELECT src_id AS srcId, src_type AS srcType, src_code AS srcCode,
+       dst_id AS destId, dst_type AS destType, dst_code AS destCode
+FROM ({TRIPLETS_SQL}) t
+"""
+
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999, 1.0)
 DEGREE_SKEW_TOP = 0.01
 

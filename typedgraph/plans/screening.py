@@ -255,3 +255,13 @@ SELECT f.id, g.code, f.id IN (SELECT id FROM s3) AS score3, f.id IN (SELECT id F
   pn.n IS NOT NULL AS on_paths, CAST(coalesce(pn.n, 0) AS BIGINT) AS path_rows
 FROM found f JOIN g ON g.id = f.id LEFT JOIN pn ON pn.id = f.id
 """
+
+# After the scoring program a drug holds its score; every other vertex keeps
+# its seed mark.
+PROPAGATE_SQL = f"""
+WITH {SAVED_GRAPH_CTES}
+SELECT g.id, g.type, g.code,
+  CAST(CASE WHEN g.type = 'Drug' THEN coalesce(s.score, 0)
+            WHEN g.id IN (SELECT vertex_id FROM seed_list) THEN 1 ELSE 0 END AS BIGINT) AS value
+FROM g LEFT JOIN ({INTERACTION_SCORE_SQL}) s ON s.id = g.id
+"""
