@@ -230,6 +230,20 @@ SELECT s.id AS seed_id, cc.component, CAST(comp.vertices AS BIGINT) AS vertices,
 FROM seeds s JOIN cc ON cc.id = s.id JOIN comp ON comp.component = cc.component JOIN sc ON sc.component = cc.component
 """
 
+# Breadth-first search as a keyed recursive query: each step adds the
+# unvisited neighbours of the last frontier at one more hop.
+SEED_HOP_DISTANCE_SQL = f"""
+WITH RECURSIVE {SAVED_GRAPH_CTES},
+u AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+starts AS (SELECT DISTINCT vertex_id AS id FROM seed_list WHERE vertex_id IN (SELECT id FROM g)),
+bfs(id, distance) USING KEY (id) AS (
+  SELECT id, 0 FROM starts
+  UNION
+  SELECT u.b, min(f.distance) + 1 FROM bfs f JOIN u ON u.a = f.id
+  WHERE u.b NOT IN (SELECT id FROM recurring.bfs) GROUP BY u.b)
+SELECT id, CAST(distance AS INTEGER) AS distance FROM bfs
+"""
+
 NEO4J_WRITE_SQL = f"""
 SELECT src_id AS srcId, src_type AS srcType, src_code AS srcCode,
        dst_id AS destId, dst_type AS destType, dst_code AS destCode
