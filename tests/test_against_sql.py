@@ -49,6 +49,7 @@ CASES = [
     (runs.summary_run, ingest.SUMMARY_RUN_SQL),
     (streaming.streaming_components, ingest.STREAMING_COMPONENTS_SQL),
     (saved.neo4j_write, saved.NEO4J_WRITE_SQL),
+    (saved.graphml_export, saved.GRAPHML_EXPORT_SQL),
     (saved.seed_hop_distance, saved.SEED_HOP_DISTANCE_SQL),
     (screening.propagate_scores, screening.PROPAGATE_SQL),
     (ingest.graph_csv_write, ingest.GRAPH_CSV_WRITE_SQL),

@@ -244,6 +244,21 @@ bfs(id, distance) USING KEY (id) AS (
 SELECT id, CAST(distance AS INTEGER) AS distance FROM bfs
 """
 
+GRAPHML_EXPORT_SQL = f"""
+WITH {SAVED_GRAPH_CTES},
+typed_edges AS (
+  SELECT e.src, e.dst, e.attr FROM e JOIN g s ON s.id = e.src AND s.type IS NOT NULL
+  JOIN g d ON d.id = e.dst AND d.type IS NOT NULL)
+SELECT 'node' AS element, 'n' || id AS xml_id, NULL AS source, NULL AS target, type || ' ' || code AS label,
+  CASE type WHEN 'Drug' THEN 255 ELSE 0 END AS r, 0 AS g, CASE type WHEN 'Disease' THEN 255 ELSE 0 END AS b,
+  CAST(NULL AS INTEGER) AS weight
+FROM g WHERE type IS NOT NULL
+UNION ALL
+SELECT 'edge', 'e' || CAST(row_number() OVER (ORDER BY src, dst, attr) - 1 AS VARCHAR), 'n' || src, 'n' || dst,
+  NULL, NULL, NULL, NULL, attr
+FROM typed_edges
+"""
+
 NEO4J_WRITE_SQL = f"""
 SELECT src_id AS srcId, src_type AS srcType, src_code AS srcCode,
        dst_id AS destId, dst_type AS destType, dst_code AS destCode

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typedgraph.functions.columns import colour_channel, vertex_label, xml_escape
+from typedgraph.operators.ids import dense_index
 
 # Document header: XML declaration, GraphML root and namespace, the data key
 # declarations (label, r, g, b on nodes; weight on edges) and the opening of
@@ -59,8 +60,9 @@ def graphml_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The document as ``section, key, line`` rows.
 
     Nodes are the typed vertices (id ``n<id>``); edges are the edge rows
-    whose two ends are nodes, duplicates kept, each with a distinct id
-    ``e<k>`` and its kind as ``weight``.
+    whose two ends are nodes, duplicates kept, each with id ``e<k>`` where
+    ``k`` is its position in (src, dst, attr) order, and its kind as
+    ``weight``.
     """
     spark = vertices.sparkSession
     styled = vertex_style(vertices)
@@ -85,7 +87,9 @@ def graphml_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.join(node_ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
         node_ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
     )
-    e = e.withColumn("key", F.monotonically_increasing_id())
+    # Edge ids are positions in (src, dst, attr) order, so exporting the same
+    # graph again gives the same document; equal edges get consecutive ids.
+    e = dense_index(e.select("src", "dst", "attr"), ["src", "dst", "attr"], id_col="key", spread_ties=True)
     edge_lines = e.select(
         F.lit(_EDGES).alias("section"),
         "key",
@@ -117,8 +121,7 @@ def write_graphml(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     """
     # Range partitioning samples its input before the write reads it again;
     # keeping the lines for the duration of the write avoids computing them
-    # twice.  A lost block is recomputed; edge ids stay distinct because each
-    # is a position within its own partition.
+    # twice.  A lost block is recomputed from checkpointed edge ids.
     lines = graphml_lines(vertices, edges).persist()
     try:
         (
