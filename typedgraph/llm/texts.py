@@ -65,3 +65,26 @@ def map_texts(
 
     source = df.select(*[F.col(f"`{c}`") for c in rest.columns], whole_text(text).alias("_whole_text"))
     return source.mapInArrow(run, schema)
+
+
+def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by the hash of a key (all, if there are no more), to fit a model on.
+
+    The same rows are chosen in every run, and no task has to gather or sort them.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    share = F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(1_000_000))
+    return df.where(share < int(rows / total * 1_000_000))
+
+
+def labelled_texts(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
+    """``doc_id, text, label`` of the documents that have the label and lie outside the held-out fold."""
+    labels = (
+        read_table(spark, tables_dir, "labels")
+        .where(F.col(label).isNotNull() & (hash_fold("doc_id", folds) != held_out))
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("int").alias("label"))
+    )
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")

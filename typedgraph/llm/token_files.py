@@ -21,6 +21,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,39 +39,54 @@ NULL_KEY = np.iinfo(np.int64).min
 #: A space between two characters that are no white space always starts a new token.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-KEPT_SEGMENTS, KEPT_LENGTH = 600_000, 48
+LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ÿ", "!-/:-@\\[-`{-~\n"
+PIECE_BREAK = re.compile(f"(?<=[{LETTER}])(?=[{SIGN}])|(?<=\\S\\n)(?=[{LETTER}])")
+#: Characters of distinct segments kept per worker before its tables start anew.
+KEPT_CHARACTERS = 4_000_000
 
 
 class SegmentCoder:
-    """Byte-level BPE through the tokenizers library, which sees each distinct segment of text once.
+    """Byte-level BPE through the tokenizers library, which sees each distinct piece of text once.
 
-    The tokenizer splits text before a single space, so the ids of a text are
-    those of its segments in a row.  The packed ids of short segments are kept
-    in a table of bounded size.
+    The tokenizer cuts text before a single space, between a letter and a
+    following mark, and between a single line break and a following letter,
+    whatever stands around.  So the ids of a text are those of its segments (cut at
+    spaces) in a row, and those of a segment are the ids of its pieces.  The
+    packed ids of both are kept in tables of bounded size.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(f"<u{array(self.code).itemsize}")
+        self.forget()
+
+    def forget(self) -> None:
+        self.segments: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def pack(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed unsigned integers."""
-        # Segments after the first of a text begin with a space.
+        if self.held > KEPT_CHARACTERS:
+            self.forget()
+        # Segments after the first of a text begin with the space before them.
         split = [BREAK.split(t) if self._uneven(t) else t.split(" ") for t in texts]
-        heads = [s[0] for s in split]
-        used = set().union(*[s[1:] for s in split])
-        if len(self.known) > KEPT_SEGMENTS:
-            self.known = {}
-        new = list(used.difference(self.known))
-        made = dict(zip(new, self._encode([" " + s for s in new]), strict=True))
-        self.known.update((s, ids) for s, ids in made.items() if len(s) <= KEPT_LENGTH)
-        table = self.known | made if any(len(s) > KEPT_LENGTH for s in new) else self.known
-        return [
-            b"".join([head, *map(table.__getitem__, s[1:])])
-            for head, s in zip(self._encode(heads), split, strict=True)
-        ]
+        heads = self._encode([s[0] for s in split])
+        new = list(set().union(*[s[1:] for s in split]).difference(self.segments))
+        self.segments.update(zip(new, self._encode([" " + s for s in new]), strict=True))
+        self.held += sum(map(len, new))
+        ids = self.segments.__getitem__
+        return [b"".join([head, *map(ids, s[1:])]) for head, s in zip(heads, split, strict=True)]
+
+    def _encode(self, segments: list[str]) -> list[bytes]:
+        split = [PIECE_BREAK.split(s) for s in segments]
+        new = list(set().union(*split).difference(self.pieces))
+        found = self.library.encode_batch_fast(new, add_special_tokens=False)
+        self.pieces.update((p, array(self.code, e.ids).tobytes()) for p, e in zip(new, found, strict=True))
+        ids = self.pieces.__getitem__
+        return [ids(s[0]) if len(s) == 1 else b"".join(map(ids, s)) for s in split]
 
     @staticmethod
     def _uneven(text: str) -> bool:
@@ -83,10 +99,6 @@ class SegmentCoder:
             or OTHER_SPACE.search(text) is not None
         )
 
-    def _encode(self, segments: list[str]) -> list[bytes]:
-        found = self.library.encode_batch_fast(segments, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
-
 
 @lru_cache(maxsize=2)
 def coder(definition: str) -> SegmentCoder:
