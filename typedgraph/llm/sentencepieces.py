@@ -19,10 +19,12 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
@@ -216,8 +218,8 @@ class PieceCodec:
                 self.changed[word] = decoded
         return {w: " ".join(map(str, ids)) for w, ids in zip(words, encoded, strict=True)}
 
-    def digests(self, texts: list[str]) -> dict[str, list]:
-        """Per text, with an end id: the number of ids, and the digests of the ids and of the decoded text."""
+    def code(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        """Per text: its ids in decimal, with an end id, joined by spaces; and the text decoded from them."""
         texts = [t.replace(MARK, " ") for t in texts]
         split = [self.words(t) for t in texts]
         used = set().union(*split)
@@ -227,15 +229,10 @@ class PieceCodec:
         self.known.update((w, ids) for w, ids in made.items() if len(w) <= KEPT_LENGTH)
         table = self.known | made if any(len(w) > KEPT_LENGTH for w in made) else self.known
         changed, end = self.changed, str(self.end)
-        counts, id_digests, text_digests = [], [], []
         for text, words in zip(texts, split, strict=True):
-            ids = " ".join([*map(table.__getitem__, words), end])
             if changed and not changed.keys().isdisjoint(words):
                 text = " ".join([changed.get(w, w) for w in words])
-            counts.append(ids.count(" ") + 1)
-            id_digests.append(hashlib.sha256(ids.encode()).hexdigest())
-            text_digests.append(hashlib.sha256(text.encode()).hexdigest())
-        return {"n_tokens": counts, "ids_sha256": id_digests, "decoded_sha256": text_digests}
+            yield " ".join([*map(table.__getitem__, words), end]), text
 
 
 @lru_cache(maxsize=2)
@@ -249,28 +246,31 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the ids of each text, end id included, as an array column."""
+def encode_texts(df: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``ids``, the ids of each text with an end id, and ``decoded``, the text they decode to.
+
+    A null text counts as empty: its ids are the end alone.
+    """
 
     def add(texts: list[str]) -> dict[str, list]:
-        c = codec(model)
-        return {ids: [[*c.encode(t), c.end] for t in texts]}
+        ids, decoded = zip(*codec(model).code(texts), strict=True)
+        return {"ids": pc.split_pattern(pa.array(ids), " ").cast(pa.list_(pa.int32())), "decoded": decoded}
 
-    return map_texts(df, text, add, f"`{ids}` array<int>")
+    return map_texts(df, text, add, "ids array<int>, decoded string", keep)
 
 
 def encode_digests(df: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each text encoded with an end id and decoded again.
+    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of each text encoded with an end id and decoded again."""
 
-    A null text counts as empty: one id, the end, and an empty decoded text.
-    """
-    return map_texts(
-        df,
-        text,
-        lambda texts: codec(model).digests(texts),
-        "n_tokens bigint, ids_sha256 string, decoded_sha256 string",
-        keep,
-    )
+    def add(texts: list[str]) -> dict[str, list]:
+        coded = list(codec(model).code(texts))
+        return {
+            "n_tokens": [ids.count(" ") + 1 for ids, _ in coded],
+            "ids_sha256": [hashlib.sha256(ids.encode()).hexdigest() for ids, _ in coded],
+            "decoded_sha256": [hashlib.sha256(decoded.encode()).hexdigest() for _, decoded in coded],
+        }
+
+    return map_texts(df, text, add, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", keep)
 
 
 def piece_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

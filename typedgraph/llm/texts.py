@@ -60,13 +60,27 @@ def map_texts(
         for batch in batches:
             for part in slices(batch):
                 made = add(part.column(n).to_pylist())
-                arrays = [part.column(i) for i in range(n)] + [pa.array(made[f], type=kind) for f, kind in kinds.items()]
+                arrays = [part.column(i) for i in range(n)] + [
+                    made[f] if isinstance(made[f], pa.Array) else pa.array(made[f], type=kind) for f, kind in kinds.items()
+                ]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     source = df.select(*[F.col(f"`{c}`") for c in rest.columns], whole_text(text).alias("_whole_text"))
     return source.mapInArrow(run, schema)
 
 
+def keep_texts(df: DataFrame, text: str, test: Callable[[list[str]], list[bool]]) -> DataFrame:
+    """The rows whose texts pass ``test``, which gets the texts of a slice of a batch (null as empty)."""
+    at = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(test([t or "" for t in part.column(at).to_pylist()]), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows, chosen by the hash of a key (all, if there are no more), to fit a model on.
 
