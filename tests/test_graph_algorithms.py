@@ -92,7 +92,7 @@ def test_hop_distances_match_bfs(spark, edges, starts):
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
     s = spark.createDataFrame([(x,) for x in starts], "id bigint")
     expected = bfs(n, edges, [x for x in starts if x < n])
-    for buckets in (None, 4):
+    for buckets in (1, 4):
         got, rounds = hop_distances(v, e, s, buckets=buckets)
         assert {r["id"]: r["distance"] for r in got.collect()} == expected
         assert rounds == (max(expected.values()) + 1 if expected else 1)
@@ -186,11 +186,22 @@ def test_degree_skew_matches_brute_force(spark):
     assert set(got) == {"out_treats"}
     r = got["out_treats"]
     degrees = sorted((x[2] for x in rows), reverse=True)
-    heavy = [d for d in degrees if d >= r["threshold"]]
     assert r["vertices"] == 200 and r["edges"] == sum(degrees)
-    assert r["heavy_vertices"] == len(heavy) and r["heavy_edges"] == sum(heavy)
-    assert abs(r["heavy_share"] - sum(heavy) / sum(degrees)) < 1e-12
-    assert r["threshold"] in (1, 500)
+    assert r["heavy_vertices"] == 2 and r["heavy_edges"] == sum(degrees[:2]) and r["threshold"] == degrees[1]
+
+
+def test_stale_seeds_ignore_changes_that_were_undone(spark):
+    from typedgraph.operators.assemble import stale_seeds
+
+    seeds = spark.createDataFrame([(1, 10), (2, 10)], "vertex_id bigint, at bigint")
+    seeds = seeds.select("vertex_id", F.timestamp_seconds("at").alias("listed_at"))
+    vertices = spark.createDataFrame([(1, "Disease", "A"), (2, "Disease", "A2")], "id bigint, type string, code string")
+    writes = spark.createDataFrame(
+        [(1, "Disease", "B", 20), (1, "Disease", "A", 30), (2, "Disease", "X", 5), (2, "Disease", "Y", 20)],
+        "id bigint, type string, code string, at bigint",
+    ).withColumn("updated_at", F.timestamp_seconds("at"))
+    got = [(r.vertex_id, r.latest_code, r.changes) for r in stale_seeds(seeds, vertices, writes).collect()]
+    assert got == [(2, "Y", 1)]
 
 
 def test_propagate_sends_to_sources(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typedgraph.functions.vocabulary import DISEASE, DRUG, INTERACTS, STORE_NODE_LABEL, TREATS
@@ -202,30 +202,29 @@ def seed_validation(seed_list: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def stale_seeds(seed_list: DataFrame, vertices: DataFrame, node_writes: DataFrame) -> DataFrame:
-    """Seeds whose vertex a store write changed after the seed was first listed.
+    """Seeds whose vertex differs from the saved one after the store writes since the seed was first listed.
 
-    ``node_writes``: ``id, type, code, updated_at``.  A write counts when it
-    is later than the first listing and its (type, code) differs from the
-    saved vertex's.  One row per such seed: the saved and the latest written
-    type and code, and the number of such writes.
+    ``node_writes``: ``id, type, code, updated_at``.  The latest write after
+    the first listing decides (of several at that time, the smallest type and
+    code); a change that a later write undoes is none.  One row per such seed:
+    the saved and the latest type and code, and the number of writes since
+    then that differ from the saved vertex.
     """
     listed = seed_list.groupBy("vertex_id").agg(F.min("listed_at").alias("first_listed_at"))
     saved = vertices.select(
         F.col("id").alias("vertex_id"), F.col("type").alias("saved_type"), F.col("code").alias("saved_code")
     )
     writes = node_writes.select(F.col("id").alias("vertex_id"), "type", "code", "updated_at")
-    changed = (
-        listed.join(saved, "vertex_id")
-        .join(writes, "vertex_id")
-        .where(
-            (F.col("updated_at") > F.col("first_listed_at"))
-            & ~(F.col("type").eqNullSafe(F.col("saved_type")) & F.col("code").eqNullSafe(F.col("saved_code")))
-        )
-    )
+    since = listed.join(saved, "vertex_id").join(writes, "vertex_id").where(F.col("updated_at") > F.col("first_listed_at"))
+
+    def differs(type_col: str, code_col: str) -> Column:
+        return ~(F.col(type_col).eqNullSafe(F.col("saved_type")) & F.col(code_col).eqNullSafe(F.col("saved_code")))
+
     latest = F.struct((-F.unix_micros("updated_at")).alias("age"), F.col("type").alias("type"), F.col("code").alias("code"))
     return (
-        changed.groupBy("vertex_id", "first_listed_at", "saved_type", "saved_code")
-        .agg(F.min(latest).alias("_w"), F.count(F.lit(1)).alias("changes"))
+        since.groupBy("vertex_id", "first_listed_at", "saved_type", "saved_code")
+        .agg(F.min(latest).alias("_w"), F.count_if(differs("type", "code")).alias("changes"))
+        .where(differs("_w.type", "_w.code"))
         .select(
             "vertex_id",
             "first_listed_at",

@@ -239,7 +239,7 @@ def near_duplicate_codes(treats: DataFrame, interacts: DataFrame) -> DataFrame:
         .where(is_present("code"))
         .groupBy("type", "code")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("norm", F.lower(F.regexp_replace("code", r"^[ \t]+|[ \t]+$", "")))
+        .withColumn("norm", F.lower(F.btrim("code", F.lit(" \t"))))
     )
     return (
         spellings.groupBy("type", "norm")

@@ -85,11 +85,12 @@ def degree_skew(vertex_degrees: DataFrame, top_fraction: float = 0.01, accuracy:
     ``vertex_degrees``: ``id, type`` and the four directed degree columns
     (``out_treats, in_treats, out_interacts, in_interacts``).  For each
     vertex type and degree column, vertices with a positive degree are
-    ranked by an approximate quantile: ``threshold`` is the degree at the
-    ``1 - top_fraction`` quantile, ``heavy_vertices`` the vertices at or above
-    it and ``heavy_share`` their part of all edges in that group.  The
-    quantile is one sketch per group, joined back on the group key: no group
-    is ever gathered into one task.
+    ranked by an approximate quantile: ``heavy_vertices`` is the top fraction
+    of the vertices, rounded up, ``threshold`` the smallest degree among them
+    and ``heavy_share`` their part of all edges in that group.  Of vertices
+    whose degree is the threshold, only as many count as the fraction has room
+    for.  Untyped vertices form groups too.  The quantile is one sketch per
+    group: no group is ever gathered into one task.
     """
     columns = ["out_treats", "in_treats", "out_interacts", "in_interacts"]
     long = vertex_degrees.select(
@@ -99,15 +100,23 @@ def degree_skew(vertex_degrees: DataFrame, top_fraction: float = 0.01, accuracy:
     thresholds = long.groupBy("type", "degree_of").agg(
         F.percentile_approx("degree", 1.0 - top_fraction, accuracy).alias("threshold")
     )
-    heavy = F.col("degree") >= F.col("threshold")
+    above = F.col("degree") > F.col("threshold")
+    t = thresholds.select(F.col("type").alias("_type"), F.col("degree_of").alias("_degree_of"), "threshold")
+    # At most one row per type and directed kind: three times four.
+    same_group = F.col("type").eqNullSafe(F.col("_type")) & (F.col("degree_of") == F.col("_degree_of"))
     return (
-        long.join(thresholds, ["type", "degree_of"])
+        long.join(F.broadcast(t), same_group)
         .groupBy("type", "degree_of", "threshold")
         .agg(
             F.count(F.lit(1)).alias("vertices"),
             F.sum("degree").alias("edges"),
-            F.count_if(heavy).alias("heavy_vertices"),
-            F.sum(F.when(heavy, F.col("degree")).otherwise(0)).alias("heavy_edges"),
+            F.count_if(above).alias("_above"),
+            F.sum(F.when(above, F.col("degree")).otherwise(0)).alias("_edges_above"),
         )
+        .withColumn("heavy_vertices", F.greatest(F.ceil(F.col("vertices") * top_fraction), F.col("_above")))
+        .withColumn(
+            "heavy_edges", F.col("_edges_above") + (F.col("heavy_vertices") - F.col("_above")) * F.col("threshold")
+        )
+        .drop("_above", "_edges_above")
         .withColumn("heavy_share", F.col("heavy_edges") / F.col("edges"))
     )

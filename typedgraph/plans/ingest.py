@@ -226,13 +226,15 @@ def edge_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.edge_union_by_code(tables.treats(spark, tables_dir), tables.interacts(spark, tables_dir))
 
 
-def graph_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def graph_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Ingest both lists, write the vertex and edge tables, return the vertices.
 
+    The tables ``vertices`` and ``edges`` lie under ``out``, a new folder of
+    the checkpoint folder by default.
     Vertex ids are md5-based, so both tables agree on them without a join.
     """
     g = ing.ingest(tables.treats(spark, tables_dir), tables.interacts(spark, tables_dir))
-    out = new_work_dir(spark, "graph-ingest")
+    out = out or new_work_dir(spark, "graph-ingest")
     g.vertices.write.parquet(f"{out}/vertices")
     g.edges.write.parquet(f"{out}/edges")
     return spark.read.parquet(f"{out}/vertices")
@@ -245,7 +247,8 @@ def graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = ing.ingest(t, i)
     # One aggregation over edges and vertices tagged by kind of row.
     rows = g.edges.select("attr", F.lit(False).alias("_vertex")).unionByName(
-        g.vertices.select(F.lit(None).cast("int").alias("attr"), F.lit(True).alias("_vertex"))
+        # Counted by type and code, whatever their ids are.
+        ing.extract_vertices(t).select(F.lit(None).cast("int").alias("attr"), F.lit(True).alias("_vertex"))
     )
     return rows.agg(
         F.count_if(~F.col("_vertex")).alias("edges"),
@@ -255,8 +258,16 @@ def graph_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def edge_list_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw line, accepted ('ok') or quarantined with its reason."""
+def edge_list_validation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every raw line, accepted ('ok') or quarantined with its reason.
+
+    Writes the lines with their codes to ``accepted`` and ``quarantined``
+    under ``out``, a new folder of the checkpoint folder by default.
+    """
+    out = out or new_work_dir(spark, "validated-lines")
+    judged = ing.line_reasons(_lines(spark, tables_dir), tables.treats(spark, tables_dir)).distinct()
+    judged.where("reason = 'ok'").drop("reason").write.parquet(f"{out}/accepted")
+    judged.where("reason <> 'ok'").write.parquet(f"{out}/quarantined")
     return ing.validate_lines(_lines(spark, tables_dir), tables.treats(spark, tables_dir))
 
 

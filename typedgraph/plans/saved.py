@@ -192,16 +192,16 @@ UNION ALL SELECT id, NULL, NULL FROM ends WHERE id NOT IN (SELECT id FROM nodes)
 STALE_SEEDS_SQL = f"""
 WITH {SAVED_GRAPH_CTES},
 listed AS (SELECT vertex_id, min(listed_at) AS first_listed_at FROM seed_list GROUP BY vertex_id),
-changed AS (
-  SELECT l.vertex_id, l.first_listed_at, g.type AS saved_type, g.code AS saved_code, u.type, u.code, u.updated_at
+since AS (
+  SELECT l.vertex_id, l.first_listed_at, g.type AS saved_type, g.code AS saved_code, u.type, u.code,
+    row_number() OVER (PARTITION BY l.vertex_id ORDER BY u.updated_at DESC, u.type, u.code) AS age
   FROM listed l JOIN g ON g.id = l.vertex_id JOIN vertex_updates u ON u.id = l.vertex_id
-  WHERE u.updated_at > l.first_listed_at
-    AND NOT (u.type IS NOT DISTINCT FROM g.type AND u.code IS NOT DISTINCT FROM g.code))
+  WHERE u.updated_at > l.first_listed_at)
 SELECT vertex_id, first_listed_at, saved_type, saved_code,
-  min({{'a': -epoch_us(updated_at), 't': type, 'c': code}}).t AS latest_type,
-  min({{'a': -epoch_us(updated_at), 't': type, 'c': code}}).c AS latest_code,
-  CAST(count(*) AS BIGINT) AS changes
-FROM changed GROUP BY vertex_id, first_listed_at, saved_type, saved_code
+  max(type) FILTER (WHERE age = 1) AS latest_type, max(code) FILTER (WHERE age = 1) AS latest_code,
+  CAST(count(*) FILTER (WHERE type IS DISTINCT FROM saved_type OR code IS DISTINCT FROM saved_code) AS BIGINT) AS changes
+FROM since GROUP BY vertex_id, first_listed_at, saved_type, saved_code
+HAVING latest_type IS DISTINCT FROM saved_type OR latest_code IS DISTINCT FROM saved_code
 """
 
 COMPONENT_SIZES_SQL = f"""
@@ -274,15 +274,19 @@ def graph_assemble(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.saved_graph(spark, tables_dir).vertices
 
 
-def graph_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved vertex rows with a known ordinal, decoded; the others are quarantined.
+def graph_csv_read(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Saved vertex rows with a known ordinal, decoded.
 
-    The quarantined rows are written under the checkpoint folder; the edge
-    file is read with every row kept.
+    Writes three tables under ``out`` (a new folder of the checkpoint folder
+    by default): ``vertices``, ``quarantined`` (rows of unknown ordinal) and
+    ``edges``, the edge file with every row kept.
     """
+    out = out or new_work_dir(spark, "graph-read")
     loaded = tables.saved_vertex_rows(spark, tables_dir)
-    loaded.quarantined.write.parquet(new_work_dir(spark, "quarantined-vertices"))
-    return loaded.accepted
+    loaded.accepted.write.parquet(f"{out}/vertices")
+    loaded.quarantined.write.parquet(f"{out}/quarantined")
+    tables.saved_edge_rows(spark, tables_dir).write.parquet(f"{out}/edges")
+    return spark.read.parquet(f"{out}/vertices")
 
 
 def type_codec(spark: SparkSession, tables_dir: str) -> DataFrame:

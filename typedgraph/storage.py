@@ -3,14 +3,12 @@
 Iterative jobs (components, breadth-first search, message passing) and jobs
 that must write their results (CSV, GraphML, store tables) need a folder
 that every executor can reach.  That folder is the one the cluster names in
-``spark.checkpoint.dir``.  Only a local-mode session without such a setting
-gets a fresh folder on the local disk, since there the local disk is the
-only disk.
+``spark.checkpoint.dir``.  A session without that setting gets a folder under
+its warehouse (``spark.sql.warehouse.dir``), which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="typedgraph-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -62,16 +62,8 @@ def read_batches(
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     if not ids:
         return spark.createDataFrame([], full)
-    paths = [f"{root}/{BATCH}={i}" for i in ids]
-    parts = [spark.read.schema(schema).parquet(p).withColumn(BATCH, F.lit(i).cast("bigint")) for p, i in zip(paths, ids)]
-    if len(parts) > 64:
-        # Many batches: one scan with partition discovery instead of a wide union.
-        df = spark.read.schema(full).option("basePath", root).parquet(*paths)
-        return df
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One scan; the batch number comes from the folder names.
+    return spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/{BATCH}={i}" for i in ids])
 
 
 def latest_batch(spark: SparkSession, root: str, schema: T.StructType, before: int) -> DataFrame:
