@@ -56,8 +56,14 @@ def _lowest_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
         *[scales[c(x).bitwiseAND(mask).cast("int")].alias(s) for x, s in zip(h, scale, strict=True)],
         *[(F.shiftrightunsigned(x, 32).cast("double") / float(1 << 32)).alias(s) for x, s in zip(h, shift, strict=True)],
     )
+
+    def quantised(i: int) -> Column:
+        # Most words occur once; their logarithm is 0, and so is the level.
+        level_of_others = F.floor(c("_log_weight") / c(scale[i]) + c(shift[i]))
+        return F.when(c("_log_weight") == 0, F.lit(0).cast("bigint")).otherwise(level_of_others)
+
     levelled = drawn.select(
-        *fixed, *h, *scale, *shift, *[F.floor(c("_log_weight") / c(scale[i]) + c(shift[i])).alias(level[i]) for i in numbers]
+        *fixed, *h, *scale, *shift, *[quantised(i).alias(level[i]) for i in numbers]
     )
 
     def sample(i: int) -> Column:
