@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typedgraph.llm.texts import hash_fold, read_table, slices, whole_text
-from typedgraph.storage import materialize
+from typedgraph.storage import materialize, release
 
 DEPTH = 7
 END = b"\n"
@@ -84,16 +84,23 @@ def _parent(ids: np.ndarray, depth: int, bit: int) -> np.ndarray:
     return ids & ~(np.uint64(255) << np.uint64(64 - 8 * depth - 8 + bit))
 
 
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a sorted array, and which of them each element is."""
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    return ordered[new], np.cumsum(new) - 1
+
+
 def build(keys: np.ndarray, counts: np.ndarray, lowest: int) -> dict[tuple[int, int], Level]:
-    """All levels from the full depth down to ``lowest``, by depth and number of decided bits."""
+    """All levels from the full depth down to ``lowest``, by depth and number of decided bits; ``keys`` are sorted."""
     levels: dict[tuple[int, int], Level] = {}
     for depth in range(DEPTH, lowest - 1, -1):
         if depth < DEPTH:
             cleared = keys & ~(np.uint64(255) << np.uint64(64 - 8 * (depth + 1)))
-            keys, place = np.unique(cleared, return_inverse=True)
-            counts = np.bincount(place, counts, len(keys))
+            order = np.argsort(cleared, kind="stable")
+            keys, place = _runs(cleared[order])
+            counts = np.bincount(place, counts[order], len(keys))
         for bit in range(8):
-            ids, place = np.unique(keys >> np.uint64(8 - bit), return_inverse=True)
+            ids, place = _runs(keys >> np.uint64(8 - bit))
             one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
             ones = np.bincount(place, np.where(one, counts, 0), len(ids))
             zeros = np.bincount(place, np.where(one, 0, counts), len(ids))
@@ -202,7 +209,11 @@ def score_words(words: DataFrame) -> DataFrame:
         return pa.table({"word": table["word"], "n": table["n"], "chance": np.add.reduceat(each, starts)})
 
     found = used.select("part", "key").join(chances, "key")
-    return placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(add, "word binary, n bigint, chance double")
+    scored = placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(add, "word binary, n bigint, chance double")
+    written = materialize(scored, "scored-words")
+    for used_up in (placed, used, chances):
+        release(used_up)
+    return written
 
 
 def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -259,7 +270,7 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
     )
     listed = indexed.where("words is not null").select("part", F.posexplode(F.arrays_zip("words", "times")).alias("number", "w"))
     listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    scored = materialize(score_words(listed.groupBy("word").agg(F.sum("n").alias("n"))), "scored-words")
+    scored = score_words(listed.groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = scored.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
     def add(texts: pa.Table, words: pa.Table) -> pa.Table:
