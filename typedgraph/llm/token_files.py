@@ -42,7 +42,7 @@ OTHER_SPACE = re.compile(r"[^\S \n]")
 LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ÿ", "!-/:-@\\[-`{-~\n"
 PIECE_BREAK = re.compile(f"(?<=[{LETTER}])(?=[{SIGN}])|(?<=\\S\\n)(?=[{LETTER}])")
 #: Characters of distinct segments kept per worker before its tables start anew.
-KEPT_CHARACTERS = 4_000_000
+KEPT_CHARACTERS = 10_000_000
 
 
 class SegmentCoder:
