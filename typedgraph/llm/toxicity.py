@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from typedgraph.llm.texts import hash_fold, hash_sample, labelled_texts, map_texts, read_table
 
 #: Texts the classifier is trained on, at most (about): confirmed toxic ones, and unlabelled ones.
-FIT_TOXIC, FIT_UNLABELLED = 2000, 10_000
-MOST_WORDS = 2000
+FIT_TOXIC, FIT_UNLABELLED = 2000, 8000
+MOST_WORDS = 500
 THRESHOLD = 0.7
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -49,17 +49,22 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
-def telling_words(toxic: list[set[bytes]], unlabelled: list[set[bytes]], least: int = 3, z: float = 5.0) -> list[bytes]:
+def telling_words(toxic: list[str], unlabelled: list[str], least: int = 3, z: float = 5.0) -> list[bytes]:
     """Words whose share of toxic texts exceeds their share of unlabelled ones by ``z`` standard errors."""
-    ours, theirs = (Counter(w for words in texts for w in words) for texts in (toxic, unlabelled))
+    ours: Counter[bytes] = Counter()
+    for text in toxic:
+        ours.update(words_of(text))
+    frequent = {w for w, count in ours.items() if count >= least}
+    theirs: Counter[bytes] = Counter()
+    for text in unlabelled:
+        theirs.update(words_of(text) & frequent)
     n, m = len(toxic), len(unlabelled)
     found = []
-    for word, count in ours.items():
-        if count >= least:
-            share = (count + theirs[word]) / (n + m)
-            error = np.sqrt(max(share * (1 - share), 1e-9) * (1 / n + 1 / m))
-            if (lead := (count / n - theirs[word] / m) / error) >= z:
-                found.append((-lead, word))
+    for word in frequent:
+        share = (ours[word] + theirs[word]) / (n + m)
+        error = np.sqrt(max(share * (1 - share), 1e-9) * (1 / n + 1 / m))
+        if (lead := (ours[word] / n - theirs[word] / m) / error) >= z:
+            found.append((-lead, word))
     return [w for _, w in sorted(found)[:MOST_WORDS]]
 
 
@@ -69,18 +74,17 @@ def fit_words(toxic: list[str], unlabelled: list[str], prior: float, steps: int
     start = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel({}, start)
-    sets = [words_of(t) for t in toxic], [words_of(t) for t in unlabelled]
-    chosen = telling_words(*sets)
+    chosen = telling_words(toxic, unlabelled)
     place = {w: i for i, w in enumerate(chosen)}
 
-    def matrix(texts: list[set[bytes]]) -> np.ndarray:
+    def matrix(texts: list[str]) -> np.ndarray:
         x = np.zeros((len(texts), len(chosen) + 1), dtype=np.float32)
         x[:, -1] = 1
-        for row, words in enumerate(texts):
-            x[row, [place[w] for w in words & place.keys()]] = 1
+        for row, text in enumerate(texts):
+            x[row, [place[w] for w in words_of(text) & place.keys()]] = 1
         return x
 
-    positive, other = map(matrix, sets)
+    positive, other = matrix(toxic), matrix(unlabelled)
     theta = np.zeros(len(chosen) + 1)
     theta[-1] = start
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -100,7 +104,7 @@ def fit_words(toxic: list[str], unlabelled: list[str], prior: float, steps: int
 def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> ToxicityModel:
     """Fit on bounded samples of ``doc_id, text`` rows, which come to the driver."""
     texts = [
-        [r.text or "" for r in hash_sample(df, "doc_id", rows).select("text").collect()]
+        [r.text or "" for r in hash_sample(df, "doc_id", rows).select("text").toLocalIterator()]
         for df, rows in ((toxic, FIT_TOXIC), (unlabelled, FIT_UNLABELLED))
     ]
     return fit_words(*texts, prior)
