@@ -1,7 +1,9 @@
 """Every text operator on small rows made up for these tests, odd ones included."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -164,11 +166,43 @@ def test_context_trees_give_a_distribution():
     start = keys[keys >> np.uint64(8) == 0][:1] & ~np.uint64(255)
     every = start + np.arange(256, dtype=np.uint64)
     known, at = np.unique(np.concatenate([keys, every]), return_inverse=True)
-    counts = np.bincount(at[: len(keys)], minlength=len(known)) * 5.0
-    chances = context_trees.log10_bytes(every, context_trees.build(known, counts, 0))
+    counts = np.bincount(at[: len(keys)], minlength=len(known)) * 5
+    chances = context_trees.log10_bytes(known, context_trees.build(known, counts, 0))[np.isin(known, every)]
     assert abs((10**chances).sum() - 1) < 1e-9 and chances.argmax() == ord("t")
 
 
+def test_scores_equal_a_count_of_words_and_pairs(spark):
+    texts = ["a b a b c", "a b", "b c a b", "a b zz c", "", "new a b"] * 2
+    rows = spark.createDataFrame([(i, t, i % 6 < 4) for i, t in enumerate(texts)], "doc_id int, text string, train boolean")
+    split = [[context_trees.END, *t.encode().split(), context_trees.END] for t in texts]
+    pairs, before = Counter(), Counter()
+    for i, words in enumerate(split):
+        if i % 6 < 4:
+            pairs.update(zip(words, words[1:]))
+            before.update(words[:-1])
+    seen, every = Counter(w for w, _ in pairs), sorted({w for words in split for w in words})
+    times = Counter(w for (_, w), n in pairs.items() for _ in range(n))
+    keys, starts = context_trees.byte_keys(every)
+    known, at = np.unique(keys, return_inverse=True)
+    counts = np.bincount(at, np.repeat([times[w] for w in every], np.diff([*starts, len(keys)]))).astype(int)
+    by_bytes = context_trees.log10_bytes(known, context_trees.build(known, counts, 0))[at]
+    chance = dict(zip(every, 10 ** np.add.reduceat(by_bytes, starts)))
+
+    def log10(last, word):
+        n = before[last]
+        repeat = (n - seen[last] + 0.5) / (n + 1) if n else 0
+        return math.log10(repeat * pairs[last, word] / max(n, 1) + (1 - repeat) * chance[word])
+
+    want = [sum(log10(*p) for p in zip(words, words[1:])) for words in split]
+    got = context_trees.score_texts(rows, F.col("train")).orderBy("doc_id").collect()
+    assert [r.score for r in got] == pytest.approx(want, abs=1e-6)
+    assert [r.held_out for r in got] == [i % 6 >= 4 for i in range(12)]
+
+
+def test_scores_of_an_empty_table(odd):
+    assert context_trees.score_texts(odd.where("false"), F.lit(True)).count() == 0
+
+
 def test_scores_of_odd_rows(odd):
     got = context_trees.score_texts(odd, F.col("word") == 1).collect()
     assert len(got) == len(ODD) and all(r.score < 0 and r.n_known == r.n_tokens and not r.held_out for r in got)

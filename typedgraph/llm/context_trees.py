@@ -9,22 +9,29 @@ have coded the training words: ``P = (KT + product of P of the longer contexts)
 The prediction mixes the estimates of all depths by these weights; contexts not
 seen in training leave the prediction to the longest one seen.
 
+The deepest context is the whole previous word.  One more binary decision, with
+its own Krichevsky-Trofimov estimate per previous word, says whether a word is
+one that has followed it before; if so, it is coded by how often it did, else
+by its bytes.  The chances of all words after any word add up to one.
+
 The tree is spread over tasks by the two nearest context bytes.  Only its top,
 contexts of at most one byte (65,535 nodes or fewer), comes to the driver.
-Texts are read once: each slice of a table keeps its distinct words and, per
-text, their numbers and counts, so that words are looked up once per slice.
+Texts are read once: each slice of a table becomes one row with its distinct
+words and its texts as word numbers, so that words and word pairs are looked up
+once per slice.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typedgraph.llm.texts import hash_fold, read_table, slices, whole_text
@@ -33,9 +40,11 @@ from typedgraph.storage import materialize, release
 DEPTH = 7
 END = b"\n"
 SLICE_BYTES = 24 << 20
-#: Words looked up together.
+#: Words looked up together, and about as many words' contexts built together.
 WORDS_PER_GROUP = 100_000
-U8 = np.uint64(8)
+#: Seed of Spark's ``xxhash64``.
+HASH_SEED = 42
+_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,20 +66,36 @@ def byte_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys, starts
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shifted = x + 8
-    series = (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * math.log(2 * math.pi)
-    series += 1 / (12 * shifted) - 1 / (360 * shifted**3)
-    return series - sum(np.log(x + i) for i in range(8))
+def _log_gamma_table(shift: float, size: int = 4096) -> np.ndarray:
+    return math.lgamma(shift) + np.append(0.0, np.cumsum(np.log(np.arange(size - 1) + shift)))
+
+
+_TABLES = {shift: _log_gamma_table(shift) for shift in (0.5, 1.0)}
+
+
+def _log_gamma(n: np.ndarray, shift: float) -> np.ndarray:
+    """The log of gamma(n + shift) for whole n: small ones from a table, others by Stirling's series."""
+    table = _TABLES[shift]
+    found = table[np.minimum(n, len(table) - 1)]
+    large = np.flatnonzero(n >= len(table))
+    x = n[large] + shift
+    found[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x)
+    return found
 
 
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-probability of any sequence with so many zeros and ones under the KT estimator."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+    return _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - _log_gamma(zeros + ones, 1.0) - math.log(math.pi)
 
 
 class Level:
-    """Nodes of one depth and number of decided bits: sorted ids, counts of both bits, and ``block``, the log of P."""
+    """Nodes of one depth and number of decided bits.
+
+    ``block`` is the log of P, and ``stop`` the weight of the node's own
+    estimate against those of longer contexts.  ``mix_below`` turns them into
+    chances of a one, from the shorter contexts on: ``chance`` if no longer
+    context was seen, else ``mixed`` plus ``rest`` times what those say.
+    """
 
     def __init__(self, ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
         self.ids, self.zeros, self.ones = ids, zeros, ones
@@ -78,6 +103,17 @@ class Level:
         self.block = own if below is None else np.logaddexp(own, below) - math.log(2)
         self.stop = np.ones(len(ids)) if below is None else 0.5 * np.exp(own - self.block)
 
+    def mix_below(self, shorter: Level | None, parent: np.ndarray | None) -> None:
+        n = self.zeros + self.ones
+        own = (self.ones + 0.5) / (n + 1)
+        if shorter is None:
+            chance, mixed, rest = 0.5, 0.0, 1.0
+        else:
+            chance, mixed, rest = shorter.chance[parent], shorter.mixed[parent], shorter.rest[parent]
+        self.chance = np.where(n > 0, mixed + rest * own, chance)
+        self.mixed = mixed + rest * self.stop * own
+        self.rest = rest * (1 - self.stop)
+
 
 def _parent(ids: np.ndarray, depth: int, bit: int) -> np.ndarray:
     """Ids of the nodes one byte of context nearer, from nodes of this depth."""
@@ -90,6 +126,10 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], np.cumsum(new) - 1
 
 
+def _sums(at: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(at, values, size).astype(np.int64)
+
+
 def build(keys: np.ndarray, counts: np.ndarray, lowest: int) -> dict[tuple[int, int], Level]:
     """All levels from the full depth down to ``lowest``, by depth and number of decided bits; ``keys`` are sorted."""
     levels: dict[tuple[int, int], Level] = {}
@@ -98,42 +138,44 @@ def build(keys: np.ndarray, counts: np.ndarray, lowest: int) -> dict[tuple[int,
             cleared = keys & ~(np.uint64(255) << np.uint64(64 - 8 * (depth + 1)))
             order = np.argsort(cleared, kind="stable")
             keys, place = _runs(cleared[order])
-            counts = np.bincount(place, counts[order], len(keys))
+            counts = _sums(place, counts[order], len(keys))
         for bit in range(8):
             ids, place = _runs(keys >> np.uint64(8 - bit))
-            one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            ones = np.bincount(place, np.where(one, counts, 0), len(ids))
-            zeros = np.bincount(place, np.where(one, 0, counts), len(ids))
+            ones = _sums(place, counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64), len(ids))
+            zeros = _sums(place, counts, len(ids)) - ones
             below = None
             if depth < DEPTH:
                 deeper = levels[depth + 1, bit]
-                at = np.searchsorted(ids, _parent(deeper.ids, depth + 1, bit))
-                below = np.bincount(at, deeper.block, len(ids))
+                deeper.parent = np.searchsorted(ids, _parent(deeper.ids, depth + 1, bit))
+                below = np.bincount(deeper.parent, deeper.block, len(ids))
             levels[depth, bit] = Level(ids, zeros, ones, below)
     return levels
 
 
-def log10_bytes(keys: np.ndarray, levels: dict[tuple[int, int], Level]) -> np.ndarray:
-    """The log10-probability of every key's byte in its context."""
+def log10_bytes(keys: np.ndarray, levels: dict[tuple[int, int], Level], top: dict[int, Level] | None = None) -> np.ndarray:
+    """The log10-probability of the byte of each of the sorted ``keys`` that the levels were built from.
+
+    ``top`` has the mixed levels above the lowest one, if that is not the root.
+    """
+    lowest = min(depth for depth, _ in levels)
     total = np.zeros(len(keys))
     for bit in range(8):
-        one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-        chance, seen = np.full(len(keys), 0.5), np.zeros(len(keys), dtype=bool)
-        for depth in range(DEPTH, -1, -1):
+        shorter = top[bit] if top else None
+        for depth in range(lowest, DEPTH + 1):
             level = levels[depth, bit]
-            context = keys & ~((np.uint64(1) << np.uint64(64 - 8 * depth)) - np.uint64(1)) if depth else np.zeros_like(keys)
-            at = np.searchsorted(level.ids, (context | (keys & np.uint64(255))) >> np.uint64(8 - bit))
-            n = level.zeros[at] + level.ones[at]
-            own = (np.where(one, level.ones[at], level.zeros[at]) + 0.5) / (n + 1)
-            stop = np.where(seen, level.stop[at], 1.0)
-            chance = np.where(n > 0, stop * own + (1 - stop) * chance, chance)
-            seen |= n > 0
-        total += np.log10(chance)
+            if depth > lowest:
+                parent = level.parent
+            else:
+                parent = np.searchsorted(shorter.ids, _parent(level.ids, depth, bit)) if shorter else None
+            level.mix_below(shorter, parent)
+            shorter = level
+        chance = shorter.chance[_runs(keys >> np.uint64(8 - bit))[1]]
+        total += np.log10(np.where((keys >> np.uint64(7 - bit)) & np.uint64(1) == 1, chance, 1 - chance))
     return total
 
 
-def _top(rows: pa.Table) -> dict[tuple[int, int], Level]:
-    """Levels of depth 1 and 0, from the sums over the longer contexts of each node of depth 1."""
+def _top(rows: pa.Table) -> dict[int, Level]:
+    """The mixed levels of depth 1, from the sums over the longer contexts of each of their nodes."""
     levels = {}
     bits = rows["bit"].to_numpy()
     for bit in range(8):
@@ -141,11 +183,13 @@ def _top(rows: pa.Table) -> dict[tuple[int, int], Level]:
         ids = rows["node"].to_numpy()[own].view(np.uint64)
         order = np.argsort(ids)
         ids = ids[order]
-        zeros, ones, below = (rows[c].to_numpy()[own][order].astype(float) for c in ("zeros", "ones", "block"))
-        levels[1, bit] = Level(ids, zeros, ones, below)
+        zeros, ones, below = (rows[c].to_numpy()[own][order] for c in ("zeros", "ones", "block"))
+        level = Level(ids, zeros, ones, below)
         root, at = np.unique(_parent(ids, 1, bit), return_inverse=True)
-        sums = (np.bincount(at, x, len(root)) for x in (zeros, ones, levels[1, bit].block))
-        levels[0, bit] = Level(root, *sums)
+        first = Level(root, _sums(at, zeros, len(root)), _sums(at, ones, len(root)), np.bincount(at, level.block, len(root)))
+        first.mix_below(None, None)
+        level.mix_below(first, at)
+        levels[bit] = level
     return levels
 
 
@@ -153,53 +197,57 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def byte_chances(counted: DataFrame) -> DataFrame:
-    """``key, chance`` (log10) for every ``key, n``: a byte in its context and how often training holds it."""
-    grouped = counted.withColumn("near", F.shiftrightunsigned("key", 48))
+def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
+    """``key, chance`` (log10) for every ``key, n``: a byte in its context and how often training holds it.
+
+    All contexts with the same two nearest bytes are built in one of ``groups`` groups.
+    """
+    near = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 48)), F.lit(groups))
+    grouped = counted.withColumn("near", near)
 
     def arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float)
+        keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
         order = np.argsort(keys)
         return keys[order], counts[order]
 
     def summarise(table: pa.Table) -> pa.Table:
         levels = build(*arrays(table), 2)
-        parts = [(bit, levels[2, bit]) for bit in range(8)]
-        return pa.table(
-            {
-                "bit": pa.array(np.concatenate([np.full(len(x.ids), bit) for bit, x in parts])),
-                "node": _signed(np.concatenate([_parent(x.ids, 2, bit) for bit, x in parts])),
-                "zeros": np.concatenate([x.zeros for _, x in parts]),
-                "ones": np.concatenate([x.ones for _, x in parts]),
-                "block": np.concatenate([x.block for _, x in parts]),
-            }
-        )
-
-    subtrees = grouped.groupBy("near").applyInArrow(summarise, "bit bigint, node bigint, zeros double, ones double, block double")
+        parts = []
+        for bit in range(8):
+            level = levels[2, bit]
+            nodes, at = np.unique(_parent(level.ids, 2, bit), return_inverse=True)
+            sums = [_sums(at, x, len(nodes)) for x in (level.zeros, level.ones)]
+            block = np.bincount(at, level.block, len(nodes))
+            columns = [np.full(len(nodes), bit), _signed(nodes), *sums, block]
+            parts.append(pa.table(columns, names=["bit", "node", "zeros", "ones", "block"]))
+        return pa.concat_tables(parts)
+
+    subtrees = grouped.groupBy("near").applyInArrow(summarise, "bit bigint, node bigint, zeros bigint, ones bigint, block double")
     sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "block")]
     top = _top(subtrees.groupBy("bit", "node").agg(*sums).toArrow())
 
     def predict(table: pa.Table) -> pa.Table:
         keys, counts = arrays(table)
-        return pa.table({"key": _signed(keys), "chance": log10_bytes(keys, build(keys, counts, 2) | top)})
+        return pa.table({"key": _signed(keys), "chance": log10_bytes(keys, build(keys, counts, 2), top)})
 
     return grouped.groupBy("near").applyInArrow(predict, "key bigint, chance double")
 
 
 def score_words(words: DataFrame) -> DataFrame:
-    """``word, n, chance`` for distinct ``word, n``: the log10-probability of each word given the counts ``n`` of all."""
+    """``word, n, chance`` for a written table of distinct ``word, n``: each word's log10-probability given all counts."""
     groups = max(1, words.count() // WORDS_PER_GROUP)
-    placed = materialize(words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(groups))), "words")
+    placed = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(groups)))
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
         keys, starts = byte_keys(table["word"].to_pylist())
         times = np.repeat(table["n"].to_numpy(), np.diff([*starts, len(keys)]))
         distinct, at = np.unique(keys, return_inverse=True)
-        sums = np.bincount(at, times, len(distinct)).astype(np.int64)
-        return pa.table({"part": pa.array([key[0].as_py()] * len(distinct), pa.int64()), "key": _signed(distinct), "n": sums})
+        part = pa.array([key[0].as_py()] * len(distinct), pa.int64())
+        return pa.table({"part": part, "key": _signed(distinct), "n": _sums(at, times, len(distinct))})
 
     used = materialize(placed.groupBy("part").applyInArrow(count, "part bigint, key bigint, n bigint"), "word-bytes")
-    chances = materialize(byte_chances(used.groupBy("key").agg(F.sum("n").alias("n"))), "byte-chances")
+    counted = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
+    chances = materialize(byte_chances(counted, 8 * groups), "byte-chances")
 
     def add(table: pa.Table, known: pa.Table) -> pa.Table:
         keys, starts = byte_keys(table["word"].to_pylist())
@@ -211,11 +259,71 @@ def score_words(words: DataFrame) -> DataFrame:
     found = used.select("part", "key").join(chances, "key")
     scored = placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(add, "word binary, n bigint, chance double")
     written = materialize(scored, "scored-words")
-    for used_up in (placed, used, chances):
+    for used_up in (used, counted, chances):
         release(used_up)
     return written
 
 
+def word_pairs(tokens: bytes, lengths: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a word and the one before it, in texts given as word numbers (0: the end).
+
+    Returns the pairs (number before, number), the place of each token's pair
+    among them, and how often the training texts hold each.
+    """
+    after = np.frombuffer(tokens, dtype="<u4").astype(np.uint64)
+    # Every text ends with an end, which is also what precedes the next one.
+    codes = (np.append(np.uint64(0), after[:-1]) << np.uint64(32)) | after
+    distinct, at = np.unique(codes, return_inverse=True)
+    times = _sums(at, np.repeat(~held_out, lengths), len(distinct))
+    return np.stack([distinct >> np.uint64(32), distinct & np.uint64(0xFFFFFFFF)]).astype(np.int64), at, times
+
+
+def _slice_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return word_pairs(row["tokens"], np.array(row["lengths"]), np.array(row["held_out"], dtype=bool))
+
+
+def count_pairs(indexed: DataFrame) -> DataFrame:
+    """``part, number, n, total, before, leads`` of word pairs in the slices of ``indexed``.
+
+    ``n`` is the count in the slice and ``total`` that in all training texts;
+    one row of each pair ``leads``.  Pairs that add nothing to what their slice
+    knows are left out.  Words are told apart by 64-bit hashes; ``before`` is
+    the hash of the first one.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (row,) = batch.slice(i, 1).to_pylist()
+                hashes = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in row["words"]], dtype=np.uint64)
+                (before, word), _, times = _slice_pairs(row)
+                pair = hashes[before] * _PAIR_FACTOR + hashes[word]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(pair), row["part"])),
+                        pa.array(np.arange(len(pair), dtype=np.int32)),
+                        pa.array(times),
+                        _signed(hashes[before]),
+                        _signed(pair),
+                    ],
+                    names=["part", "number", "n", "before", "pair"],
+                )
+
+    pairs = indexed.select("part", "words", "tokens", "lengths", "held_out").mapInArrow(
+        run, "part bigint, number int, n bigint, before bigint, pair bigint"
+    )
+    same = Window.partitionBy("pair")
+    counted = pairs.select(
+        "part",
+        "number",
+        "n",
+        "before",
+        F.sum("n").over(same).alias("total"),
+        (F.row_number().over(same.orderBy("part")) == 1).alias("leads"),
+    )
+    return materialize(counted.where("total > n or (leads and total > 0)"), "word-pairs")
+
+
 def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model learned from the rows where ``train`` is true.
 
@@ -225,80 +333,99 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
     and ``bits_per_byte``.  Words are cut at ASCII white space, A to Z in lower
     case.  A null or empty text is an end alone.  Repeated rows each count.
     """
+    kind = df.schema[key].dataType.simpleString()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number = TaskContext.get().partitionId(), 0
+        part = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in slices(batch, SLICE_BYTES):
-                numbers: dict[bytes, int] = {END: 0}
-                held = part.column(1).to_pylist()
-                times, packed = Counter(), []
-                for body, out in zip(part.column(2).to_pylist(), held, strict=True):
-                    own = Counter(body.encode().lower().split())
-                    own[END] = 1
-                    for w in own:
-                        if w not in numbers:
-                            numbers[w] = len(numbers)
-                    if not out:
-                        times.update(own)
-                    ids = np.fromiter(map(numbers.__getitem__, own), dtype="<u4", count=len(own))
-                    packed.append(np.concatenate([ids, np.fromiter(own.values(), dtype="<u4", count=len(own))]).tobytes())
-                n, mine = part.num_rows, (task << 32) + number
-                number += 1
-                sizes = [len(b.encode()) for b in part.column(2).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([mine] * (n + 1), pa.int64()),
-                        pa.concat_arrays([part.column(0), pa.nulls(1, part.column(0).type)]),
-                        pa.array([*held, None], pa.bool_()),
-                        pa.array([*sizes, None], pa.int64()),
-                        pa.array([*packed, None], pa.binary()),
-                        pa.array([None] * n + [list(numbers)], pa.list_(pa.binary())),
-                        pa.array([None] * n + [[times[w] for w in numbers]], pa.list_(pa.int64())),
-                    ],
-                    names=["part", "key", "held_out", "size", "packed", "words", "times"],
-                )
+            for rows in slices(batch, SLICE_BYTES):
+                numbers: defaultdict[bytes, int] = defaultdict()
+                numbers.default_factory = numbers.__len__
+                end, number = numbers[END], numbers.__getitem__
+                sizes, texts = [], []
+                for body in rows.column(2).to_pylist():
+                    data = body.encode()
+                    sizes.append(len(data))
+                    texts.append(np.array([*map(number, data.lower().split()), end], dtype="<u4"))
+                lengths = np.array([len(t) for t in texts])
+                tokens = np.concatenate(texts)
+                trained = np.repeat(~np.array(rows.column(1).to_pylist(), dtype=bool), lengths)
+                row = {
+                    "part": part,
+                    "keys": rows.column(0).to_pylist(),
+                    "held_out": rows.column(1).to_pylist(),
+                    "sizes": sizes,
+                    "lengths": lengths,
+                    "tokens": tokens.tobytes(),
+                    "words": list(numbers),
+                    "times": _sums(tokens, trained, len(numbers)),
+                }
+                types = [pa.int64(), pa.list_(rows.column(0).type), pa.list_(pa.bool_()), *[pa.list_(pa.int64())] * 2]
+                types += [pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+                arrays = [pa.array([value], type=t) for value, t in zip(row.values(), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, names=list(row))
+                part += 1
 
-    kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), (~F.coalesce(train, F.lit(False))).alias("held_out"), whole_text(text).alias("body"))
     indexed = materialize(
         rows.mapInArrow(
             index,
-            f"part bigint, key {kind}, held_out boolean, size bigint, packed binary, words array<binary>, times array<bigint>",
+            f"part bigint, keys array<{kind}>, held_out array<boolean>, sizes array<bigint>, lengths array<bigint>, "
+            "tokens binary, words array<binary>, times array<bigint>",
         ),
         "indexed-texts",
     )
-    listed = indexed.where("words is not null").select("part", F.posexplode(F.arrays_zip("words", "times")).alias("number", "w"))
+    listed = indexed.select("part", F.posexplode(F.arrays_zip("words", "times")).alias("number", "w"))
     listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    scored = score_words(listed.groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = scored.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-
-    def add(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["number"].to_numpy())
-        n, chance = words["n"].to_numpy()[order], words["chance"].to_numpy()[order]
+    words = materialize(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    scored, pairs = score_words(words), count_pairs(indexed)
+    followers = pairs.where("leads and total > 0").groupBy("before").agg(F.count(F.lit(1)).alias("followers"))
+    scored = scored.join(followers, F.xxhash64("word") == F.col("before"), "left")
+
+    def add(texts: pa.Table, found: pa.Table) -> pa.Table:
+        (row,) = texts.to_pylist()
+        of_word = found["chance"].is_valid().to_numpy()
+        number, counts = found["number"].to_numpy(), found["n"].to_numpy()
+        order = np.flatnonzero(of_word)[np.argsort(number[of_word])]
+        n, chance = counts[order], found["chance"].to_numpy()[order]
+        new = found["followers"].fill_null(0).to_numpy()[order]
+        (before, word), at, times = _slice_pairs(row)
+        times[number[~of_word]] = counts[~of_word]
+        # A previous word that training lacks says nothing: the chance to repeat is zero.
+        repeat = np.where(n > 0, (n - new + 0.5) / (n + 1), 0.0)[before]
+        with np.errstate(divide="ignore"):
+            repeated = np.log(repeat * times / np.maximum(n[before], 1))
+        by_bytes = np.log1p(-repeat) + chance[word] * math.log(10)
+        each = np.logaddexp(repeated, by_bytes) / math.log(10)
+        lengths = np.array(row["lengths"])
+        starts = np.cumsum(lengths) - lengths
         base = np.log10((n + 1) / (total + distinct + 1))
-        pairs = [np.frombuffer(p, dtype="<u4").reshape(2, -1) for p in texts["packed"].to_pylist()]
-        score = np.array([float(chance[i] @ c) for i, c in pairs])
+        word = word[at]
+        score = np.add.reduceat(each[at], starts)
         return pa.table(
             {
-                key: texts["key"],
-                "held_out": texts["held_out"],
-                "n_tokens": pa.array([int(c.sum()) for _, c in pairs], pa.int64()),
-                "n_known": pa.array([int(c[n[i] > 0].sum()) for i, c in pairs], pa.int64()),
-                "train_tokens": pa.array([total] * len(pairs), pa.int64()),
-                "base_score": pa.array([float(base[i] @ c) for i, c in pairs], pa.float64()),
-                "score": pa.array(score, pa.float64()),
-                "bits_per_byte": -score * math.log2(10) / (texts["size"].to_numpy() + 1),
+                key: pa.array(row["keys"], texts["keys"].type.value_type),
+                "held_out": row["held_out"],
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat((n > 0).astype(np.int64)[word], starts),
+                "train_tokens": pa.array([total] * len(lengths), pa.int64()),
+                "base_score": np.add.reduceat(base[word], starts),
+                "score": score,
+                "bits_per_byte": -score * math.log2(10) / (np.array(row["sizes"]) + 1),
             }
         )
 
-    found = listed.select("part", "number", "word").join(scored, "word").select(F.col("part").alias("of"), "number", "n", "chance")
+    found = listed.select("part", "number", "word").join(scored, "word").select(F.col("part").alias("of"), "number", "n", "chance", "followers")
+    corrected = pairs.where("total > n").select(
+        F.col("part").alias("of"), "number", F.col("total").alias("n"), F.lit(None).alias("chance"), F.lit(None).alias("followers")
+    )
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double, bits_per_byte double"
     )
-    bodies = indexed.where("words is null").select("part", "key", "held_out", "size", "packed")
-    return bodies.groupBy("part").cogroup(found.groupBy("of")).applyInArrow(add, schema)
+    texts = indexed.drop("words", "times")
+    return texts.groupBy("part").cogroup(found.union(corrected).groupBy("of")).applyInArrow(add, schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
