@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typedgraph.llm.texts import hash_fold, read_table, slices, whole_text
@@ -44,6 +44,9 @@ SLICE_BYTES = 24 << 20
 WORDS_PER_GROUP = 100_000
 #: Seed of Spark's ``xxhash64``.
 HASH_SEED = 42
+HASH_MASK = (1 << 48) - 1
+#: Training words per group of word pairs counted together.
+PAIRS_PER_GROUP = 1_000_000
 _PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -282,46 +285,47 @@ def _slice_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word_pairs(row["tokens"], np.array(row["lengths"]), np.array(row["held_out"], dtype=bool))
 
 
-def count_pairs(indexed: DataFrame) -> DataFrame:
-    """``part, number, n, total, before, leads`` of word pairs in the slices of ``indexed``.
+def count_pairs(indexed: DataFrame, groups: int) -> DataFrame:
+    """Counts of word pairs over all slices of ``indexed``, as ``part, number, n, before``.
 
-    ``n`` is the count in the slice and ``total`` that in all training texts;
-    one row of each pair ``leads``.  Pairs that add nothing to what their slice
-    knows are left out.  Words are told apart by 64-bit hashes; ``before`` is
-    the hash of the first one.
+    Rows with a ``part`` have the count in all training texts of a pair that
+    other slices hold as well.  Rows without one say that ``n`` distinct words
+    followed the word with the hash ``before``; they add up over the groups.
+    Words are told apart by 48-bit hashes, which keeps the shuffled rows small.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 (row,) = batch.slice(i, 1).to_pylist()
-                hashes = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in row["words"]], dtype=np.uint64)
+                hashes = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) & HASH_MASK for w in row["words"]], dtype=np.int64)
                 (before, word), _, times = _slice_pairs(row)
-                pair = hashes[before] * _PAIR_FACTOR + hashes[word]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(pair), row["part"])),
-                        pa.array(np.arange(len(pair), dtype=np.int32)),
-                        pa.array(times),
-                        _signed(hashes[before]),
-                        _signed(pair),
-                    ],
-                    names=["part", "number", "n", "before", "pair"],
-                )
+                part, number = np.full(len(word), row["part"]), np.arange(len(word), dtype=np.int32)
+                columns = [part, number, times, hashes[before], hashes[word]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "number", "n", "before", "word"])
+
+    def count(table: pa.Table) -> pa.Table:
+        before, word, n = (table[c].to_numpy() for c in ("before", "word", "n"))
+        pair = before.astype(np.uint64) * _PAIR_FACTOR + word.astype(np.uint64)
+        _, first, at = np.unique(pair, return_index=True, return_inverse=True)
+        total = _sums(at, n, len(first))
+        heads, new = np.unique(before[first[total > 0]], return_counts=True)
+        shared = np.flatnonzero(total[at] > n)
+        corrected = table.select(["part", "number"]).take(shared)
+        return pa.table(
+            {
+                "part": pa.chunked_array([*corrected["part"].chunks, pa.nulls(len(heads), pa.int64())]),
+                "number": pa.chunked_array([*corrected["number"].chunks, pa.nulls(len(heads), pa.int32())]),
+                "n": np.append(total[at][shared], new),
+                "before": pa.array(np.append(np.zeros(len(shared), dtype=np.int64), heads)),
+            }
+        )
 
     pairs = indexed.select("part", "words", "tokens", "lengths", "held_out").mapInArrow(
-        run, "part bigint, number int, n bigint, before bigint, pair bigint"
-    )
-    same = Window.partitionBy("pair")
-    counted = pairs.select(
-        "part",
-        "number",
-        "n",
-        "before",
-        F.sum("n").over(same).alias("total"),
-        (F.row_number().over(same.orderBy("part")) == 1).alias("leads"),
+        run, "part bigint, number int, n bigint, before bigint, word bigint"
     )
-    return materialize(counted.where("total > n or (leads and total > 0)"), "word-pairs")
+    grouped = pairs.groupBy(F.pmod(F.xxhash64("before", "word"), F.lit(groups)))
+    return materialize(grouped.applyInArrow(count, "part bigint, number int, n bigint, before bigint"), "word-pairs")
 
 
 def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -379,9 +383,10 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
     listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
     words = materialize(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    scored, pairs = score_words(words), count_pairs(indexed)
-    followers = pairs.where("leads and total > 0").groupBy("before").agg(F.count(F.lit(1)).alias("followers"))
-    scored = scored.join(followers, F.xxhash64("word") == F.col("before"), "left")
+    scored, pairs = score_words(words), count_pairs(indexed, 1 + total // PAIRS_PER_GROUP)
+    release(words)
+    followers = pairs.where("part is null").groupBy("before").agg(F.sum("n").alias("followers"))
+    scored = scored.join(followers, F.xxhash64("word").bitwiseAND(F.lit(HASH_MASK)) == F.col("before"), "left")
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
@@ -417,8 +422,8 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
         )
 
     found = listed.select("part", "number", "word").join(scored, "word").select(F.col("part").alias("of"), "number", "n", "chance", "followers")
-    corrected = pairs.where("total > n").select(
-        F.col("part").alias("of"), "number", F.col("total").alias("n"), F.lit(None).alias("chance"), F.lit(None).alias("followers")
+    corrected = pairs.where("part is not null").select(
+        F.col("part").alias("of"), "number", "n", F.lit(None).alias("chance"), F.lit(None).alias("followers")
     )
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
