@@ -41,6 +41,12 @@ def test_dirty_lists(spark, scratch):
     assert labels.select("component").distinct().count() == 4
 
 
+def test_a_line_without_a_tab_lacks_its_second_code(spark, scratch):
+    t = read_tsv(spark, _write(Path(scratch) / "short.tsv", "Disease\tDrug\nD1\tA\nD2\nD3\tB\n"), "treats")
+    assert sorted(map(tuple, t.collect())) == [("D1", "A"), ("D2", None), ("D3", "B")]
+    assert ingest(t, spark.createDataFrame([], "drug1 string, drug2 string")).edges.count() == 2
+
+
 def test_dense_ids_match_hash_graph_structure(spark, scratch):
     t = read_tsv(spark, _write(Path(scratch) / "treats.tsv", TREATS_TSV), "treats")
     i = read_tsv(spark, _write(Path(scratch) / "interacts.tsv", INTERACTS_TSV), "interacts")

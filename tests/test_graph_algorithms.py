@@ -1,6 +1,6 @@
 """Graph algorithms against brute force on small generated graphs."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,8 +11,8 @@ from typedgraph.model import Graph
 from typedgraph.operators import ids as ids_mod
 from typedgraph.operators import screening as scr
 from typedgraph.operators.components import ComponentsNotSettled, connected_components, graph_components
-from typedgraph.operators.ids import dense_index, with_hash_ids
-from typedgraph.operators.paths import expand_two_hops, hop_distances
+from typedgraph.operators.ids import dense_index_of_bag, with_hash_ids
+from typedgraph.operators.paths import expand_two_hops, hop_distances, two_hop_node_counts
 from typedgraph.plans.screening import scoring_program
 
 edge_lists = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), max_size=25)
@@ -124,7 +124,10 @@ def test_two_hop_paths_match_brute_force(spark, edges, kinds, starts):
     rels = spark.createDataFrame(sorted(set(edges)), "src bigint, dst bigint")
     s = spark.createDataFrame([(x,) for x in starts], "id bigint")
     got = sorted(tuple(r) for r in expand_two_hops(rels, v, s).select("n0", "n1", "n2").collect())
-    assert got == brute_paths(edges, types, starts)
+    want = brute_paths(edges, types, starts)
+    assert got == want
+    counts = Counter(n for path in want for n in path if types[n] == "Drug")
+    assert {r["id"]: r["path_rows"] for r in two_hop_node_counts(rels, v, s).collect()} == counts
 
 
 def test_score_boundaries(spark):
@@ -149,11 +152,12 @@ def test_score_boundaries(spark):
     assert values == scores
 
 
-def test_dense_index_ignores_partitioning(spark):
-    rows = [(f"k{i % 7}", i % 3) for i in range(300)]
+def test_dense_index_of_repeated_rows_ignores_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(ids_mod, "REPEATS_PER_RUN", 6)
+    rows = [(f"k{i % 7}", i % 3) for i in range(200)] + [("k3", 1)] * 100
     df = spark.createDataFrame(rows, "k string, v int")
-    a = dense_index(df.repartition(1), ["k", "v"], spread_ties=True)
-    b = dense_index(df.repartition(7), ["k", "v"], spread_ties=True)
+    a = dense_index_of_bag(df.repartition(1))
+    b = dense_index_of_bag(df.repartition(7))
     got_a = sorted(tuple(r) for r in a.collect())
     got_b = sorted(tuple(r) for r in b.collect())
     assert got_a == got_b

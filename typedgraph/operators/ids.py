@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typedgraph.functions.columns import hash_vertex_id
 from typedgraph.storage import checkpoint_root
 
 
-def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id", spread_ties: bool = False) -> DataFrame:
+def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id") -> DataFrame:
     """Add ``id_col`` = 0-based position of each row in ``order_by`` order.
 
     Rows are range-partitioned on the sort keys and checkpointed, which fixes
@@ -17,19 +17,9 @@ def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id", spread_t
     of the partitions before it: a table of one row per partition, whose size
     is bounded by the partition count, is broadcast to compute the offsets.
     No step puts all rows in one partition.
-
-    With ``spread_ties`` the range keys get a random last component, so that
-    many equal rows (a hot key) spread over several partitions instead of
-    filling one.  Equal rows then take consecutive ids in arbitrary order,
-    which is indistinguishable for identical rows.
     """
     checkpoint_root(df.sparkSession)
-    keys: list[Column] = [F.col(c) for c in order_by]
-    src = df
-    if spread_ties:
-        src = src.withColumn("_tie", F.rand(17))
-        keys = keys + [F.col("_tie")]
-    ranged = src.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     positioned = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
@@ -44,6 +34,36 @@ def dense_index(df: DataFrame, order_by: list[str], id_col: str = "id", spread_t
     return out.select(*cols)
 
 
+#: Equal rows that are numbered as one and written out together.
+REPEATS_PER_RUN = 10_000
+
+
+def dense_index_of_bag(df: DataFrame, id_col: str = "id") -> DataFrame:
+    """Add ``id_col`` = 0-based position of each row in the order of all columns; rows may repeat any number of times.
+
+    Equal rows are counted, and each count is cut into runs of bounded length.
+    The runs are sorted and numbered by running totals, then written out
+    again.  So a row that makes up much of the table spreads over many tasks,
+    and a task that runs again gives the same ids.
+    """
+    checkpoint_root(df.sparkSession)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    runs = counted.withColumn("_from", F.explode(F.expr(f"sequence(0L, _n - 1, {REPEATS_PER_RUN}L)")))
+    runs = runs.select(*columns, "_from", F.least(F.lit(REPEATS_PER_RUN), F.col("_n") - F.col("_from")).alias("_size"))
+    keys = [*columns, "_from"]
+    ranged = runs.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    placed = ranged.withColumn("_pid", F.spark_partition_id())
+    # One row per partition: the unpartitioned window runs over that table only.
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_pid").agg(F.sum("_size").alias("_size"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    ends = placed.withColumn("_end", F.sum("_size").over(within)).join(F.broadcast(offsets), "_pid")
+    ids = F.expr("sequence(_offset + _end - _size, _offset + _end - 1)")
+    return ends.select(F.explode(ids).alias(id_col), *columns)
+
+
 def with_hash_ids(vertices: DataFrame, id_col: str = "id") -> DataFrame:
     """One row per distinct ``(type, code)`` with its md5-based id.
 

@@ -84,7 +84,7 @@ def ingest(treats: DataFrame, interacts: DataFrame, ids: str = "hash") -> Graph:
 
     ``ids='hash'`` (default) gives every vertex its md5-based id; edges then
     get their ids from their own codes, so treats edges need no join at all
-    and interacts edges need only two semi joins on 64-bit keys.  A hash
+    and interacts edges need only two semi joins on drug codes.  A hash
     collision fails the vertex table.
 
     ``ids='dense'`` numbers vertices 0..n-1 in (type, code) order; edges
@@ -97,16 +97,11 @@ def ingest(treats: DataFrame, interacts: DataFrame, ids: str = "hash") -> Graph:
             hash_vertex_id(F.lit(DRUG), "drug").alias("dst"),
             F.lit(TREATS).alias("attr"),
         )
-        drug_ids = (
-            treats.where(is_present("drug")).select(hash_vertex_id(F.lit(DRUG), "drug").alias("id")).distinct()
+        i = interacts_edges_by_code(interacts, treats).select(
+            hash_vertex_id(F.lit(DRUG), "src_code").alias("src"),
+            hash_vertex_id(F.lit(DRUG), "dst_code").alias("dst"),
+            "attr",
         )
-        pairs = interacts.where(is_present("drug1") & is_present("drug2")).select(
-            hash_vertex_id(F.lit(DRUG), "drug1").alias("src"),
-            hash_vertex_id(F.lit(DRUG), "drug2").alias("dst"),
-        )
-        pairs = pairs.join(drug_ids, pairs["src"] == drug_ids["id"], "left_semi")
-        pairs = pairs.join(drug_ids, pairs["dst"] == drug_ids["id"], "left_semi")
-        i = pairs.select("src", "dst", F.lit(INTERACTS).alias("attr"))
         return Graph(vertices, t.unionByName(i))
     if ids == "dense":
         vertices = dense_index(extract_vertices(treats), ["type", "code"])

@@ -145,18 +145,17 @@ def all_disease_screen(graph: Graph) -> DataFrame:
 
 
 def screen_cross_check(
-    selected: DataFrame, levels: DataFrame, path_drug_rows: DataFrame, drugs: DataFrame
+    selected: DataFrame, levels: DataFrame, path_counts: DataFrame, drugs: DataFrame
 ) -> DataFrame:
     """Drugs found by any of three screens, with a flag per screen.
 
     ``selected``: ``id`` of score-three drugs; ``levels``: ``id, level``;
-    ``path_drug_rows``: one row per drug occurrence on a two-hop path;
+    ``path_counts``: ``id, path_rows``, how often a drug is on a two-hop path;
     ``drugs``: ``id, code`` of all drugs.
     """
     s = selected.select("id", F.lit(True).alias("score3"))
     lv = levels.where(F.col("level") == 2).select("id", F.lit(True).alias("level2"))
-    p = path_drug_rows.groupBy("id").agg(F.count(F.lit(1)).alias("path_rows"))
-    found = s.join(lv, "id", "full_outer").join(p, "id", "full_outer")
+    found = s.join(lv, "id", "full_outer").join(path_counts, "id", "full_outer")
     return found.join(drugs, "id").select(
         "id",
         "code",

@@ -18,7 +18,7 @@ from typedgraph.operators import assemble as asm
 from typedgraph.operators.components import component_sizes as _component_sizes
 from typedgraph.operators.components import graph_components
 from typedgraph.operators.components import seed_components as _seed_components
-from typedgraph.operators.ids import dense_index
+from typedgraph.operators.ids import dense_index_of_bag
 from typedgraph.operators.paths import hop_distances
 from typedgraph.operators.sketches import approx_quantiles, degree_skew
 from typedgraph.plans import tables
@@ -329,7 +329,7 @@ def edge_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = tables.saved_edge_rows(spark, tables_dir).select(
         F.col("src").alias("src_id"), F.col("dst").alias("dst_id"), "attr"
     )
-    return dense_index(e, ["src_id", "dst_id", "attr"], id_col="edge_id", spread_ties=True)
+    return dense_index_of_bag(e, id_col="edge_id")
 
 
 def vertex_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

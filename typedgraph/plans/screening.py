@@ -16,7 +16,7 @@ from typedgraph.model import Graph
 from typedgraph.operators import screening as scr
 from typedgraph.operators.assemble import store_graph
 from typedgraph.operators.messages import mark_seeds, propagate, seeds_from_edges
-from typedgraph.operators.paths import expand_two_hops, path_nodes as _path_nodes
+from typedgraph.operators.paths import expand_two_hops, path_nodes as _path_nodes, two_hop_node_counts
 from typedgraph.operators.paths import seed_drug_partners as _partners
 from typedgraph.plans import tables
 from typedgraph.plans.saved import SAVED_GRAPH_CTES
@@ -231,7 +231,8 @@ def screen_cross_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = counts.withColumn("score", F.col("seed_hits") + 2 * F.col("interactions"))
     selected = scr.select_score(scores, SCORE)
     levels = scr.exposure_levels(counts)
-    on_paths = _path_nodes(_paths(spark, tables_dir), DRUG)
+    starts = seeds.select(F.col("vertex_id").alias("id"))
+    on_paths = two_hop_node_counts(store_graph(g).edges, g.vertices, starts, DRUG)
     return scr.screen_cross_check(selected, levels, on_paths, g.of_type(DRUG))
 
 

@@ -52,8 +52,8 @@ def read_tsv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read tab-separated edge-list files with a header, as text.
 
     Quoting is off, so quotes, commas and white space inside a code are kept
-    as written; an empty field reads as null.  The header must name the two
-    columns of the list.
+    as written; an empty field reads as null, and so does the missing field of
+    a line without a tab.  The header must name the two columns of the list.
     """
     h1, h2 = TSV_HEADERS[kind]
     a, b = LIST_COLUMNS[kind]
@@ -66,7 +66,7 @@ def read_tsv(spark: SparkSession, path: str, kind: str) -> DataFrame:
         .option("quote", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
         .csv(path)
     )
     return df.select(F.col(h1).alias(a), F.col(h2).alias(b))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typedgraph.functions.columns import colour_channel, vertex_label, xml_escape
-from typedgraph.operators.ids import dense_index
+from typedgraph.operators.ids import dense_index_of_bag
 
 # Document header: XML declaration, GraphML root and namespace, the data key
 # declarations (label, r, g, b on nodes; weight on edges) and the opening of
@@ -89,7 +89,7 @@ def graphml_lines(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
     # Edge ids are positions in (src, dst, attr) order, so exporting the same
     # graph again gives the same document; equal edges get consecutive ids.
-    e = dense_index(e.select("src", "dst", "attr"), ["src", "dst", "attr"], id_col="key", spread_ties=True)
+    e = dense_index_of_bag(e.select("src", "dst", "attr"), id_col="key")
     edge_lines = e.select(
         F.lit(_EDGES).alias("section"),
         "key",
