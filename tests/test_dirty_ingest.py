@@ -113,6 +113,13 @@ def test_awkward_codes_survive_graphml(spark, scratch):
     assert sorted(r["label"] for r in parsed.collect()) == sorted(f"Drug {c}" for c in AWKWARD)
 
 
+def test_graphml_refuses_control_characters(spark, scratch):
+    v = spark.createDataFrame([(1, "Drug", "bell\x07")], "id bigint, type string, code string")
+    e = spark.createDataFrame([], "src bigint, dst bigint, attr int")
+    with pytest.raises(Exception, match="XML cannot hold a control character of: Drug bell"):
+        write_graphml(v, e, f"{scratch}/g")
+
+
 def test_unknown_ordinal_is_quarantined(spark, scratch):
     path = f"{scratch}/v"
     spark.createDataFrame([(1, "0", "a"), (2, "2", "b")], "id string, type string, code string").write.option(

@@ -89,8 +89,12 @@ def colour_channel(vtype: Column | str, channel: int) -> Column:
 
 
 def xml_escape(text: Column | str) -> Column:
-    """Escape text for use inside XML element content or a quoted attribute."""
-    c = _col(text)
+    """Escape text for use inside XML element content or a quoted attribute.
+
+    Fails on text with a control character that XML cannot hold, and names the text.
+    """
+    message = F.concat(F.lit("XML cannot hold a control character of: "), _col(text))
+    c = F.when(_col(text).rlike(r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"), F.raise_error(message)).otherwise(_col(text))
     c = F.replace(c, F.lit("&"), F.lit("&amp;"))
     c = F.replace(c, F.lit("<"), F.lit("&lt;"))
     c = F.replace(c, F.lit(">"), F.lit("&gt;"))
