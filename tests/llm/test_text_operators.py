@@ -146,6 +146,15 @@ def test_fingerprints_estimate_generalised_jaccard(spark, odd):
     assert fingerprints.weighted_fingerprints(odd, ["doc_id"]).count() == len(ODD)
 
 
+def test_fingerprints_of_long_texts_with_repeated_words(spark):
+    counts = np.random.default_rng(1).zipf(1.6, (2, 20_000)).clip(max=50)
+    counts[1, ::2] = counts[0, ::2]
+    texts = [" ".join(np.repeat([f"w{i}" for i in range(20_000)], n)) for n in counts]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    a, b = (np.array(r.samples) for r in fingerprints.weighted_fingerprints(df, ["id"], samples=2048).orderBy("id").collect())
+    assert abs(np.mean(a == b) - counts.min(axis=0).sum() / counts.max(axis=0).sum()) < 0.035
+
+
 def test_benchmark_items_are_found_and_clean_texts_are_left(spark, odd):
     item = " ".join(f"item{i}" for i in range(30))
     other = " ".join(f"plain{i}" for i in range(80))

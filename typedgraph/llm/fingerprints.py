@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a bag of words; the weight of a word is how often it occurs.  For
-every sample number and word, a hash supplies two gamma variates and a uniform
+every sample number and word, hashes supply two gamma variates and a uniform
 one, from which the improved consistent weighted sampling of Ioffe (2010)
 derives a rank and a quantised weight.  The word of lowest rank is the sample.
 Two texts take the same sample with a probability equal to the generalised
@@ -9,68 +9,83 @@ Jaccard similarity of their weights (sum of minima over sum of maxima), so the
 share of equal samples estimates that similarity; its standard error is at
 most ``0.5 / sqrt(samples)``.
 
-Everything is built from column expressions.  Gamma variates are read from a
-short table of quantiles, and rank and sample travel in one number, whose
-minimum a plain aggregation finds.  Samples are drawn in blocks, in steps that
-each name their results, which keeps the generated code small and compiled.
+The three variates are made from three independent exponential ones ``x``,
+``z`` and ``e``.  With ``f = ln(1 + z / x)``, the gamma variates are ``e + f``
+and ``x + z``, and the uniform one is ``e / (e + f)``.  A word of weight ``w``
+then has the level ``floor((ln w + e) / (e + f))`` and the rank
+``x * exp(-level * (e + f))``.  A word that occurs once has level 0 and rank
+``x``, for which one hash is enough.  Ranks keep 47 bits of the hash, since the
+lowest of a long text lies far out in the tail.
+
+Everything is built from column expressions.  Rank and sample travel in one
+number, whose minimum a plain aggregation finds.  Samples are drawn in blocks,
+in steps that each name their results, which keeps the generated code small
+and compiled.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 32
-BLOCK = 16
-QUANTILE_BITS = 6
-RANK_OFFSET, RANK_SCALE = 64.0, float(1 << 24)
-
-
-def gamma_quantiles() -> list[float]:
-    """Quantiles of the gamma distribution of shape 2, from its distribution function 1 - (1 + x) exp(-x)."""
-    found, x, n = [], 0.01, 1 << QUANTILE_BITS
-    for i in range(n):
-        tail = 1 - (i + 0.5) / n
-        for _ in range(50):
-            step = ((1 + x) * math.exp(-x) - tail) / (x * math.exp(-x))
-            x = max(x + step, x / 4)
-            if abs(step) < 1e-12:
-                break
-        found.append(x)
-    return found
+#: Samples drawn at once; more would make generated methods too long for the JVM to compile.
+BLOCK = 4
+#: Bits of a rank, and of the sample's name below it; the two come from different bits of a hash.
+RANK_BITS, NAME_BITS = 47, 16
 
 
 def _lowest_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
     """Per key and ``_block``, the sample of lowest rank for each number of the block, rank above name."""
-    quantiles, mask = gamma_quantiles(), (1 << QUANTILE_BITS) - 1
-    scales, log_ranks = F.lit(quantiles), F.lit([math.log(q) for q in quantiles])
     numbers, c = range(BLOCK), F.col
-    h, scale, shift, level = ([f"_{kind}{i}" for i in numbers] for kind in ("h", "scale", "shift", "level"))
+    h, x, g, e, scale, level = ([f"_{kind}{i}" for i in numbers] for kind in ("h", "x", "g", "e", "scale", "level"))
     fixed = [*keys, "_block", "_log_weight"]
+    steps = float(1 << RANK_BITS)
+
+    def repeated(value: Column) -> Column:
+        """Most words occur once and need no more than their first hash."""
+        return F.when(c("_log_weight") > 0, value)
+
+    def exponential(bits: Column) -> Column:
+        return -F.ln((bits.cast("double") + 0.5) / float(1 << 32))
+
+    def first_bits(i: int) -> Column:
+        return F.shiftrightunsigned(h[i], 64 - RANK_BITS)
+
     hashed = terms.select(*fixed, *[F.xxhash64("_term", c("_block") * BLOCK + i).alias(h[i]) for i in numbers])
     drawn = hashed.select(
         *fixed,
         *h,
-        *[scales[c(x).bitwiseAND(mask).cast("int")].alias(s) for x, s in zip(h, scale, strict=True)],
-        *[(F.shiftrightunsigned(x, 32).cast("double") / float(1 << 32)).alias(s) for x, s in zip(h, shift, strict=True)],
+        *[repeated(-F.log1p(-(first_bits(i).cast("double") + 0.5) / steps)).alias(x[i]) for i in numbers],
+        *[repeated(F.xxhash64(h[i])).alias(g[i]) for i in numbers],
     )
-
-    def quantised(i: int) -> Column:
-        # Most words occur once; their logarithm is 0, and so is the level.
-        level_of_others = F.floor(c("_log_weight") / c(scale[i]) + c(shift[i]))
-        return F.when(c("_log_weight") == 0, F.lit(0).cast("bigint")).otherwise(level_of_others)
-
-    levelled = drawn.select(
-        *fixed, *h, *scale, *shift, *[quantised(i).alias(level[i]) for i in numbers]
+    spread = drawn.select(
+        *fixed, *h, *x, *g, *[repeated(exponential(F.shiftrightunsigned(g[i], 32))).alias(e[i]) for i in numbers]
+    )
+    scaled = spread.select(
+        *fixed,
+        *h,
+        *x,
+        *e,
+        *[
+            repeated(c(e[i]) + F.log1p(exponential(c(g[i]).bitwiseAND(0xFFFFFFFF)) / c(x[i]))).alias(scale[i])
+            for i in numbers
+        ],
+    )
+    levelled = scaled.select(
+        *fixed,
+        *h,
+        *x,
+        *scale,
+        *[repeated(F.floor((c("_log_weight") + c(e[i])) / c(scale[i]))).alias(level[i]) for i in numbers],
     )
 
     def sample(i: int) -> Column:
-        log_rank = log_ranks[F.shiftright(h[i], QUANTILE_BITS).bitwiseAND(mask).cast("int")]
-        rank = log_rank - c(scale[i]) * (c(level[i]) - c(shift[i]) + 1)
-        name = c(h[i]).bitwiseXOR(c(level[i]) * 0x9E3779B1).bitwiseAND(0xFFFF)
-        return F.shiftleft(((rank + RANK_OFFSET) * RANK_SCALE).cast("bigint"), 16).bitwiseOR(name)
+        # Ranks are compared as 1 - exp(-rank), which for words that occur once is the hash itself.
+        lowered = -F.expm1(-c(x[i]) * F.exp(-c(level[i]) * c(scale[i]))) * steps
+        rank = F.when(c(level[i]) > 0, lowered.cast("bigint")).otherwise(first_bits(i))
+        name = c(h[i]).bitwiseXOR(F.coalesce(c(level[i]), F.lit(0)) * 0x9E3779B1).bitwiseAND((1 << NAME_BITS) - 1)
+        return F.shiftleft(rank, NAME_BITS).bitwiseOR(name)
 
     return levelled.groupBy(*keys, "_block").agg(*[F.min(sample(i)).alias(f"_{i}") for i in numbers])
 
