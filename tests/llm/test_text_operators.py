@@ -62,8 +62,9 @@ def test_token_files_hold_the_library_ids(spark, odd, scratch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
-    texts = [t or "" for t in ODD] + random_texts(1500)
+    # Made-up texts that hold the tokenizer's end mark.
+    marked = ["<|endoftext|>", "one <|endoftext|> two<|endoftext|>\n three", "<|endoftext"]
+    texts = [t or "" for t in ODD] + random_texts(1500) + marked
     coder = token_files.SegmentCoder(definition)
     expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(p, coder.dtype).tolist() for p in coder.pack(texts)] == expected

@@ -52,12 +52,13 @@ class SegmentCoder:
     following mark, and between a single line break and a following letter,
     whatever stands around.  So the ids of a text are those of its segments (cut at
     spaces) in a row, and those of a segment are the ids of its pieces.  The
-    packed ids of both are kept in tables of bounded size.
+    packed ids of both are kept in tables of bounded size.  Texts that hold an
+    added token, such as an end mark, go through the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype(f"<u{array(self.code).itemsize}")
         self.forget()
@@ -71,6 +72,16 @@ class SegmentCoder:
         """The ids of each text as packed unsigned integers."""
         if self.held > KEPT_CHARACTERS:
             self.forget()
+        whole = {i: self._encode_whole(t) for i, t in enumerate(texts) if any(a in t for a in self.added)}
+        if whole:
+            others = iter(self._pack_split([t for i, t in enumerate(texts) if i not in whole]))
+            return [whole[i] if i in whole else next(others) for i in range(len(texts))]
+        return self._pack_split(texts)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array(self.code, self.library.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _pack_split(self, texts: list[str]) -> list[bytes]:
         # Segments after the first of a text begin with the space before them.
         split = [BREAK.split(t) if self._uneven(t) else t.split(" ") for t in texts]
         heads = self._encode([s[0] for s in split])
