@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typedgraph.llm.decontamination import without_items
 from typedgraph.llm.language import UNDETERMINED, fit_languages
@@ -41,10 +42,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    others = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: that of the smallest id, or any if none has an id.
+
+    Rows are told apart by a number written with them, since ids may be missing or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("place")
+    groups = near_duplicate_groups(rows.select(place, "text"), "place")
+    others = materialize(groups.where("place._row != component_id._row").select("place._row"), "near-duplicates")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
