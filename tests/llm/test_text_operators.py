@@ -46,6 +46,12 @@ def test_sentencepiece_ids_and_texts_equal_the_library(piece_model):
     assert [codec.decode(ids) for ids in expected] == [library.decode(ids) for ids in expected]
 
 
+def test_texts_are_decoded_from_their_ids(piece_model):
+    codec = sentencepieces.PieceCodec(piece_model)
+    codec.known["cat"] = codec.learn(["dog"])["dog"]  # a wrong entry, made up for this test
+    assert [text for _, text in codec.code(["a cat sat"])] == ["a dog sat"]
+
+
 def test_single_word_agenda_equals_the_batched_one(piece_model):
     codec = sentencepieces.PieceCodec(piece_model)
     words = [w for t in random_texts(300) for w in codec.words(t) if len(w) <= sentencepieces.KEPT_LENGTH]

@@ -59,7 +59,6 @@ class PieceCodec:
             raise ValueError("the vocabulary has pieces that cross the start of a word")
         self._index_pairs(size)
         self.known: dict[str, str] = {}
-        self.changed: dict[str, str] = {}
 
     def _index_pairs(self, size: int) -> None:
         """Sorted table of the pairs of pieces that merge, and the order in which pieces are merged."""
@@ -206,16 +205,13 @@ class PieceCodec:
         return "".join(out).removeprefix(" ")
 
     def learn(self, words: list[str]) -> dict[str, str]:
-        """Ids, as text, of words; each is checked against the library, and decoded again."""
+        """Ids, as text, of words; each is checked against the library."""
         encoded = self.encode_words(words)
         # The library puts the first mark in front itself; it gives no ids for an empty text.
         checked = self.library.encode([w.replace(MARK, " ") for w in words], num_threads=1)
         for word, ids, expected in zip(words, encoded, checked, strict=True):
             if word and ids != expected:
                 raise ValueError(f"encoding differs from the sentencepiece library for {word!r}")
-            decoded = self.decode(ids)
-            if decoded != word:
-                self.changed[word] = decoded
         return {w: " ".join(map(str, ids)) for w, ids in zip(words, encoded, strict=True)}
 
     def code(self, texts: list[str]) -> Iterator[tuple[str, str]]:
@@ -224,15 +220,14 @@ class PieceCodec:
         split = [self.words(t) for t in texts]
         used = set().union(*split)
         if len(self.known) > KEPT_WORDS:
-            self.known, self.changed = {}, {}
+            self.known = {}
         made = self.learn(list(used.difference(self.known)))
         self.known.update((w, ids) for w, ids in made.items() if len(w) <= KEPT_LENGTH)
         table = self.known | made if any(len(w) > KEPT_LENGTH for w in made) else self.known
-        changed, end = self.changed, str(self.end)
-        for text, words in zip(texts, split, strict=True):
-            if changed and not changed.keys().isdisjoint(words):
-                text = " ".join([changed.get(w, w) for w in words])
-            yield " ".join([*map(table.__getitem__, words), end]), text
+        end = str(self.end)
+        for words in split:
+            ids = " ".join([*map(table.__getitem__, words), end])
+            yield ids, self.decode(map(int, ids.split()))
 
 
 @lru_cache(maxsize=2)
