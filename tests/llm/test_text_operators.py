@@ -145,6 +145,14 @@ def test_toxicity_learns_from_positive_and_unlabelled_texts():
     assert model.score("you blarg") >= 0.7 > 0.3 > model.score("other text") and 0 <= model.score("") < 0.3
 
 
+def test_every_telling_word_counts():
+    # Made-up words stand for insults.
+    insults = [f"q{a}{b}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    toxic, plain = [" ".join(insults)] * 30, ["plain text"] * 270
+    assert len(toxicity.telling_words(toxic, plain)) == len(insults)
+    assert toxicity.fit_words(toxic, plain, 0.1).weights.keys() == {w.encode() for w in insults}
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark, odd):
     a, b = " ".join(f"w{i}" for i in range(300)), " ".join(f"w{i}" for i in range(100, 400))
     df = spark.createDataFrame([(1, a), (2, b), (3, a)], "id bigint, text string")

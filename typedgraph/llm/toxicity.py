@@ -21,7 +21,6 @@ from typedgraph.llm.texts import hash_fold, hash_sample, labelled_texts, map_tex
 
 #: Texts the classifier is trained on, at most (about): confirmed toxic ones, and unlabelled ones.
 FIT_TOXIC, FIT_UNLABELLED = 2000, 8000
-MOST_WORDS = 500
 THRESHOLD = 0.7
 _LETTERS = bytes(
     c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -65,7 +64,25 @@ def telling_words(toxic: list[str], unlabelled: list[str], least: int = 3, z: fl
         error = np.sqrt(max(share * (1 - share), 1e-9) * (1 / n + 1 / m))
         if (lead := (ours[word] / n - theirs[word] / m) / error) >= z:
             found.append((-lead, word))
-    return [w for _, w in sorted(found)[:MOST_WORDS]]
+    return [w for _, w in sorted(found)]
+
+
+class WordPresence:
+    """Which texts hold which words, kept as pairs of a text and a word; a constant is added as the last column."""
+
+    def __init__(self, texts: list[str], place: dict[bytes, int]):
+        held = [sorted([place[w] for w in words_of(text) & place.keys()]) for text in texts]
+        self.texts, self.words = len(texts), len(place)
+        self.rows = np.repeat(np.arange(len(texts)), [len(h) for h in held])
+        self.columns = np.array([c for h in held for c in h], dtype=np.int64)
+
+    def margins(self, theta: np.ndarray) -> np.ndarray:
+        """The sum of ``theta`` over the columns of each text."""
+        return np.bincount(self.rows, theta[self.columns], self.texts) + theta[-1]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over the texts of each column."""
+        return np.append(np.bincount(self.columns, values[self.rows], self.words), values.sum())
 
 
 def fit_words(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 800) -> ToxicityModel:
@@ -76,24 +93,16 @@ def fit_words(toxic: list[str], unlabelled: list[str], prior: float, steps: int
         return ToxicityModel({}, start)
     chosen = telling_words(toxic, unlabelled)
     place = {w: i for i, w in enumerate(chosen)}
-
-    def matrix(texts: list[str]) -> np.ndarray:
-        x = np.zeros((len(texts), len(chosen) + 1), dtype=np.float32)
-        x[:, -1] = 1
-        for row, text in enumerate(texts):
-            x[row, [place[w] for w in words_of(text) & place.keys()]] = 1
-        return x
-
-    positive, other = matrix(toxic), matrix(unlabelled)
+    positive, other = WordPresence(toxic, place), WordPresence(unlabelled, place)
     theta = np.zeros(len(chosen) + 1)
     theta[-1] = start
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        p, u = (1 / (1 + np.exp(-np.clip(x @ theta, -30, 30))) for x in (positive, other))
+        p, u = (1 / (1 + np.exp(-np.clip(x.margins(theta), -30, 30))) for x in (positive, other))
         # Logistic losses: -log p for "toxic", -log(1 - p) for "harmless".
         harmless_risk = -np.log1p(-u.clip(max=1 - 1e-9)).mean() + prior * np.log1p(-p.clip(max=1 - 1e-9)).mean()
-        toxic_slope = prior * ((p - 1) @ positive) / len(p)
-        harmless_slope = u @ other / len(u) - prior * (p @ positive) / len(p)
+        toxic_slope = prior * positive.sums(p - 1) / len(p)
+        harmless_slope = other.sums(u) / len(u) - prior * positive.sums(p) / len(p)
         gradient = toxic_slope + harmless_slope if harmless_risk >= 0 else -harmless_slope
         gradient[:-1] += 1e-4 * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
