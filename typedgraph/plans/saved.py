@@ -18,6 +18,7 @@ from typedgraph.operators import assemble as asm
 from typedgraph.operators.components import component_sizes as _component_sizes
 from typedgraph.operators.components import graph_components
 from typedgraph.operators.components import seed_components as _seed_components
+from typedgraph.operators.diameter import reach
 from typedgraph.operators.ids import dense_index_of_bag
 from typedgraph.operators.paths import hop_distances
 from typedgraph.operators.sketches import approx_quantiles, degree_skew
@@ -472,3 +473,9 @@ def seed_hop_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = tables.saved_graph(spark, tables_dir)
     starts = tables.seed_list(spark, tables_dir).select(F.col("vertex_id").alias("id"))
     return hop_distances(g.vertices, g.edges, starts)[0]
+
+
+def component_diameter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per component of the saved graph: its vertices and its largest hop distance from the smallest one."""
+    g = tables.saved_graph(spark, tables_dir)
+    return reach(g.vertices.select("id"), g.edges)[0]

@@ -69,3 +69,25 @@ def release(df: DataFrame) -> None:
     sc = df.sparkSession.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Rename a folder that this run has written to ``target``; fails if that exists.
+
+    On file systems that rename folders in one step (HDFS and local ones), what
+    the folder holds appears whole or not at all.
+    """
+    sc = spark.sparkContext
+    source, goal = (sc._jvm.org.apache.hadoop.fs.Path(p) for p in (written, target))
+    fs = goal.getFileSystem(sc._jsc.hadoopConfiguration())
+    if fs.exists(goal) or not fs.rename(source, goal):
+        raise FileExistsError(f"cannot publish to {target}: it exists already, or the file system refused")
+
+
+def refuse_existing(spark: SparkSession, *paths: str) -> None:
+    """Fail if one of the paths exists, before a job writes anything."""
+    sc = spark.sparkContext
+    for path in paths:
+        goal = sc._jvm.org.apache.hadoop.fs.Path(path)
+        if goal.getFileSystem(sc._jsc.hadoopConfiguration()).exists(goal):
+            raise FileExistsError(f"output exists already: {path}")
