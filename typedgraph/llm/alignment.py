@@ -26,7 +26,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +40,8 @@ from typedgraph.llm.texts import map_texts, read_table, slices, whole_text
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of distinct segments kept per worker before its table starts anew.
 KEPT_CHARACTERS = 4_000_000
+#: Characters of new segments encoded in a row.
+JOINED_CHARACTERS = 4_000
 MARK = "▁"
 
 
@@ -54,33 +55,29 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@dataclass(frozen=True)
-class Alignment:
-    """Two id lists over the same bytes, cut where tokens of both end; ``cuts`` are positions in the lists."""
-
-    first: list[int]
-    second: list[int]
-    cuts: list[tuple[int, int]]
-
-    def groups(self) -> list[tuple[list[int], list[int]]]:
-        """The ids of each group, of the first and of the second tokenizer."""
-        starts = [(0, 0), *self.cuts]
-        return [(self.first[a:c], self.second[b:d]) for (a, b), (c, d) in zip(starts, self.cuts, strict=False)]
+def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list precede every place where tokens of both end, in order.
 
-    def links(self) -> list[tuple[int, int]]:
-        """The ids of each two tokens whose ranges end together."""
-        return [(self.first[a - 1], self.second[b - 1]) for a, b in self.cuts]
+    ``first`` and ``second`` hold the places where the tokens of the two lists end, in bytes.
+    """
+    ends = dict(zip(first.tolist(), range(1, len(first) + 1), strict=True))
+    others = dict(zip(second.tolist(), range(1, len(second) + 1), strict=True))
+    common = sorted(ends.keys() & others.keys())
+    return tuple(np.fromiter(map(t.__getitem__, common), np.int64, len(common)) for t in (ends, others))
 
 
-def align(first: list[int], second: list[int], first_sizes: list[int], second_sizes: list[int]) -> Alignment:
-    """Align two id lists; ``*_sizes`` hold the number of bytes of each id, which is never 0."""
-    ends = {end: i for i, end in enumerate(accumulate([first_sizes[x] for x in first]), 1)}
-    others = {end: i for i, end in enumerate(accumulate([second_sizes[x] for x in second]), 1)}
-    return Alignment(first, second, [(ends[e], others[e]) for e in sorted(ends.keys() & others.keys())])
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start`` to ``start + size - 1`` of all spans in a row."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class TextAligner:
-    """Aligns texts segment by segment; see the module's description."""
+    """Aligns texts segment by segment; see the module's description.
+
+    The table of known segments keeps, for each, the numbers of tokens, tokens
+    and links, its groups as text, and its links, each with the first id in the
+    high half of a number.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self.first = Tokenizer.from_str(definition)
@@ -96,7 +93,12 @@ class TextAligner:
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode()
             for i, p in enumerate(pieces)
         ]
-        self.first_sizes, self.second_sizes = ([len(b) for b in t] for t in (self.first_bytes, self.second_bytes))
+        self.first_sizes, self.second_sizes = (
+            np.array([len(b) for b in t], dtype=np.int64) for t in (self.first_bytes, self.second_bytes)
+        )
+        # Each id as text, before another id of its list, before the other list, and before the next group.
+        ids = range(max(len(self.first_bytes), len(self.second_bytes)))
+        self.written = [f"{i}{mark}" for i in ids for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
@@ -104,58 +106,98 @@ class TextAligner:
         self.broken: set[str] = set()
         self.held = 0
         self.groups: list[str] = []
-        self.codes: list[bytes] = []
         self.sizes = np.empty((0, 3), dtype=np.int64)
+        self.starts = np.empty(0, dtype=np.int64)
+        self.links = np.empty(0, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> list[Alignment | None]:
-        """The alignment of each text; None if the tokens of one tokenizer don't give back a space and the text."""
+    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
+        """Both id lists of each text; None if one of them doesn't give back a space and the text."""
         firsts = self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         seconds = self.second.encode(texts, num_threads=1)
-        out: list[Alignment | None] = []
+        out: list[tuple[list[int], list[int]] | None] = []
         for text, found, second in zip(texts, firsts, seconds, strict=True):
             first, whole = found.ids, b" " + text.encode()
             same = (
-                b"".join([self.first_bytes[i] for i in first]) == whole
-                and b"".join([self.second_bytes[i] for i in second]) == whole
+                b"".join(map(self.first_bytes.__getitem__, first)) == whole
+                and b"".join(map(self.second_bytes.__getitem__, second)) == whole
             )
-            out.append(align(first, second, self.first_sizes, self.second_sizes) if same else None)
+            out.append((first, second) if same else None)
         return out
 
-    def split(self, texts: list[str]) -> list[list[str] | None]:
-        """The segments of each text, all of them in the table; None for a text without tokens."""
+    def known(self, texts: list[str]) -> list[np.ndarray | None]:
+        """The places of each text's segments in the table; None for a text without tokens."""
         if self.held > KEPT_CHARACTERS:
             self.forget()
         split = [BREAK.split(t) if t else None for t in texts]
-        new = set().union(*[s for s in split if s]).difference(self.place, self.broken)
-        self._learn(list(new))
-        return [None if s is None or not self.broken.isdisjoint(s) else s for s in split]
+        new = list(set().union(*[s for s in split if s]).difference(self.place, self.broken))
+        self.held += sum(map(len, new))
+        self._learn(new)
+        return [
+            np.fromiter(map(self.place.__getitem__, s), np.int64, len(s)) if s and self.broken.isdisjoint(s) else None
+            for s in split
+        ]
 
     def _learn(self, segments: list[str]) -> None:
-        self.held += sum(map(len, segments))
-        sizes = []
-        for segment, found in zip(segments, self.encode(segments), strict=True):
-            if found is None:
-                self.broken.add(segment)
+        """Encode new segments, many in a row where each begins and ends with a character that is no white space."""
+        joined: list[list[str]] = []
+        room = 0
+        for segment in segments:
+            if MARK in segment or segment[0].isspace() or segment[-1].isspace():
+                joined.append([segment])
+                room = 0
                 continue
-            self.place[segment] = len(self.groups)
-            self.groups.append(
-                ";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in found.groups()])
-            )
-            self.codes.append(np.array([a << 32 | b for a, b in found.links()], dtype=np.int64).tobytes())
-            sizes.append((len(found.first), len(found.second), len(found.cuts)))
-        if sizes:
-            self.sizes = np.concatenate([self.sizes, np.array(sizes, dtype=np.int64)])
+            if room <= 0:
+                joined.append([])
+                room = JOINED_CHARACTERS
+            joined[-1].append(segment)
+            room -= len(segment)
+        found = self.encode([" ".join(s) for s in joined])
+        # What fails as a whole is tried segment by segment.
+        single = [[s] for run, ids in zip(joined, found, strict=True) if ids is None and len(run) > 1 for s in run]
+        found += self.encode([s for s, in single])
+        joined += single
+        self.broken.update(run[0] for run, ids in zip(joined, found, strict=True) if ids is None and len(run) == 1)
+        good = [(run, ids) for run, ids in zip(joined, found, strict=True) if ids is not None]
+        if good:
+            self._add([s for run, _ in good for s in run], *([i for _, ids in good for i in ids[side]] for side in (0, 1)))
+
+    def _add(self, segments: list[str], first_ids: list[int], second_ids: list[int]) -> None:
+        """Align the ids of segments in a row, and cut the result at their ends."""
+        first, second = np.array(first_ids, dtype=np.int64), np.array(second_ids, dtype=np.int64)
+        first_ends, second_ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        a, b = common_ends(first_ends, second_ends)
+        ends = np.cumsum([len(s.encode()) + 1 for s in segments])
+        groups = np.searchsorted(first_ends[a - 1], ends) + 1
+        if (first_ends[a[groups - 1] - 1] != ends).any():
+            raise ValueError("a tokenizer doesn't cut before a single space")
+        # Every group lists its ids of the first tokenizer, then those of the second.
+        a_sizes, b_sizes = np.diff(a, prepend=0), np.diff(b, prepend=0)
+        text = np.empty(len(first) + len(second), dtype=np.int64)
+        text[np.arange(len(first)) + np.repeat(b - b_sizes, a_sizes)] = 3 * first
+        text[np.arange(len(second)) + np.repeat(a, b_sizes)] = 3 * second
+        text[a + b - b_sizes - 1] += 1
+        text[a + b - 1] += 2
+        words = list(map(self.written.__getitem__, text.tolist()))
+        cuts = [0, *(a + b)[groups - 1].tolist()]
+        self.place.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments)), strict=True))
+        self.groups += ["".join(words[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        sizes = np.column_stack([np.diff(x, prepend=0) for x in (a[groups - 1], b[groups - 1], groups)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.starts = np.concatenate([self.starts, len(self.links) + groups - sizes[:, 2]])
+        self.links = np.concatenate([self.links, first[a - 1] << 32 | second[b - 1]])
+
+    def links_of(self, places: np.ndarray) -> np.ndarray:
+        """The links of some segments in a row."""
+        return self.links[spans(self.starts[places], self.sizes[places, 2])]
 
     def count_links(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct linked pairs of the texts (first id in the high half) and how often each occurs."""
-        uses = Counter()
-        for segments in self.split(texts):
-            uses.update(segments or ())
-        places = [self.place[s] for s in uses]
-        codes = np.frombuffer(b"".join([self.codes[p] for p in places]), dtype=np.int64)
-        times = np.repeat(np.fromiter(uses.values(), np.int64, len(uses)), self.sizes[places, 2])
-        pairs, at = np.unique(codes, return_inverse=True)
-        return pairs, np.bincount(at, times, len(pairs)).astype(np.int64)
+        """Distinct linked pairs of the texts and how often each occurs."""
+        found = [p for p in self.known(texts) if p is not None]
+        if not found:
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        places, uses = np.unique(np.concatenate(found), return_counts=True)
+        pairs, at = np.unique(self.links_of(places), return_inverse=True)
+        return pairs, np.bincount(at, np.repeat(uses, self.sizes[places, 2]), len(pairs)).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -205,9 +247,15 @@ def align_texts(df: DataFrame, tokenizers: Tokenizers, text: str = "text", keep:
     it back, such as one that holds SentencePiece's mark for a space.
     """
 
+    def groups(code: TextAligner, first: list[int], second: list[int]) -> list[dict[str, list[int]]]:
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in ((code.first_sizes, first), (code.second_sizes, second))]
+        cuts = [(0, 0), *zip(*(c.tolist() for c in common_ends(*ends)), strict=True)]
+        return [{"first": first[a:c], "second": second[b:d]} for (a, b), (c, d) in zip(cuts, cuts[1:], strict=False)]
+
     def add(texts: list[str]) -> dict[str, list]:
-        found = [a.groups() if t and a else [] for t, a in zip(texts, tokenizers.aligner().encode(texts), strict=True)]
-        return {"groups": [[{"first": a, "second": b} for a, b in groups] for groups in found]}
+        code = tokenizers.aligner()
+        found = zip(texts, code.encode(texts), strict=True)
+        return {"groups": [groups(code, *ids) if text and ids else [] for text, ids in found]}
 
     return map_texts(df, text, add, "groups array<struct<first: array<int>, second: array<int>>>", keep)
 
@@ -233,24 +281,21 @@ def alignment_digests(
 
     def add(texts: list[str]) -> dict[str, list]:
         code = tokenizers.aligner()
-        split = code.split(texts)
-        used = list(set().union(*[s for s in split if s]))
-        places = [code.place[s] for s in used]
-        sizes = code.sizes[places]
-        at = np.searchsorted(pairs, np.frombuffer(b"".join([code.codes[p] for p in places]), dtype=np.int64))
-        owner = np.repeat(np.arange(len(used)), sizes[:, 2])
-        # Of each segment: tokens, tokens, groups, best links, and the sum of counts.
-        facts = np.column_stack([sizes, np.zeros((len(used), 2), dtype=np.int64)])
+        found = code.known(texts)
+        used = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *[p for p in found if p is not None]]))
+        at = np.searchsorted(pairs, code.links_of(used))
+        owner = np.repeat(used, code.sizes[used, 2])
+        # Of each segment: tokens, tokens, links, best links, and the sum of counts.
+        facts = np.column_stack([code.sizes, np.zeros((len(code.sizes), 2), dtype=np.int64)])
         np.add.at(facts[:, 3], owner, best[at])
         np.add.at(facts[:, 4], owner, links[at])
-        row = {s: i for i, s in enumerate(used)}
-        texts_of = [code.groups[p] for p in places]
         totals, digests = np.zeros((len(texts), 5), dtype=np.int64), [""] * len(texts)
-        for i, segments in enumerate(split):
-            if segments:
-                rows = [row[s] for s in segments]
-                totals[i] = facts[rows].sum(axis=0)
-                digests[i] = hashlib.sha256(";".join([texts_of[r] for r in rows]).encode()).hexdigest()
+        for i, places in enumerate(found):
+            if places is not None:
+                totals[i] = facts[places].sum(axis=0)
+                # The last group has none after it.
+                written = "".join(map(code.groups.__getitem__, places.tolist()))[:-1]
+                digests[i] = hashlib.sha256(written.encode()).hexdigest()
         n_a, n_b, n_groups, n_best, count_sum = (pa.array(c) for c in totals.T.copy())
         return {
             "n_a": n_a,
