@@ -140,7 +140,9 @@ def with_signatures(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``src, dst`` of rows whose shingle sets are similar enough, compared in full."""
-    full = sets.select("_row", "n_shingles", "shingles")
+    # The compared sets are few, but large: they are taken out before they are joined to pairs.
+    compared = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("_row")).distinct(), "compared-rows")
+    full = materialize(sets.select("_row", "n_shingles", "shingles").join(compared, "_row", "left_semi"), "compared-sets")
     a, b = (full.select(*[F.col(c).alias(f"{side}{c}") for c in full.columns]) for side in ("a", "b"))
     both = pairs.join(a, F.col("src") == F.col("a_row")).join(b, F.col("dst") == F.col("b_row"))
     shared = F.size(F.array_intersect("ashingles", "bshingles")).cast("bigint")
