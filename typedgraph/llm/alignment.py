@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from typedgraph.llm.texts import map_texts, read_table, slices, whole_text
+from typedgraph.llm.texts import map_texts, read_table, slices, spans, whole_text
 
 #: A single space between two characters that are no white space: both tokenizers cut here.
 BREAK = re.compile(r"(?<=\S) (?=\S)")
@@ -66,11 +66,6 @@ def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(np.fromiter(map(t.__getitem__, common), np.int64, len(common)) for t in (ends, others))
 
 
-def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions ``start`` to ``start + size - 1`` of all spans in a row."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
 class TextAligner:
     """Aligns texts segment by segment; see the module's description.
 

@@ -16,7 +16,7 @@ compared shingle by shingle.
 Sets that all agree on a band are not compared pair by pair.  Each is first
 compared with the one that shares the most bands with others, which joins most
 copies of a text at once.  Afterwards only sets of different components are
-compared.  Copies with equal sets count as one throughout.
+compared, in blocks.  Copies with equal sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from __future__ import annotations
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typedgraph.llm.texts import map_texts, read_table
+from typedgraph.llm.texts import map_texts, read_table, spans
 from typedgraph.operators.components import connected_components
 from typedgraph.storage import materialize, release
 
@@ -42,6 +43,8 @@ BITS = 2
 LOSS = 1e-9
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
 CHUNK = 2048
+#: Shingles of a block of sets that are compared with another block, about.
+BLOCK_SHINGLES = 1_000_000
 
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(1 << 62, 1 << 63, 32, dtype=np.uint64) | np.uint64(1)
@@ -176,43 +179,94 @@ def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> D
         "band-middles",
     )
     signatures = sets.select("_row", F.struct("n_shingles", "bits").alias("signature"))
-    members = materialize(
-        shared.select("band", "member").join(signatures, F.col("member") == F.col("_row")).select("band", "member", "signature"),
-        "band-signatures",
-    )
     near_middle = shared.select("band", "member").join(middle, "band").where("member <> middle")
-    stars = near_middle.select(F.col("member").alias("src"), F.col("middle").alias("dst")).distinct()
+    reached = near_middle.select(F.col("member").alias("src"), F.col("middle").alias("dst")).distinct()
+    reached = materialize(reached, "band-stars")
     stars = (
-        stars.join(signatures.select(F.col("_row").alias("src"), F.col("signature").alias("a")), "src")
+        reached.join(signatures.select(F.col("_row").alias("src"), F.col("signature").alias("a")), "src")
         .join(signatures.select(F.col("_row").alias("dst"), F.col("signature").alias("b")), "dst")
         .where(_maybe_alike("a", "b", similarity))
         .select("src", "dst")
     )
     first = materialize(_alike(materialize(stars, "near-middles"), sets, similarity), "star-links")
 
-    groups = connected_components(weights.select(F.col("member").alias("id")), first).labels
-    grouped = materialize(members.join(groups.withColumnRenamed("id", "member"), "member"), "grouped-members")
-    parts = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    main = F.max(F.struct("size", "component")).alias("main")
-    split = parts.groupBy("band").agg(main, F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = materialize(split.select("band", F.col("main.component").alias("main")), "split-bands")
-    # Every two sets of different components have one outside the band's main component.
-    others = materialize(
-        grouped.join(split, "band").where("component <> main").select(
-            "band", F.col("member").alias("src"), F.col("component").alias("other"), F.col("signature").alias("a")
-        ),
-        "members-apart",
+    # Similar sets agree on a band, so both were dealt to its middle: they lie in one family.
+    members = weights.select(F.col("member").alias("id"))
+    families = connected_components(members, reached).labels
+    groups = connected_components(members, first).labels
+    placed = materialize(
+        groups.join(families.select("id", F.col("component").alias("family")), "id"), "families"
     )
-    apart = others.join(grouped.withColumnRenamed("signature", "b"), "band").where(
-        (F.col("component") != F.col("other")) & _maybe_alike("a", "b", similarity)
-    )
-    apart = materialize(apart.select("src", F.col("member").alias("dst")).distinct(), "near-apart")
-    second = materialize(_alike(apart, sets, similarity), "links-apart")
-    for written in (sizes, shared, weights, middle, members, grouped, split, others, apart):
+    second = materialize(links_apart(placed, sets, similarity), "links-apart")
+    for written in (sizes, shared, weights, middle, placed):
         release(written)
     return first.unionByName(second)
 
 
+def links_apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``src, dst`` between different components of one family; ``placed`` has ``id, component, family``.
+
+    Of two components, one is not the family's main one, so only sets outside
+    the main component are compared with the others.  A family is cut into
+    blocks of bounded size.  Each task compares the sets of two blocks and
+    returns true links alone, one per set and component.
+    """
+    weighed = placed.join(sets.select(F.col("_row").alias("id"), "n_shingles"), "id")
+    parts = weighed.groupBy("family", "component").agg(F.sum("n_shingles").alias("size"))
+    main = F.max(F.struct("size", "component")).alias("main")
+    split = parts.groupBy("family").agg(main, F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts"))
+    split = materialize(
+        split.where("parts > 1").select(
+            "family",
+            F.col("main.component").alias("main"),
+            F.ceil((F.col("size") - F.col("main.size")) / BLOCK_SHINGLES).cast("int").alias("rows"),
+            F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int").alias("columns"),
+        ),
+        "split-families",
+    )
+    apart = materialize(placed.join(split, "family"), "members-of-split-families")
+    full = sets.select(F.col("_row").alias("id"), "bits", "shingles").join(apart, "id")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, across: str) -> DataFrame:
+        """Each set in its own block, once per block that it is compared with."""
+        block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
+        copies = F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
+        return rows.select("family", block, copies, "id", "component", "bits", "shingles", F.lit(asks).alias("asks"))
+
+    least = least_equal(similarity / 100)
+
+    def compare(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        ids, components = block.column("id").to_numpy(), block.column("component").to_numpy()
+        shingle_lists = block.column("shingles").combine_chunks()
+        starts, values = shingle_lists.offsets.to_numpy(), shingle_lists.values.to_numpy()
+        counts = np.diff(starts)
+        planes = block.column("bits").combine_chunks().flatten().to_numpy().reshape(len(ids), BITS, -1)
+        others = np.flatnonzero(~asks)
+        owners = np.repeat(np.arange(len(ids)), counts)
+        held = ~asks[owners]
+        order = np.argsort(values[held], kind="stable")
+        known, owners = values[held][order], owners[held][order]
+        found: list[tuple[int, int]] = []
+        for x in np.flatnonzero(asks).tolist():
+            equal = MINIMA - np.bitwise_count(np.bitwise_or.reduce(planes[others] ^ planes[x], axis=1)).sum(axis=1, dtype=np.int64)
+            near = others[(equal >= least) & (components[others] != components[x])]
+            if not len(near):
+                continue
+            mine = values[starts[x] : starts[x + 1]]
+            low, high = np.searchsorted(known, mine, "left"), np.searchsorted(known, mine, "right")
+            both = np.bincount(owners[spans(low, high - low)], minlength=len(ids))[near]
+            near = near[100 * both >= similarity * (counts[x] + counts[near] - both)]
+            # One link joins two components.
+            found += [(int(ids[x]), int(ids[near[i]])) for i in np.unique(components[near], return_index=True)[1]]
+        src, dst = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    asking = dealt(full.where("component <> main"), True, "rows", "columns")
+    blocks = asking.unionByName(dealt(full, False, "columns", "rows"))
+    return blocks.groupBy("family", "rows", "columns").applyInArrow(compare, "src bigint, dst bigint")
+
+
 def similar_groups(
     df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, similarity: int = SIMILARITY
 ) -> DataFrame:
