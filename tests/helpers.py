@@ -2,7 +2,7 @@
 
 import duckdb
 
-TABLES = ["treats_raw", "interacts_raw", "graph_vertices", "graph_edges", "vertex_updates", "edge_updates", "seed_list"]
+TABLES = ["treats_raw", "interacts_raw", "graph_vertices", "graph_edges", "vertex_updates", "edge_updates", "seed_list", "landed_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import duck, rows, sql_rows
-from typedgraph.plans import ingest, runs, saved, screening
+from typedgraph.plans import ingest, releases, runs, saved, screening, treatments
 from typedgraph.streaming import jobs as streaming
 
 CASES = [
@@ -75,6 +75,12 @@ CASES = [
     (streaming.streaming_scores, streaming.STREAMING_SCORES_SQL),
     (streaming.edge_arrivals_by_day, streaming.EDGE_ARRIVALS_BY_DAY_SQL),
     (streaming.update_stream_merge, streaming.UPDATE_STREAM_MERGE_SQL),
+    (treatments.path_search, treatments.PATH_SEARCH_SQL),
+    (treatments.similar_diseases, treatments.SIMILAR_DISEASES_SQL),
+    (treatments.treatment_conflicts, treatments.TREATMENT_CONFLICTS_SQL),
+    (releases.landed_text_ingest, releases.LANDED_TEXT_INGEST_SQL),
+    (releases.reingest_keep_ids, releases.REINGEST_KEEP_IDS_SQL),
+    (releases.merge_spellings_run, releases.MERGE_SPELLINGS_RUN_SQL),
 ]
 
 
