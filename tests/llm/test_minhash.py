@@ -7,6 +7,7 @@ import pytest
 
 from typedgraph.llm import minhash
 from typedgraph.llm.minhash import equal_minima, least_equal, low_bits, minima, similar_groups
+from typedgraph.llm.texts import hash_bound, hash_sample
 
 
 def shingle_set(text):
@@ -72,3 +73,10 @@ def test_kept_bits_estimate_the_similarity(spark):
     equal = np.array([r[0] for r in df.select(equal_minima(df.a, df.b)).collect()]) / 128
     assert abs(((equal - 0.25) / 0.75).mean() - 0.8) < 0.03
     assert equal.min() * 128 >= least_equal(0.8)
+
+
+def test_samples_keep_their_size_however_many_rows_there_are(spark):
+    assert (hash_bound(1000, 10**11) + (1 << 63)) / (1 << 64) == pytest.approx(1e-8)
+    df = spark.range(200_000)
+    assert 800 < hash_sample(df, "id", 5 * 10**8, total=10**11).count() < 1200
+    assert hash_sample(df, "id", 200_000).count() == 200_000

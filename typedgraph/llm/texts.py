@@ -87,16 +87,21 @@ def keep_texts(df: DataFrame, text: str, test: Callable[[list[str]], list[bool]]
     return df.mapInArrow(run, df.schema)
 
 
-def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+def hash_bound(rows: int, total: int) -> int:
+    """The signed 64-bit number below which lie the hashes of about ``rows`` keys out of ``total``."""
+    return min((rows << 64) // max(total, 1), (1 << 64) - 1) - (1 << 63)
+
+
+def hash_sample(df: DataFrame, key: str, rows: int, total: int | None = None) -> DataFrame:
     """About ``rows`` rows, chosen by the hash of a key (all, if there are no more), to fit a model on.
 
-    The same rows are chosen in every run, and no task has to gather or sort them.
+    ``total`` is the number of rows, counted if it is not given.  The same rows
+    are chosen in every run, and no task has to gather or sort them.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total <= rows:
         return df
-    share = F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(1_000_000))
-    return df.where(share < int(rows / total * 1_000_000))
+    return df.where(F.xxhash64(F.lit(17), F.col(key)) < F.lit(hash_bound(rows, total)).cast("bigint"))
 
 
 def labelled_texts(spark: SparkSession, tables_dir: str, label: str, folds: int, held_out: int) -> DataFrame:
