@@ -142,7 +142,7 @@ def with_signatures(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs ``src, dst`` of rows whose shingle sets are similar enough, compared in full."""
+    """The pairs ``src, dst`` of rows whose shingle sets are similar enough, compared in full and written."""
     # The compared sets are few, but large: they are taken out before they are joined to pairs.
     compared = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("_row")).distinct(), "compared-rows")
     full = materialize(sets.select("_row", "n_shingles", "shingles").join(compared, "_row", "left_semi"), "compared-sets")
@@ -150,7 +150,10 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     both = pairs.join(a, F.col("src") == F.col("a_row")).join(b, F.col("dst") == F.col("b_row"))
     shared = F.size(F.array_intersect("ashingles", "bshingles")).cast("bigint")
     united = F.col("an_shingles") + F.col("bn_shingles") - shared
-    return both.where(100 * shared >= similarity * united).select("src", "dst")
+    alike = materialize(both.where(100 * shared >= similarity * united).select("src", "dst"), "similar-pairs")
+    release(compared)
+    release(full)
+    return alike
 
 
 def _maybe_alike(a: str, b: str, similarity: int) -> Column:
@@ -188,7 +191,7 @@ def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> D
         .where(_maybe_alike("a", "b", similarity))
         .select("src", "dst")
     )
-    first = materialize(_alike(materialize(stars, "near-middles"), sets, similarity), "star-links")
+    first = _alike(materialize(stars, "near-middles"), sets, similarity)
 
     # Similar sets agree on a band, so both were dealt to its middle: they lie in one family.
     members = weights.select(F.col("member").alias("id"))
@@ -197,7 +200,7 @@ def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> D
     placed = materialize(
         groups.join(families.select("id", F.col("component").alias("family")), "id"), "families"
     )
-    second = materialize(links_apart(placed, sets, similarity), "links-apart")
+    second = links_apart(placed, sets, similarity)
     for written in (sizes, shared, weights, middle, placed):
         release(written)
     return first.unionByName(second)
@@ -225,7 +228,9 @@ def links_apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFram
         "split-families",
     )
     apart = materialize(placed.join(split, "family"), "members-of-split-families")
-    full = sets.select(F.col("_row").alias("id"), "bits", "shingles").join(apart, "id")
+    few = sets.select(F.col("_row").alias("id"), "bits", "shingles").join(apart.select("id"), "id", "left_semi")
+    few = materialize(few, "sets-of-split-families")
+    full = few.join(apart, "id")
 
     def dealt(rows: DataFrame, asks: bool, own: str, across: str) -> DataFrame:
         """Each set in its own block, once per block that it is compared with."""
@@ -264,7 +269,11 @@ def links_apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFram
 
     asking = dealt(full.where("component <> main"), True, "rows", "columns")
     blocks = asking.unionByName(dealt(full, False, "columns", "rows"))
-    return blocks.groupBy("family", "rows", "columns").applyInArrow(compare, "src bigint, dst bigint")
+    found = blocks.groupBy("family", "rows", "columns").applyInArrow(compare, "src bigint, dst bigint")
+    found = materialize(found, "links-apart")
+    for written in (split, apart, few):
+        release(written)
+    return found
 
 
 def similar_groups(
