@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from typedgraph.llm.texts import map_texts, read_table, slices, spans, whole_text
+from typedgraph.llm.texts import cut_at_single_spaces, map_texts, read_table, slices, spans, whole_text
 
-#: A single space between two characters that are no white space: both tokenizers cut here.
-BREAK = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of distinct segments kept per worker before its table starts anew.
 KEPT_CHARACTERS = 4_000_000
 #: Characters of new segments encoded in a row.
@@ -123,7 +120,7 @@ class TextAligner:
         """The places of each text's segments in the table; None for a text without tokens."""
         if self.held > KEPT_CHARACTERS:
             self.forget()
-        split = [BREAK.split(t) if t else None for t in texts]
+        split = [s if t else None for t, s in zip(texts, cut_at_single_spaces(texts), strict=True)]
         new = list(set().union(*[s for s in split if s]).difference(self.place, self.broken))
         self.held += sum(map(len, new))
         self._learn(new)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 BATCH_BYTES = 8 << 20
+#: A single space between two characters that are no white space.
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +44,16 @@ def slices(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.Record
         yield batch.slice(start, rows)
 
 
+def cut_at_single_spaces(texts: list[str]) -> list[list[str]]:
+    """Each text cut at every single space between two characters that are no white space."""
+    split = [t.split(" ") for t in texts]
+    # Where a space lies at an end or beside other white space, a part is empty or begins or ends with that.
+    uneven = {s for s in set().union(*split) if not s or s[0].isspace() or s[-1].isspace()}
+    if not uneven:
+        return split
+    return [s if uneven.isdisjoint(s) else SINGLE_SPACE.split(t) for t, s in zip(texts, split, strict=True)]
+
+
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions ``start`` to ``start + size - 1`` of all spans in a row."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())

@@ -32,13 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from typedgraph.llm.texts import read_table, slices, whole_text
+from typedgraph.llm.texts import cut_at_single_spaces, read_table, slices, whole_text
 from typedgraph.storage import new_work_dir
 
 NULL_KEY = np.iinfo(np.int64).min
-#: A space between two characters that are no white space always starts a new token.
-BREAK = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"[^\S \n]")
 LETTER, SIGN = "A-Za-zÀ-ÖØ-öø-ÿ", "!-/:-@\\[-`{-~\n"
 PIECE_BREAK = re.compile(f"(?<=[{LETTER}])(?=[{SIGN}])|(?<=\\S\\n)(?=[{LETTER}])")
 #: Characters of distinct segments kept per worker before its tables start anew.
@@ -64,7 +61,8 @@ class SegmentCoder:
         self.forget()
 
     def forget(self) -> None:
-        self.segments: dict[str, bytes] = {}
+        # The empty segment stands in for the first one of each text.
+        self.segments: dict[str, bytes] = {"": b""}
         self.pieces: dict[str, bytes] = {}
         self.held = 0
 
@@ -83,13 +81,15 @@ class SegmentCoder:
 
     def _pack_split(self, texts: list[str]) -> list[bytes]:
         # Segments after the first of a text begin with the space before them.
-        split = [BREAK.split(t) if self._uneven(t) else t.split(" ") for t in texts]
+        split = cut_at_single_spaces(texts)
         heads = self._encode([s[0] for s in split])
-        new = list(set().union(*[s[1:] for s in split]).difference(self.segments))
+        for s in split:
+            s[0] = ""
+        new = list(set().union(*split).difference(self.segments))
         self.segments.update(zip(new, self._encode([" " + s for s in new]), strict=True))
         self.held += sum(map(len, new))
         ids = self.segments.__getitem__
-        return [b"".join([head, *map(ids, s[1:])]) for head, s in zip(heads, split, strict=True)]
+        return [head + b"".join(map(ids, s)) for head, s in zip(heads, split, strict=True)]
 
     def _encode(self, segments: list[str]) -> list[bytes]:
         split = [PIECE_BREAK.split(s) for s in segments]
@@ -99,17 +99,6 @@ class SegmentCoder:
         ids = self.pieces.__getitem__
         return [ids(s[0]) if len(s) == 1 else b"".join(map(ids, s)) for s in split]
 
-    @staticmethod
-    def _uneven(text: str) -> bool:
-        """Whether some space may touch other white space, so that not every space is a break."""
-        return (
-            "  " in text
-            or " \n" in text
-            or "\n " in text
-            or " " in (text[:1], text[-1:])
-            or OTHER_SPACE.search(text) is not None
-        )
-
 
 @lru_cache(maxsize=2)
 def coder(definition: str) -> SegmentCoder:
