@@ -5,7 +5,8 @@ would lie if a five-word shingle that both hold were in its place.  (A window
 without a shared shingle has similarity 0, so it is never built.)  Windows and
 items get a 64-bit SimHash of their shingles.  The bits are cut into one more
 block than the radius, so any two fingerprints within the radius agree on a
-whole block, and an index of the blocks finds all of them.  Those candidates
+whole block, and an index of the blocks finds all of them.  The index is kept per item,
+since a window is only compared with items whose shingles it shares.  Those candidates
 are then compared exactly: shingles weigh as often as they occur, and the sum
 of the smaller weights over the sum of the larger ones must reach the threshold.
 
@@ -81,6 +82,12 @@ def row_hash(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), F.col(text))
 
 
+def _shingled(texts: DataFrame) -> DataFrame:
+    """``_row``, ``_key`` and the shingles of ``_text``."""
+    cut = texts.select("_row", "_key", words("_text").alias("_words"))
+    return cut.select("_row", "_key", shingles("_words").alias("_shingles"))
+
+
 def find_items(
     df: DataFrame,
     items: DataFrame,
@@ -97,24 +104,33 @@ def find_items(
     Null and blank items are never found.  An item of fewer than five words is
     found only where it is the whole text.
     """
-    docs = df.select(row_hash(key, text).alias("_row"), F.col(key).alias("_key"), words(text).alias("_words"))
-    docs = docs.select("_row", "_key", shingles("_words").alias("_shingles"))
+    texts = df.select(row_hash(key, text).alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
     listed = items.where(F.trim(F.coalesce(F.col(item_text), F.lit(""))) != "").select(
         F.col(item_key).alias("_item"), words(item_text).alias("_words")
     )
     # Written first, so that the joins know the size of this side.
-    known = materialize(
-        listed.select("_item", shingles("_words").alias("_own")).withColumn("_size", F.size("_own")), "benchmark-items"
+    numbered = listed.select(
+        "_item", shingles("_words").alias("_own"), F.monotonically_increasing_id().alias("_number")
     )
+    known = materialize(numbered.withColumn("_size", F.size("_own")), "benchmark-items")
     places = materialize(
-        known.select("_size", F.posexplode_outer("_own").alias("_offset", "_hash")).distinct(), "benchmark-shingles"
+        known.select("_number", "_size", F.posexplode_outer("_own").alias("_offset", "_hash")).distinct(), "benchmark-shingles"
     )
     # The outer form keeps the optimizer from testing the array for emptiness, which would compute it twice.
-    hits = docs.select("_row", F.size("_shingles").alias("_all"), F.posexplode_outer("_shingles").alias("_at", "_hash"))
+    hits = _shingled(texts).select("_row", F.size("_shingles").alias("_all"), F.posexplode_outer("_shingles").alias("_at", "_hash"))
     start = F.greatest(F.lit(0), F.least(F.col("_at") - F.col("_offset"), F.col("_all") - F.col("_size")))
-    windows = materialize(hits.join(places, "_hash").select("_row", start.alias("_start"), "_size").distinct(), "windows")
-    cut = docs.join(windows, "_row").select(
-        "_row", "_key", "_start", "_size", F.slice("_shingles", F.col("_start") + 1, F.col("_size")).alias("_window")
+    # A window keeps the item it shares a shingle with; other items have similarity 0 to it.
+    windows = hits.join(places, "_hash").select("_row", "_number", start.alias("_start"), "_size").distinct()
+    windows = materialize(windows, "windows")
+    # Only texts with a window are cut into shingles again.
+    hit = texts.join(windows.select("_row").distinct(), "_row", "left_semi")
+    cut = _shingled(hit).join(windows, "_row").select(
+        "_row",
+        "_key",
+        "_number",
+        "_start",
+        "_size",
+        F.slice("_shingles", F.col("_start") + 1, F.col("_size")).alias("_window"),
     )
     marked = materialize(cut.distinct().withColumn("_bits", simhash(F.col("_window"))), "window-fingerprints")
     indexed = known.withColumn("_item_bits", simhash(F.col("_own")))
@@ -127,7 +143,7 @@ def find_items(
         True,
     )
     found = (
-        probes.join(index, ["_size", "block", "value"])
+        probes.join(index.drop("_size"), ["_number", "block", "value"])
         .where(near & (first == F.col("block") + 1))
         .withColumn("similarity", similarity(F.col("_window"), F.col("_own")))
         .where(F.col("similarity") >= threshold)
