@@ -231,3 +231,47 @@ def test_scores_of_odd_rows(odd):
     got = context_trees.score_texts(odd, F.col("word") == 1).collect()
     assert len(got) == len(ODD) and all(r.score < 0 and r.n_known == r.n_tokens and not r.held_out for r in got)
     assert sorted(r.n_tokens for r in got) == [1, 1, 1, 2, 2, 2, 4, 4, 4, 4]
+
+def test_more_languages_than_a_byte_holds(spark):
+    # Made-up languages, each with one word of its own.
+    names = [f"l{i:03d}" for i in range(200)]
+    word = {n: "".join(chr(97 + (i * k + k) % 26) for k in (3, 7, 11, 5, 9, 17)) + chr(97 + i % 26) + chr(97 + i // 26) for i, n in enumerate(names)}
+    rows = [(i, " ".join([word[n]] * 50), n) for i, n in enumerate(names)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.main_language([r[1] for r in rows])["lang_pred"] == names
+
+
+def test_no_learned_language_leaves_texts_undetermined(spark):
+    rows = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id bigint, text string, lang string")
+    found = language.identify_language(rows, language.fit_languages(rows), keep=["doc_id"]).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 2
+
+
+def test_found_items_equal_brute_force(spark):
+    # Made-up items, put into made-up texts with some words replaced.
+    draw = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(300)]
+    items = [(i if i else None, " ".join(draw.choices(vocabulary, k=draw.choice([12, 40, 90])))) for i in range(12)]
+    docs = []
+    for d in range(60):
+        body = items[d % 12][1].split()
+        for _ in range(d // 12):
+            body[draw.randrange(len(body))] = "other"
+        docs.append((d, " ".join(draw.choices(vocabulary, k=30) + body + draw.choices(vocabulary, k=20))))
+
+    def bag(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    expected = set()
+    for d, text in docs:
+        words = text.split()
+        for i, item in items:
+            own, n = bag(item.split()), len(item.split())
+            windows = (bag(words[s : s + n]) for s in range(len(words) - n + 1))
+            if any(10 * (own & w).total() >= 8 * (own | w).total() for w in windows):
+                expected.add((d, i))
+    found = decontamination.find_items(
+        spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert 12 <= len(expected) < 60

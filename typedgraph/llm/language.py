@@ -126,13 +126,13 @@ class LanguageModel:
         order = np.argsort(-counts, kind="stable")
         starts = (np.cumsum(counts) - counts)[order]
         active = np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), side="right").tolist()
-        labels = np.zeros(len(scores), dtype=np.int8)
-        if not active:
+        labels = np.zeros(len(scores), dtype=np.int16)
+        if not active or not scores.shape[1]:
             return labels
         # For each word: the best label before it, and whether a label is better reached from there.
-        leader, switched = np.zeros(len(scores), dtype=np.int8), np.zeros(scores.shape, dtype=bool)
+        leader, switched = np.zeros(len(scores), dtype=np.int16), np.zeros(scores.shape, dtype=bool)
         total = scores[starts[: active[0]]]
-        final = np.zeros(len(counts), dtype=np.int8)
+        final = np.zeros(len(counts), dtype=np.int16)
         for t, n in enumerate([*active[1:], 0], start=1):
             if n < len(total):
                 final[n : len(total)] = total[n:].argmax(axis=1)
