@@ -2,7 +2,15 @@
 
 import pytest
 
-from typedgraph.plans import ingest, saved, screening
+from typedgraph.functions.vocabulary import DISEASE, DRUG
+from typedgraph.model import Graph
+from typedgraph.operators import components
+from typedgraph.operators.assemble import triplets
+from typedgraph.operators.ingest import interacts_edges_by_code
+from typedgraph.operators.messages import seeds_from_edges
+from typedgraph.operators.screening import incoming_counts, senders_to_drugs
+from typedgraph.plans import ingest, saved, screening, tables
+from typedgraph.storage import materialize
 
 ONE_PASS_JOBS = [
     ingest.tsv_scan,
@@ -48,9 +56,58 @@ def test_plan_has_no_python_or_cartesian_step(spark, data_root, job):
 def test_scores_read_only_the_columns_they_use(spark, data_root):
     plan = _plan(screening.interaction_score(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<src_id:bigint,dst_id:bigint>" in plan
-    assert "ReadSchema: struct<vertex_id:bigint>" in plan
+    graph, seeds = tables.saved_graph(spark, f"{data_root}/sf0.001"), tables.seed_list(spark, f"{data_root}/sf0.001")
+    assert "ReadSchema: struct<vertex_id:bigint>" in _plan(senders_to_drugs(graph, seeds))
 
 
 def test_code_filters_reach_the_scan(spark, data_root):
     plan = _plan(ingest.bipartite_edges(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(disease), Not(EqualTo(disease,)), IsNotNull(drug), Not(EqualTo(drug,))]" in plan
+
+
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.fixture()
+def hub(spark):
+    """A made-up graph in many files, whose disease 0 has nearly all edges, under settings that suit its small size."""
+    before = {k: spark.conf.get(k, None) for k in SMALL_PARTITIONS}
+    for k, v in SMALL_PARTITIONS.items():
+        spark.conf.set(k, v)
+    ids = spark.range(40_000)
+    kind = f"if(id = 0, '{DISEASE}', '{DRUG}')"
+    vertices = ids.selectExpr("id", f"{kind} as type", "concat('c', id) as code").groupBy("id", "type", "code").count().drop("count")
+    edges = ids.where("id > 0").repartition(8).selectExpr("if(id % 50 = 0, id - 1, 0) as src", "id as dst", "1 as attr")
+    yield Graph(vertices, materialize(edges, "hub-edges"))
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _splits(df) -> bool:
+    df.collect()
+    return "skew=true" in _plan(df)
+
+
+def test_joins_split_the_edges_of_a_hub(spark, hub):
+    assert _splits(triplets(hub))
+    assert _splits(seeds_from_edges(hub, DISEASE, DRUG))
+    assert _splits(incoming_counts(hub, None))
+
+
+def test_joins_split_the_lines_of_a_popular_drug(spark, hub):
+    lines = hub.edges.selectExpr("concat('c', src) as drug1", "concat('c', dst) as drug2")
+    treats = hub.vertices.selectExpr("'d' as disease", "code as drug")
+    assert _splits(interacts_edges_by_code(lines, treats))
+
+
+def test_component_rounds_split_the_edges_of_a_star_centre(spark, hub):
+    e = materialize(hub.edges.selectExpr("dst as u", "src as v").repartition(8), "star")
+    assert _splits(components._large_star(e, materialize(components._smallest_around(e), "around")))
+    centre = materialize(e.selectExpr("50000 as u", "u as v").repartition(8), "many-below")
+    assert _splits(components._small_star(centre, materialize(components._smallest_below(centre), "below")))

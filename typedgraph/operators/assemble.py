@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from typedgraph.functions.vocabulary import DISEASE, DRUG, INTERACTS, STORE_NODE_LABEL, TREATS
 from typedgraph.model import Graph
+from typedgraph.storage import materialize
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def triplets(graph: Graph) -> DataFrame:
     Columns: src_id, src_type, src_code, dst_id, dst_type, dst_code (attr is
     not carried).  Duplicates are kept.
     """
-    typed = graph.vertices.where(F.col("type").isNotNull())
+    # Written first, so that the edges of a hub can be split over tasks.
+    typed = materialize(graph.vertices.where(F.col("type").isNotNull()), "typed-vertices")
     s = typed.select(F.col("id").alias("src"), F.col("type").alias("src_type"), F.col("code").alias("src_code"))
     d = typed.select(F.col("id").alias("dst"), F.col("type").alias("dst_type"), F.col("code").alias("dst_code"))
     return (

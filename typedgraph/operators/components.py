@@ -47,19 +47,31 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest neighbour."""
-    both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
+def _both_ways(e: DataFrame) -> DataFrame:
+    return e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
-    smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+
+
+def _smallest_around(e: DataFrame) -> DataFrame:
+    """Per node ``x``: ``m``, the smallest of the node and its neighbours."""
+    return _both_ways(e).groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+
+
+def _smallest_below(e: DataFrame) -> DataFrame:
+    """Per node ``u`` with smaller neighbours: ``m``, the smallest of them."""
+    return e.groupBy("u").agg(F.min("v").alias("m"))
+
+
+def _large_star(e: DataFrame, smallest: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest neighbour."""
+    both = _both_ways(e)
     # At most one row per input edge; repeats are removed after the small star.
     return both.where(F.col("y") > F.col("x")).join(smallest, "x").select(F.col("y").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, smallest: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
-    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
     leaves = e.join(smallest, "u").where(F.col("v") != F.col("m")).select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
@@ -67,6 +79,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centres).distinct()
 
 
+def _star_round(e: DataFrame, number: int) -> DataFrame:
+    """One large star and one small star over the written edges ``e``.
+
+    The minima are written before edges are joined to them.  Both sides of the
+    join then come from a shuffle of their own, so the edges of a node with
+    very many neighbours can be split over tasks.
+    """
+    around = materialize(_smallest_around(e), f"components-around-{number}")
+    large = materialize(_large_star(e, around), f"components-large-{number}")
+    below = materialize(_smallest_below(large), f"components-below-{number}")
+    found = materialize(_small_star(large, below), f"components-round-{number}")
+    for written in (around, large, below):
+        release(written)
+    return found
+
+
 def _is_star_forest(e: DataFrame) -> bool:
     """True when each component of ``e`` is a star around its smallest vertex."""
     roles = e.select(F.col("u").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
@@ -90,15 +118,15 @@ def connected_components(
     ``ComponentsNotSettled`` if the labels have not settled within
     ``max_rounds`` rounds.
     """
-    # The first round reads the edges directly; a star forest is a fixed
-    # point of a round, so running one on settled input changes nothing.
-    e = _undirected(edges)
+    # A star forest is a fixed point of a round, so running one on settled
+    # input changes nothing.
+    e = materialize(_undirected(edges), "components-edges")
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise ComponentsNotSettled(f"connected components not settled within {max_rounds} rounds")
         rounds += 1
-        nxt = materialize(_small_star(_large_star(e)), f"components-round-{rounds}")
+        nxt = _star_round(e, rounds)
         release(e)
         e = nxt
         if _is_star_forest(e):

@@ -22,6 +22,7 @@ from typedgraph.functions.columns import hash_vertex_id, is_missing, is_present
 from typedgraph.functions.vocabulary import DISEASE, DRUG, INTERACTS, INTERACTS_LIST, TREATS
 from typedgraph.model import Graph
 from typedgraph.operators.ids import dense_index, with_hash_ids
+from typedgraph.storage import materialize
 
 
 def vertex_names(treats: DataFrame) -> DataFrame:
@@ -59,8 +60,10 @@ def interacts_edges_by_code(interacts: DataFrame, treats: DataFrame) -> DataFram
 
     Two semi joins against the known drug codes keep the bag semantics: a
     line is kept once, however often its drugs occur in the other list.
+    The known codes are written first, so that the lines of a popular drug
+    can be split over tasks.
     """
-    drugs = drug_codes(treats)
+    drugs = materialize(drug_codes(treats), "known-drugs")
     kept = interacts.join(drugs, interacts["drug1"] == drugs["code"], "left_semi")
     kept = kept.join(drugs, kept["drug2"] == drugs["code"], "left_semi")
     return kept.select(

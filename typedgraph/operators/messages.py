@@ -59,12 +59,13 @@ def mark_seeds(vertices: DataFrame, seed_ids: DataFrame, value: str = "value") -
 
 def seeds_from_edges(graph: Graph, src_type: str, dst_type: str) -> DataFrame:
     """Distinct ``id`` of sources of edges from a ``src_type`` to a ``dst_type`` vertex."""
-    t = graph.vertices.select("id", "type")
+    # Written first, so that the edges of a hub can be split over tasks.
+    t = materialize(graph.vertices.select("id", "type"), "vertex-types")
     s = t.where(F.col("type") == F.lit(src_type)).select(F.col("id").alias("src"))
     d = t.where(F.col("type") == F.lit(dst_type)).select(F.col("id").alias("dst"))
     return (
-        graph.edges.join(d, "dst", "left_semi")
-        .join(s, "src", "left_semi")
+        graph.edges.join(s, "src", "left_semi")
+        .join(d, "dst", "left_semi")
         .select(F.col("src").alias("id"))
         .distinct()
     )

@@ -24,14 +24,11 @@ from pyspark.sql import functions as F
 from typedgraph.functions.columns import vertex_label
 from typedgraph.functions.vocabulary import DISEASE, DRUG
 from typedgraph.model import Graph
+from typedgraph.storage import materialize
 
 
-def incoming_counts(graph: Graph, seed_ids: DataFrame | None) -> DataFrame:
-    """Per Drug vertex: ``id, code, seed_hits, interactions`` (zeros included).
-
-    ``seed_ids``: column ``vertex_id``; repeats and ids of other types are
-    harmless.  With ``seed_ids=None`` every Disease vertex is a seed.
-    """
+def senders_to_drugs(graph: Graph, seed_ids: DataFrame | None) -> DataFrame:
+    """Vertices whose edges count: ``src``, and whether they do as a seeded disease or as a drug."""
     senders = graph.vertices.where(F.col("type").isNotNull()).select(
         F.col("id").alias("src"), F.col("type").alias("src_type")
     )
@@ -41,11 +38,21 @@ def incoming_counts(graph: Graph, seed_ids: DataFrame | None) -> DataFrame:
         seeded = F.coalesce(F.col("_seed"), F.lit(False))
     else:
         seeded = F.lit(True)
-    senders = senders.select(
+    return senders.select(
         "src",
         ((F.col("src_type") == F.lit(DISEASE)) & seeded).alias("_hit"),
         (F.col("src_type") == F.lit(DRUG)).alias("_inter"),
     ).where(F.col("_hit") | F.col("_inter"))
+
+
+def incoming_counts(graph: Graph, seed_ids: DataFrame | None) -> DataFrame:
+    """Per Drug vertex: ``id, code, seed_hits, interactions`` (zeros included).
+
+    ``seed_ids``: column ``vertex_id``; repeats and ids of other types are
+    harmless.  With ``seed_ids=None`` every Disease vertex is a seed.
+    """
+    # Written first, so that the edges of a hub can be split over tasks.
+    senders = materialize(senders_to_drugs(graph, seed_ids), "senders-to-drugs")
     counts = (
         graph.edges.select("src", "dst")
         .join(senders, "src")
