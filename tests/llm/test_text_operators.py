@@ -1,9 +1,10 @@
 """Every text operator on small rows made up for these tests, odd ones included."""
 
+import functools
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -185,9 +186,9 @@ def test_benchmark_items_are_found_and_clean_texts_are_left(spark, odd):
 
 
 def test_context_trees_give_a_distribution():
-    words = [b"the", b"then", b"that", b"a", context_trees.END]
-    keys, _ = context_trees.byte_keys(words)
-    start = keys[keys >> np.uint64(8) == 0][:1] & ~np.uint64(255)
+    data = np.frombuffer(b"the then that a \n", dtype=np.uint8)
+    keys = context_trees.byte_keys(data, np.array([0]))
+    start = keys[:1] & ~np.uint64(255)
     every = start + np.arange(256, dtype=np.uint64)
     known, at = np.unique(np.concatenate([keys, every]), return_inverse=True)
     counts = np.bincount(at[: len(keys)], minlength=len(known)) * 5
@@ -195,32 +196,61 @@ def test_context_trees_give_a_distribution():
     assert abs((10**chances).sum() - 1) < 1e-9 and chances.argmax() == ord("t")
 
 
-def test_scores_equal_a_count_of_words_and_pairs(spark):
-    texts = ["a b a b c", "a b", "b c a b", "a b zz c", "", "new a b"] * 2
-    rows = spark.createDataFrame([(i, t, i % 6 < 4) for i, t in enumerate(texts)], "doc_id int, text string, train boolean")
-    split = [[context_trees.END, *t.encode().split(), context_trees.END] for t in texts]
-    pairs, before = Counter(), Counter()
-    for i, words in enumerate(split):
-        if i % 6 < 4:
-            pairs.update(zip(words, words[1:]))
-            before.update(words[:-1])
-    seen, every = Counter(w for w, _ in pairs), sorted({w for words in split for w in words})
-    times = Counter(w for (_, w), n in pairs.items() for _ in range(n))
-    keys, starts = context_trees.byte_keys(every)
-    known, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at, np.repeat([times[w] for w in every], np.diff([*starts, len(keys)]))).astype(int)
-    by_bytes = context_trees.log10_bytes(known, context_trees.build(known, counts, 0))[at]
-    chance = dict(zip(every, 10 ** np.add.reduceat(by_bytes, starts)))
-
-    def log10(last, word):
-        n = before[last]
-        repeat = (n - seen[last] + 0.5) / (n + 1) if n else 0
-        return math.log10(repeat * pairs[last, word] / max(n, 1) + (1 - repeat) * chance[word])
-
-    want = [sum(log10(*p) for p in zip(words, words[1:])) for words in split]
+def weighted_trees(trained: list[bytes]):
+    """The log10-probability of a text by context-tree weighting, node by node."""
+    depth, seen, longer = context_trees.DEPTH, defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def decisions(text):
+        for i, byte in enumerate(text):
+            context = text[:i][::-1][:depth].ljust(depth, b"\0")
+            for bit in range(8):
+                yield context, (bit, byte >> (8 - bit)), byte >> (7 - bit) & 1
+
+    for text in trained:
+        for context, decided, one in decisions(text):
+            for d in range(depth + 1):
+                seen[context[:d], decided][one] += 1
+                if d < depth:
+                    longer[context[:d], decided].add(context[: d + 1])
+
+    def log_kt(node):
+        zeros, ones = seen[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def log_block(node):
+        if len(node[0]) == depth:
+            return log_kt(node)
+        return np.logaddexp(log_kt(node), sum(log_block((c, node[1])) for c in longer[node])) - math.log(2)
+
+    def chance_of_one(context, decided, d=0):
+        node = context[:d], decided
+        if node not in seen:
+            return 0.5
+        zeros, ones = seen[node]
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if d == depth or (context[: d + 1], decided) not in seen:
+            return own
+        stop = 0.5 * math.exp(log_kt(node) - log_block(node))
+        return stop * own + (1 - stop) * chance_of_one(context, decided, d + 1)
+
+    def score(text):
+        chances = ((chance_of_one(c, decided), one) for c, decided, one in decisions(text))
+        return sum(math.log10(p if one else 1 - p) for p, one in chances)
+
+    return score
+
+
+@pytest.mark.parametrize("block", [1, 9, 1 << 20])
+def test_scores_equal_trees_built_node_by_node(spark, monkeypatch, block):
+    monkeypatch.setattr(context_trees, "BLOCK_BYTES", block)
+    texts = ["a b a b c", "a b", "Bold  words", "a b zz c", "", "new a words", None, "c", "\u00e9 bold", "a\tb a b d"]
+    rows = spark.createDataFrame([(i, t, i % 5 < 3) for i, t in enumerate(texts)], "doc_id int, text string, train boolean")
+    coded = [b"".join(w + b" " for w in (t or "").encode().lower().split()) + b"\n" for t in texts]
+    score = weighted_trees([t for i, t in enumerate(coded) if i % 5 < 3])
     got = context_trees.score_texts(rows, F.col("train")).orderBy("doc_id").collect()
-    assert [r.score for r in got] == pytest.approx(want, abs=1e-6)
-    assert [r.held_out for r in got] == [i % 6 >= 4 for i in range(12)]
+    assert [r.score for r in got] == pytest.approx([score(t) for t in coded], abs=1e-9)
+    assert [r.held_out for r in got] == [i % 5 >= 3 for i in range(10)]
 
 
 def test_scores_of_an_empty_table(odd):

@@ -1,24 +1,20 @@
-"""A language model of words by context-tree weighting over their bytes.
-
-A text is a run of words and one end.  A word is coded byte by byte, and ends
-with a space; the context of a byte is what precedes it in its word, up to
-seven bytes.  Each byte is eight binary decisions.  Every node (a context and
-the bits decided so far) has a Krichevsky-Trofimov estimate, and the weight of
-stopping at a context, against going deeper, follows from how well each would
-have coded the training words: ``P = (KT + product of P of the longer contexts) / 2``.
-The prediction mixes the estimates of all depths by these weights; contexts not
-seen in training leave the prediction to the longest one seen.
-
-The deepest context is the whole previous word.  One more binary decision, with
-its own Krichevsky-Trofimov estimate per previous word, says whether a word is
-one that has followed it before; if so, it is coded by how often it did, else
-by its bytes.  The chances of all words after any word add up to one.
+"""A language model of words by context-tree weighting over the bytes of texts.
+
+A text is a run of words and one end.  It is coded byte by byte, each word with
+a space behind it; the context of a byte is the five bytes before it, which
+reach into earlier words.  Each byte is eight binary decisions.  Every node (a
+context and the bits decided so far) has a Krichevsky-Trofimov estimate, and the
+weight of stopping at a context, against going deeper, follows from how well
+each would have coded the training texts: ``P = (KT + product of P of the longer
+contexts) / 2``.  The prediction mixes the estimates of all depths by these
+weights; contexts not seen in training leave the prediction to the longest one
+seen.
 
 The tree is spread over tasks by the two nearest context bytes.  Only its top,
 contexts of at most one byte (65,535 nodes or fewer), comes to the driver.
 Texts are read once: each slice of a table becomes one row with its distinct
-words and its texts as word numbers, so that words and word pairs are looked up
-once per slice.
+words and its texts as word numbers.  Words and bytes in their contexts are
+counted, and looked up again, once per slice.
 """
 
 from __future__ import annotations
@@ -29,44 +25,37 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typedgraph.llm.texts import hash_fold, read_table, slices, whole_text
+from typedgraph.llm.texts import hash_fold, read_table, slices, spans, whole_text
 from typedgraph.storage import materialize, release
 
-DEPTH = 7
+#: Context bytes.  One more triples the contexts of natural text, and with them what is shuffled.
+DEPTH = 5
 END = b"\n"
-SLICE_BYTES = 24 << 20
-#: Words looked up together, and about as many words' contexts built together.
-WORDS_PER_GROUP = 100_000
-#: Seed of Spark's ``xxhash64``.
-HASH_SEED = 42
-HASH_MASK = (1 << 48) - 1
-#: Training words per group of word pairs counted together.
-PAIRS_PER_GROUP = 1_000_000
-_PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def byte_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One number per coded byte, and where each word starts.
-
-    The number holds the seven bytes before (nearest on top, zeros before the
-    word) and the byte itself below.
+SLICE_BYTES = 32 << 20
+#: Bytes whose contexts are held at a time.
+BLOCK_BYTES = 4 << 20
+#: Bytes in distinct contexts per group of contexts built together.
+KEYS_PER_GROUP = 200_000
+
+
+def byte_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One number per byte of texts that begin at ``starts``.
+
+    The number holds the bytes before it in its text (nearest on top, zeros
+    before the text) and the byte itself below.
     """
-    coded = [w if w == END else w + b" " for w in words]
-    size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-    starts = np.cumsum(size) - size
-    data = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.uint64)
-    place = np.arange(len(data)) - np.repeat(starts, size)
-    keys = data.copy()
+    keys = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
         before = np.zeros_like(data)
-        before[back:] = data[:-back] if back < len(data) else 0
-        keys |= np.where(place >= back, before, np.uint64(0)) << np.uint64(64 - 8 * back)
-    return keys, starts
+        before[back:] = data[: max(len(data) - back, 0)]
+        first = (starts[:, None] + np.arange(back)).ravel()
+        before[first[first < len(data)]] = 0
+        keys |= before.astype(np.uint64) << np.uint64(64 - 8 * back)
+    return keys
 
 
 def _log_gamma_table(shift: float, size: int = 4096) -> np.ndarray:
@@ -236,96 +225,68 @@ def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
     return grouped.groupBy("near").applyInArrow(predict, "key bigint, chance double")
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """``word, n, chance`` for a written table of distinct ``word, n``: each word's log10-probability given all counts."""
-    groups = max(1, words.count() // WORDS_PER_GROUP)
-    placed = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(groups)))
-
-    def count(key: tuple, table: pa.Table) -> pa.Table:
-        keys, starts = byte_keys(table["word"].to_pylist())
-        times = np.repeat(table["n"].to_numpy(), np.diff([*starts, len(keys)]))
-        distinct, at = np.unique(keys, return_inverse=True)
-        part = pa.array([key[0].as_py()] * len(distinct), pa.int64())
-        return pa.table({"part": part, "key": _signed(distinct), "n": _sums(at, times, len(distinct))})
-
-    used = materialize(placed.groupBy("part").applyInArrow(count, "part bigint, key bigint, n bigint"), "word-bytes")
-    counted = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
-    chances = materialize(byte_chances(counted, 8 * groups), "byte-chances")
-
-    def add(table: pa.Table, known: pa.Table) -> pa.Table:
-        keys, starts = byte_keys(table["word"].to_pylist())
-        order = np.argsort(known["key"].to_numpy().view(np.uint64))
-        at = np.searchsorted(known["key"].to_numpy().view(np.uint64)[order], keys)
-        each = known["chance"].to_numpy()[order][at]
-        return pa.table({"word": table["word"], "n": table["n"], "chance": np.add.reduceat(each, starts)})
-
-    found = used.select("part", "key").join(chances, "key")
-    scored = placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(add, "word binary, n bigint, chance double")
-    written = materialize(scored, "scored-words")
-    for used_up in (used, counted, chances):
-        release(used_up)
-    return written
+def blocks(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+    """The texts of a slice, some megabytes at a time, so that memory does not grow with it.
 
-
-def word_pairs(tokens: bytes, lengths: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of a word and the one before it, in texts given as word numbers (0: the end).
-
-    Returns the pairs (number before, number), the place of each token's pair
-    among them, and how often the training texts hold each.
+    Yields the distinct byte keys, which of them each byte has, the number of
+    the first text, and where it and the following ones start among the bytes.
     """
-    after = np.frombuffer(tokens, dtype="<u4").astype(np.uint64)
-    # Every text ends with an end, which is also what precedes the next one.
-    codes = (np.append(np.uint64(0), after[:-1]) << np.uint64(32)) | after
-    distinct, at = np.unique(codes, return_inverse=True)
-    times = _sums(at, np.repeat(~held_out, lengths), len(distinct))
-    return np.stack([distinct >> np.uint64(32), distinct & np.uint64(0xFFFFFFFF)]).astype(np.int64), at, times
-
-
-def _slice_pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return word_pairs(row["tokens"], np.array(row["lengths"]), np.array(row["held_out"], dtype=bool))
-
+    coded = [w if w == END else w + b" " for w in row["words"]]
+    size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+    place, letters = np.cumsum(size) - size, np.frombuffer(b"".join(coded), dtype=np.uint8)
+    tokens, ends = np.frombuffer(row["tokens"], dtype="<u4"), np.cumsum(row["lengths"])
+    reach = np.append(0, np.cumsum(size[tokens]))
+    earlier, first = letters[:0], 0
+    while first < len(tokens):
+        last = max(first + 1, int(np.searchsorted(reach, reach[first] + BLOCK_BYTES, "right")) - 1)
+        own = tokens[first:last]
+        data = np.concatenate([earlier, letters[spans(place[own], size[own])]])
+        text, after = np.searchsorted(ends, [first, last - 1], "right")
+        starts = reach[np.append(0, ends)[text : after + 1]] - reach[first]
+        begun = starts + len(earlier)
+        keys = byte_keys(data, begun[begun >= 0])[len(earlier) :]
+        found = pa.array(keys.view(np.int64)).dictionary_encode()
+        yield found.dictionary.to_numpy().view(np.uint64), found.indices.to_numpy(), int(text), np.maximum(starts, 0)
+        earlier, first = data[-DEPTH:], last
+
+
+def count_bytes(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct byte keys of a slice, sorted, and how often its training texts hold each."""
+    trained = ~np.array(row["held_out"], dtype=bool)
+    keys, counts = [], []
+    for distinct, at, text, starts in blocks(row):
+        learn = np.repeat(trained[text : text + len(starts)], np.diff(starts, append=len(at)))
+        keys.append(distinct)
+        counts.append(np.bincount(at[learn], minlength=len(distinct)))
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, _sums(at, np.concatenate(counts), len(found))
+
+
+def sum_bytes(row: dict, keys: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The sum over each text of a slice of the chances of its bytes, given by sorted ``keys``."""
+    total = np.zeros(len(row["lengths"]))
+    for distinct, at, text, starts in blocks(row):
+        total[text : text + len(starts)] += np.add.reduceat(chances[np.searchsorted(keys, distinct)][at], starts)
+    return total
 
-def count_pairs(indexed: DataFrame, groups: int) -> DataFrame:
-    """Counts of word pairs over all slices of ``indexed``, as ``part, number, n, before``.
 
-    Rows with a ``part`` have the count in all training texts of a pair that
-    other slices hold as well.  Rows without one say that ``n`` distinct words
-    followed the word with the hash ``before``; they add up over the groups.
-    Words are told apart by 48-bit hashes, which keeps the shuffled rows small.
-    """
+def score_bytes(indexed: DataFrame) -> DataFrame:
+    """``part, key, chance`` (log10) for every distinct byte key of every slice, given the counts of all."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 (row,) = batch.slice(i, 1).to_pylist()
-                hashes = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) & HASH_MASK for w in row["words"]], dtype=np.int64)
-                (before, word), _, times = _slice_pairs(row)
-                part, number = np.full(len(word), row["part"]), np.arange(len(word), dtype=np.int32)
-                columns = [part, number, times, hashes[before], hashes[word]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "number", "n", "before", "word"])
-
-    def count(table: pa.Table) -> pa.Table:
-        before, word, n = (table[c].to_numpy() for c in ("before", "word", "n"))
-        pair = before.astype(np.uint64) * _PAIR_FACTOR + word.astype(np.uint64)
-        _, first, at = np.unique(pair, return_index=True, return_inverse=True)
-        total = _sums(at, n, len(first))
-        heads, new = np.unique(before[first[total > 0]], return_counts=True)
-        shared = np.flatnonzero(total[at] > n)
-        corrected = table.select(["part", "number"]).take(shared)
-        return pa.table(
-            {
-                "part": pa.chunked_array([*corrected["part"].chunks, pa.nulls(len(heads), pa.int64())]),
-                "number": pa.chunked_array([*corrected["number"].chunks, pa.nulls(len(heads), pa.int32())]),
-                "n": np.append(total[at][shared], new),
-                "before": pa.array(np.append(np.zeros(len(shared), dtype=np.int64), heads)),
-            }
-        )
+                keys, counts = count_bytes(row)
+                part = np.full(len(keys), row["part"])
+                yield pa.RecordBatch.from_arrays([pa.array(part), _signed(keys), pa.array(counts)], names=["part", "key", "n"])
 
-    pairs = indexed.select("part", "words", "tokens", "lengths", "held_out").mapInArrow(
-        run, "part bigint, number int, n bigint, before bigint, word bigint"
-    )
-    grouped = pairs.groupBy(F.pmod(F.xxhash64("before", "word"), F.lit(groups)))
-    return materialize(grouped.applyInArrow(count, "part bigint, number int, n bigint, before bigint"), "word-pairs")
+    texts = indexed.select("part", "words", "tokens", "lengths", "held_out")
+    used = materialize(texts.mapInArrow(count, "part bigint, key bigint, n bigint"), "slice-bytes")
+    counted = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
+    chances = materialize(byte_chances(counted, 1 + counted.count() // KEYS_PER_GROUP), "byte-chances")
+    release(counted)
+    return used.select("part", "key").join(chances, "key")
 
 
 def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -383,54 +344,39 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
     listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
     words = materialize(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    scored, pairs = score_words(words), count_pairs(indexed, 1 + total // PAIRS_PER_GROUP)
-    release(words)
-    followers = pairs.where("part is null").groupBy("before").agg(F.sum("n").alias("followers"))
-    scored = scored.join(followers, F.xxhash64("word").bitwiseAND(F.lit(HASH_MASK)) == F.col("before"), "left")
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
-        of_word = found["chance"].is_valid().to_numpy()
-        number, counts = found["number"].to_numpy(), found["n"].to_numpy()
-        order = np.flatnonzero(of_word)[np.argsort(number[of_word])]
-        n, chance = counts[order], found["chance"].to_numpy()[order]
-        new = found["followers"].fill_null(0).to_numpy()[order]
-        (before, word), at, times = _slice_pairs(row)
-        times[number[~of_word]] = counts[~of_word]
-        # A previous word that training lacks says nothing: the chance to repeat is zero.
-        repeat = np.where(n > 0, (n - new + 0.5) / (n + 1), 0.0)[before]
-        with np.errstate(divide="ignore"):
-            repeated = np.log(repeat * times / np.maximum(n[before], 1))
-        by_bytes = np.log1p(-repeat) + chance[word] * math.log(10)
-        each = np.logaddexp(repeated, by_bytes) / math.log(10)
-        lengths = np.array(row["lengths"])
+        of_word, keys = found["n"].is_valid().to_numpy(), found["key"].to_numpy()
+        n = np.zeros(len(row["words"]), dtype=np.int64)
+        n[keys[of_word]] = found["n"].drop_null().to_numpy()
+        coded = keys[~of_word].view(np.uint64)
+        order = np.argsort(coded)
+        score = sum_bytes(row, coded[order], found["chance"].drop_null().to_numpy()[order])
+        lengths, tokens = np.array(row["lengths"]), np.frombuffer(row["tokens"], dtype="<u4")
         starts = np.cumsum(lengths) - lengths
         base = np.log10((n + 1) / (total + distinct + 1))
-        word = word[at]
-        score = np.add.reduceat(each[at], starts)
         return pa.table(
             {
                 key: pa.array(row["keys"], texts["keys"].type.value_type),
                 "held_out": row["held_out"],
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat((n > 0).astype(np.int64)[word], starts),
+                "n_known": np.add.reduceat((n > 0).astype(np.int64)[tokens], starts),
                 "train_tokens": pa.array([total] * len(lengths), pa.int64()),
-                "base_score": np.add.reduceat(base[word], starts),
+                "base_score": np.add.reduceat(base[tokens], starts),
                 "score": score,
                 "bits_per_byte": -score * math.log2(10) / (np.array(row["sizes"]) + 1),
             }
         )
 
-    found = listed.select("part", "number", "word").join(scored, "word").select(F.col("part").alias("of"), "number", "n", "chance", "followers")
-    corrected = pairs.where("part is not null").select(
-        F.col("part").alias("of"), "number", "n", F.lit(None).alias("chance"), F.lit(None).alias("followers")
-    )
+    of_words = listed.select("part", "number", "word").join(words, "word")
+    found = of_words.select(F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), "n", F.lit(None).cast("double").alias("chance"))
+    of_bytes = score_bytes(indexed).select("part", "key", F.lit(None).cast("bigint"), "chance")
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double, bits_per_byte double"
     )
-    texts = indexed.drop("words", "times")
-    return texts.groupBy("part").cogroup(found.union(corrected).groupBy("of")).applyInArrow(add, schema)
+    return indexed.drop("times").groupBy("part").cogroup(found.union(of_bytes).groupBy("of")).applyInArrow(add, schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
