@@ -40,7 +40,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 _WRITTEN_PATH = "_typedgraph_written_path"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
@@ -49,7 +49,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     out = spark.read.parquet(path)
     setattr(out, _WRITTEN_PATH, path)
     return out
