@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typedgraph.llm.texts import hash_fold, read_table, slices, spans, whole_text
@@ -35,7 +35,7 @@ from typedgraph.storage import materialize, release
 #: Context bytes.  One more triples the contexts of natural text, and with them what is shuffled.
 DEPTH = 5
 END = b"\n"
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 48 << 20
 #: Bytes whose contexts are held at a time.
 BLOCK_BYTES = 4 << 20
 #: Bytes in distinct contexts per group of contexts built together.
@@ -282,7 +282,7 @@ def score_bytes(indexed: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(part), _signed(keys), pa.array(counts)], names=["part", "key", "n"])
 
     texts = indexed.select("part", "words", "tokens", "lengths", "held_out")
-    used = materialize(texts.mapInArrow(count, "part bigint, key bigint, n bigint"), "slice-bytes")
+    used = materialize(texts.mapInArrow(count, "part bigint, key bigint, n bigint"), "slice-bytes", "zstd")
     counted = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
     chances = materialize(byte_chances(counted, 1 + counted.count() // KEYS_PER_GROUP), "byte-chances")
     release(counted)
@@ -339,11 +339,16 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
             "tokens binary, words array<binary>, times array<bigint>",
         ),
         "indexed-texts",
+        "zstd",
     )
     listed = indexed.select("part", F.posexplode(F.arrays_zip("words", "times")).alias("number", "w"))
     listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    words = materialize(listed.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # One row per word and slice: summed where it is, a word is shuffled once, and its total needs no join.
+    same = Window.partitionBy("word")
+    totals = listed.select("part", "number", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("part")) == 1).alias("first"))
+    words = materialize(totals, "word-totals", "zstd")
+    known = words.where("first AND n > 0")
+    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
         (row,) = texts.to_pylist()
@@ -369,8 +374,7 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
             }
         )
 
-    of_words = listed.select("part", "number", "word").join(words, "word")
-    found = of_words.select(F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), "n", F.lit(None).cast("double").alias("chance"))
+    found = words.select(F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), "n", F.lit(None).cast("double").alias("chance"))
     of_bytes = score_bytes(indexed).select("part", "key", F.lit(None).cast("bigint"), "chance")
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
