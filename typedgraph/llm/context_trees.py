@@ -37,7 +37,7 @@ DEPTH = 5
 END = b"\n"
 SLICE_BYTES = 48 << 20
 #: Bytes whose contexts are held at a time.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes in distinct contexts per group of contexts built together.
 KEYS_PER_GROUP = 200_000
 
@@ -226,7 +226,7 @@ def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
 
 
 def blocks(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
-    """The texts of a slice, some megabytes at a time, so that memory does not grow with it.
+    """The texts of a slice, about a megabyte at a time, so that memory does not grow with it.
 
     Yields the distinct byte keys, which of them each byte has, the number of
     the first text, and where it and the following ones start among the bytes.
