@@ -5,9 +5,12 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from typedgraph.model import Graph
+from typedgraph.operators import growth as growth_module
+from typedgraph.operators.components import connected_components
 from typedgraph.operators.diameter import reach
 from typedgraph.operators.growth import growth
 from typedgraph.operators.paths import EITHER, IN, OUT, search_paths
@@ -161,3 +164,19 @@ def test_a_release_appears_once_and_holds_what_its_manifest_says(spark, data_roo
         assert spark.read.parquet(r.path).where(f"{column} = '{r.kind}'").count() == r.rows
     with pytest.raises(FileExistsError):
         releases.graph_release(spark, f"{data_root}/sf0.001", scratch)
+
+
+def test_growth_repeats_edges_for_few_times(spark, monkeypatch):
+    seen = []
+
+    def counted(ids, edges):
+        seen.append(edges.count())
+        return connected_components(ids, edges)
+
+    monkeypatch.setattr(growth_module, "connected_components", counted)
+    forest = spark.createDataFrame([(i, i + 1, i % 36) for i in range(144)], "src bigint, dst bigint, time int")
+    times = spark.range(36).select(F.col("id").cast("int").alias("time"))
+    got = {r.time: r.size for r in growth_module.largest_formed(forest, times).collect()}
+    # A chain whose first edges come first: runs of edges grow until the last time joins them all.
+    assert got[0] == 2 and got[34] == 36 and got[35] == 145
+    assert max(seen) <= 144 * 6
