@@ -34,7 +34,9 @@ NO_MERGE = 1 << 30
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Words kept per worker, and the longest word kept; others are encoded each time they occur.
-KEPT_WORDS, KEPT_LENGTH = 600_000, 40
+KEPT_WORDS, KEPT_LENGTH = 300_000, 40
+#: Bytes of text coded at a time: as words and ids they take many times that.
+SLICE_BYTES = 1 << 20
 
 
 class PieceCodec:
@@ -251,7 +253,7 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text", keep: list[str
         ids, decoded = zip(*codec(model).code(texts), strict=True)
         return {"ids": pc.split_pattern(pa.array(ids), " ").cast(pa.list_(pa.int32())), "decoded": decoded}
 
-    return map_texts(df, text, add, "ids array<int>, decoded string", keep)
+    return map_texts(df, text, add, "ids array<int>, decoded string", keep, SLICE_BYTES)
 
 
 def encode_digests(df: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -265,7 +267,7 @@ def encode_digests(df: DataFrame, model: bytes, text: str = "text", keep: list[s
             "decoded_sha256": [hashlib.sha256(decoded.encode()).hexdigest() for _, decoded in coded],
         }
 
-    return map_texts(df, text, add, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", keep)
+    return map_texts(df, text, add, "n_tokens bigint, ids_sha256 string, decoded_sha256 string", keep, SLICE_BYTES)
 
 
 def piece_documents(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:

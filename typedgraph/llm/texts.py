@@ -60,12 +60,17 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def map_texts(
-    df: DataFrame, text: str, add: Callable[[list[str]], dict[str, list]], fields: str, keep: list[str] | None = None
+    df: DataFrame,
+    text: str,
+    add: Callable[[list[str]], dict[str, list]],
+    fields: str,
+    keep: list[str] | None = None,
+    most: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add columns computed from a text column in Arrow batches.
 
-    ``add`` gets the texts of a slice of a batch (null as empty) and returns
-    the columns that ``fields`` declares, by name.  The columns named in
+    ``add`` gets the texts of a slice of a batch (null as empty), about ``most``
+    bytes, and returns the columns that ``fields`` declares, by name.  The columns named in
     ``keep`` (all by default) pass through; one whose name ``fields``
     declares is replaced.
     """
@@ -77,7 +82,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most):
                 made = add(part.column(n).to_pylist())
                 arrays = [part.column(i) for i in range(n)] + [
                     made[f] if isinstance(made[f], pa.Array) else pa.array(made[f], type=kind) for f, kind in kinds.items()
