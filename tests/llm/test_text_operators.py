@@ -4,9 +4,11 @@ import functools
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -253,6 +255,20 @@ def test_scores_equal_trees_built_node_by_node(spark, monkeypatch, block):
     assert [r.held_out for r in got] == [i % 5 >= 3 for i in range(10)]
 
 
+def test_repeated_bytes_of_a_slice_are_held_once(monkeypatch):
+    monkeypatch.setattr(context_trees, "BLOCK_BYTES", 1 << 14)
+    draw = random.Random(3)
+    words = [context_trees.END, *{bytes(draw.choices(range(97, 123), k=7)) for _ in range(2000)}]
+    tokens = np.tile(np.arange(1, len(words), dtype="<u4"), 200)
+    row = {"words": pa.array(words, pa.binary()), "tokens": tokens.tobytes(), "lengths": [len(tokens)], "held_out": [False]}
+    tracemalloc.start()
+    keys, counts = context_trees.count_bytes(row)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.sum() == 8 * len(tokens) and len(keys) < 20_000
+    assert peak < 20 << 20
+
+
 def test_scores_of_an_empty_table(odd):
     assert context_trees.score_texts(odd.where("false"), F.lit(True)).count() == 0
 

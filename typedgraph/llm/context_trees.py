@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -225,17 +226,29 @@ def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
     return grouped.groupBy("near").applyInArrow(predict, "key bigint, chance double")
 
 
+def read_slice(row: pa.RecordBatch | pa.Table) -> dict:
+    """The columns of one slice; its many words stay an Arrow array."""
+    # Workers keep what Arrow used for earlier slices until it is asked to give that back.
+    pa.default_memory_pool().release_unused()
+    found = {name: row.column(i)[0] for i, name in enumerate(row.schema.names)}
+    return {name: value.values if name == "words" else value.as_py() for name, value in found.items()}
+
+
 def blocks(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
-    """The texts of a slice, about a megabyte at a time, so that memory does not grow with it.
+    """The texts of a slice, about a megabyte at a time, so that little of it is spelled out at once.
 
     Yields the distinct byte keys, which of them each byte has, the number of
     the first text, and where it and the following ones start among the bytes.
     """
-    coded = [w if w == END else w + b" " for w in row["words"]]
-    size = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
-    place, letters = np.cumsum(size) - size, np.frombuffer(b"".join(coded), dtype=np.uint8)
+    kind = pa.large_binary()
+    words, space, nothing = row["words"].cast(kind), pa.scalar(b" ", kind), pa.scalar(b"", kind)
+    behind = pc.if_else(pc.equal(words, pa.scalar(END, kind)), nothing, space)
+    _, places, letters = pc.binary_join_element_wise(words, behind, nothing).buffers()
+    place, letters = np.frombuffer(places, dtype=np.int64)[: len(words) + 1], np.frombuffer(letters, dtype=np.uint8)
+    size = np.diff(place).astype(np.int32)
     tokens, ends = np.frombuffer(row["tokens"], dtype="<u4"), np.cumsum(row["lengths"])
-    reach = np.append(0, np.cumsum(size[tokens]))
+    reach = np.zeros(len(tokens) + 1, dtype=np.int64)
+    np.cumsum(size[tokens], out=reach[1:])
     earlier, first = letters[:0], 0
     while first < len(tokens):
         last = max(first + 1, int(np.searchsorted(reach, reach[first] + BLOCK_BYTES, "right")) - 1)
@@ -253,13 +266,22 @@ def blocks(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]
 def count_bytes(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The distinct byte keys of a slice, sorted, and how often its training texts hold each."""
     trained = ~np.array(row["held_out"], dtype=bool)
-    keys, counts = [], []
+    keys, counts = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
+
+    def add_up() -> None:
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        counts[:] = [_sums(at, np.concatenate(counts), len(found))]
+        keys[:] = [found]
+
     for distinct, at, text, starts in blocks(row):
         learn = np.repeat(trained[text : text + len(starts)], np.diff(starts, append=len(at)))
         keys.append(distinct)
         counts.append(np.bincount(at[learn], minlength=len(distinct)))
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, _sums(at, np.concatenate(counts), len(found))
+        # Added up whenever the new keys outnumber the sums, so that few repeated keys are held.
+        if sum(map(len, keys[1:])) > len(keys[0]):
+            add_up()
+    add_up()
+    return keys[0], counts[0]
 
 
 def sum_bytes(row: dict, keys: np.ndarray, chances: np.ndarray) -> np.ndarray:
@@ -276,7 +298,7 @@ def score_bytes(indexed: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                (row,) = batch.slice(i, 1).to_pylist()
+                row = read_slice(batch.slice(i, 1))
                 keys, counts = count_bytes(row)
                 part = np.full(len(keys), row["part"])
                 yield pa.RecordBatch.from_arrays([pa.array(part), _signed(keys), pa.array(counts)], names=["part", "key", "n"])
@@ -351,13 +373,13 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
-        (row,) = texts.to_pylist()
-        of_word, keys = found["n"].is_valid().to_numpy(), found["key"].to_numpy()
+        row = read_slice(texts)
+        of_word, keys, values = (found[c].to_numpy() for c in ("of_word", "key", "value"))
         n = np.zeros(len(row["words"]), dtype=np.int64)
-        n[keys[of_word]] = found["n"].drop_null().to_numpy()
+        n[keys[of_word]] = values[of_word]
         coded = keys[~of_word].view(np.uint64)
         order = np.argsort(coded)
-        score = sum_bytes(row, coded[order], found["chance"].drop_null().to_numpy()[order])
+        score = sum_bytes(row, coded[order], values[~of_word][order])
         lengths, tokens = np.array(row["lengths"]), np.frombuffer(row["tokens"], dtype="<u4")
         starts = np.cumsum(lengths) - lengths
         base = np.log10((n + 1) / (total + distinct + 1))
@@ -366,7 +388,7 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
                 key: pa.array(row["keys"], texts["keys"].type.value_type),
                 "held_out": row["held_out"],
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat((n > 0).astype(np.int64)[tokens], starts),
+                "n_known": np.add.reduceat((n > 0)[tokens], starts, dtype=np.int64),
                 "train_tokens": pa.array([total] * len(lengths), pa.int64()),
                 "base_score": np.add.reduceat(base[tokens], starts),
                 "score": score,
@@ -374,8 +396,11 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
             }
         )
 
-    found = words.select(F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), "n", F.lit(None).cast("double").alias("chance"))
-    of_bytes = score_bytes(indexed).select("part", "key", F.lit(None).cast("bigint"), "chance")
+    # The count of a word by its number, or the chance of a byte by its key: one column holds both, since a slice has many.
+    found = words.select(
+        F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), F.col("n").cast("double").alias("value"), F.lit(True).alias("of_word")
+    )
+    of_bytes = score_bytes(indexed).select("part", "key", "chance", F.lit(False))
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double, bits_per_byte double"
