@@ -126,6 +126,8 @@ def test_two_hop_paths_match_brute_force(spark, edges, kinds, starts):
     got = sorted(tuple(r) for r in expand_two_hops(rels, v, s).select("n0", "n1", "n2").collect())
     want = brute_paths(edges, types, starts)
     assert got == want
+    merged = expand_two_hops(rels, v, s, merged=True)
+    assert {(r["n0"], r["n1"], r["n2"]): r["paths"] for r in merged.collect()} == Counter(want)
     counts = Counter(n for path in want for n in path if types[n] == "Drug")
     assert {r["id"]: r["path_rows"] for r in two_hop_node_counts(rels, v, s).collect()} == counts
 

@@ -111,3 +111,8 @@ def test_component_rounds_split_the_edges_of_a_star_centre(spark, hub):
     assert _splits(components._large_star(e, materialize(components._smallest_around(e), "around")))
     centre = materialize(e.selectExpr("50000 as u", "u as v").repartition(8), "many-below")
     assert _splits(components._small_star(centre, materialize(components._smallest_below(centre), "below")))
+
+
+def test_partners_are_counted_without_gathering_paths(spark, data_root):
+    after_the_last_join = _plan(screening.seed_drug_partners(spark, f"{data_root}/sf0.001")).split("Join")[0]
+    assert "Aggregate" not in after_the_last_join and "Exchange" not in after_the_last_join

@@ -203,10 +203,10 @@ def all_disease_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scr.all_disease_screen(tables.saved_graph(spark, tables_dir))
 
 
-def _paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _paths(spark: SparkSession, tables_dir: str, merged: bool = False) -> DataFrame:
     g, seeds = _graph_and_seeds(spark, tables_dir)
     s = store_graph(g)
-    return expand_two_hops(s.edges, g.vertices, seeds.select(F.col("vertex_id").alias("id")), DRUG)
+    return expand_two_hops(s.edges, g.vertices, seeds.select(F.col("vertex_id").alias("id")), DRUG, merged)
 
 
 def expand_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def path_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_drug_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seed, drug reached and partner drug: the number of paths."""
-    return _partners(_paths(spark, tables_dir))
+    return _partners(_paths(spark, tables_dir, merged=True))
 
 
 def screen_cross_check(spark: SparkSession, tables_dir: str) -> DataFrame:
