@@ -9,7 +9,7 @@ from typedgraph.operators.assemble import triplets
 from typedgraph.operators.ingest import interacts_edges_by_code
 from typedgraph.operators.messages import seeds_from_edges
 from typedgraph.operators.screening import incoming_counts, senders_to_drugs
-from typedgraph.plans import ingest, saved, screening, tables
+from typedgraph.plans import ingest, saved, screening, tables, treatments
 from typedgraph.storage import materialize
 
 ONE_PASS_JOBS = [
@@ -116,3 +116,7 @@ def test_component_rounds_split_the_edges_of_a_star_centre(spark, hub):
 def test_partners_are_counted_without_gathering_paths(spark, data_root):
     after_the_last_join = _plan(screening.seed_drug_partners(spark, f"{data_root}/sf0.001")).split("Join")[0]
     assert "Aggregate" not in after_the_last_join and "Exchange" not in after_the_last_join
+
+
+def test_longest_paths_are_joined_for_the_caller_and_not_written_first(spark, data_root):
+    assert "Join" in _plan(treatments.path_search(spark, f"{data_root}/sf0.001"))
