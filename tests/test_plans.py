@@ -5,7 +5,7 @@ import pytest
 from typedgraph.functions.vocabulary import DISEASE, DRUG
 from typedgraph.model import Graph
 from typedgraph.operators import components
-from typedgraph.operators.assemble import triplets
+from typedgraph.operators.assemble import store_graph, triplets, written_store_graph
 from typedgraph.operators.ingest import interacts_edges_by_code
 from typedgraph.operators.messages import seeds_from_edges
 from typedgraph.operators.screening import incoming_counts, senders_to_drugs
@@ -120,3 +120,10 @@ def test_partners_are_counted_without_gathering_paths(spark, data_root):
 
 def test_longest_paths_are_joined_for_the_caller_and_not_written_first(spark, data_root):
     assert "Join" in _plan(treatments.path_search(spark, f"{data_root}/sf0.001"))
+
+
+def test_a_written_store_graph_needs_no_further_joins(spark, hub):
+    lazy, written = store_graph(hub), written_store_graph(hub)
+    assert "Join" in _plan(lazy.vertices) and "Join" not in _plan(written.vertices) + _plan(written.edges)
+    assert written.vertices.exceptAll(lazy.vertices).isEmpty() and lazy.vertices.exceptAll(written.vertices).isEmpty()
+    assert written.edges.exceptAll(lazy.edges).isEmpty() and lazy.edges.exceptAll(written.edges).isEmpty()

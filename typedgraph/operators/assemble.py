@@ -79,15 +79,29 @@ def merged_relationships(graph: Graph) -> DataFrame:
     )
 
 
+def _store_relationships(graph: Graph) -> DataFrame:
+    return merged_relationships(graph).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+
+
 def store_graph(graph: Graph) -> Graph:
     """The graph as a store keeps it: merged relationships and their end nodes.
 
     Vertices are the typed vertices that end at least one relationship;
     edges are ``src, dst`` pairs, one per ordered pair.
     """
-    rel = merged_relationships(graph).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
-    nodes = graph.vertices.join(edge_ends(rel), "id", "left_semi")
-    return Graph(nodes, rel)
+    rel = _store_relationships(graph)
+    return Graph(graph.vertices.join(edge_ends(rel), "id", "left_semi"), rel)
+
+
+def written_store_graph(graph: Graph) -> Graph:
+    """``store_graph`` in the checkpoint folder, for jobs that join it several times.
+
+    Each part is written before the next one joins it, so that no task holds
+    the sorted rows of all joins at once.
+    """
+    vertices = materialize(graph.vertices, "graph-vertices")
+    rel = materialize(_store_relationships(Graph(vertices, graph.edges)), "store-relationships")
+    return Graph(materialize(vertices.join(edge_ends(rel), "id", "left_semi"), "store-vertices"), rel)
 
 
 def label_vertices(vertices: DataFrame) -> DataFrame:

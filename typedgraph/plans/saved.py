@@ -408,7 +408,7 @@ def neo4j_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> Store:
-    s = asm.store_graph(tables.saved_graph(spark, tables_dir))
+    s = asm.written_store_graph(tables.saved_graph(spark, tables_dir))
     return Store(s.vertices, s.edges)
 
 

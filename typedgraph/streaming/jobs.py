@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typedgraph.functions.vocabulary import INTERACTS_LIST, TREATS_LIST
-from typedgraph.operators.assemble import store_graph
+from typedgraph.operators.assemble import written_store_graph
 from typedgraph.plans import tables
 from typedgraph.sources.edge_lists import tagged_lines
 from typedgraph.sources.graph_store import Store, merge_into_store
@@ -253,7 +253,7 @@ def update_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.table_path(tables_dir, "edge_updates"),
         work,
     )
-    s = store_graph(tables.saved_graph(spark, tables_dir))
+    s = written_store_graph(tables.saved_graph(spark, tables_dir))
     merged = merge_into_store(Store(s.vertices, s.edges), node_writes, rel_writes)
     out = f"{work}/store"
     merged.nodes.write.parquet(f"{out}/nodes")
