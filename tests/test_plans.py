@@ -10,6 +10,7 @@ from typedgraph.operators.ingest import interacts_edges_by_code
 from typedgraph.operators.messages import seeds_from_edges
 from typedgraph.operators.screening import incoming_counts, senders_to_drugs
 from typedgraph.plans import ingest, saved, screening, tables, treatments
+from typedgraph.sources.graphml import write_graphml
 from typedgraph.storage import materialize
 
 ONE_PASS_JOBS = [
@@ -127,3 +128,13 @@ def test_a_written_store_graph_needs_no_further_joins(spark, hub):
     assert "Join" in _plan(lazy.vertices) and "Join" not in _plan(written.vertices) + _plan(written.edges)
     assert written.vertices.exceptAll(lazy.vertices).isEmpty() and lazy.vertices.exceptAll(written.vertices).isEmpty()
     assert written.edges.exceptAll(lazy.edges).isEmpty() and lazy.edges.exceptAll(written.edges).isEmpty()
+
+
+def test_graphml_lines_are_read_from_files_and_not_from_whole_cached_partitions(spark, hub, scratch, monkeypatch):
+    def cached(*_):
+        raise AssertionError("a cached partition is read by one task, whatever its size")
+
+    monkeypatch.setattr(type(hub.edges), "persist", cached)
+    write_graphml(hub.vertices, hub.edges, f"{scratch}/graphml")
+    lines = spark.read.text(f"{scratch}/graphml")
+    assert lines.where("value like '<edge %'").count() == hub.edges.count()

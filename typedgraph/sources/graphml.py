@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from typedgraph.functions.columns import colour_channel, vertex_label, xml_escape
 from typedgraph.operators.ids import dense_index_of_bag
+from typedgraph.storage import materialize, release
 
 # Document header: XML declaration, GraphML root and namespace, the data key
 # declarations (label, r, g, b on nodes; weight on edges) and the opening of
@@ -119,10 +120,10 @@ def write_graphml(vertices: DataFrame, edges: DataFrame, path: str) -> None:
     Fails if ``path`` exists.  Concatenate the ``part-*`` files in name order
     to obtain a single file.
     """
-    # Range partitioning samples its input before the write reads it again;
-    # keeping the lines for the duration of the write avoids computing them
-    # twice.  A lost block is recomputed from checkpointed edge ids.
-    lines = graphml_lines(vertices, edges).persist()
+    # Range partitioning samples its input before it reads it again, so the
+    # lines are written first.  Files are read in pieces of bounded size,
+    # however many lines one task has made.
+    lines = materialize(graphml_lines(vertices, edges), "graphml-lines", "zstd")
     try:
         (
             lines.repartitionByRange("section", "key")
@@ -132,7 +133,7 @@ def write_graphml(vertices: DataFrame, edges: DataFrame, path: str) -> None:
             .text(path)
         )
     finally:
-        lines.unpersist()
+        release(lines)
 
 
 _NODE_SCHEMA = T.StructType(
