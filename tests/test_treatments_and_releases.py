@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from typedgraph.model import Graph
+from typedgraph.operators import diameter
 from typedgraph.operators import growth as growth_module
 from typedgraph.operators.components import connected_components
 from typedgraph.operators.diameter import reach
@@ -18,6 +19,7 @@ from typedgraph.operators.reingest import HIGHEST_ID, keep_ids
 from typedgraph.operators.restart_walk import walk_scores
 from typedgraph.operators.treatments import similar_sets, treatment_conflicts
 from typedgraph.plans import releases, runs
+from typedgraph.storage import materialize
 
 
 def random_edges(n, count, seed):
@@ -121,6 +123,25 @@ def test_reach_of_chains_rings_and_random_graphs(spark):
     assert rounds < 30
 
 
+def test_search_rounds_write_only_what_is_left(spark, monkeypatch):
+    # A star of 300 leaves, and a ladder that takes a round per rung.
+    ladder = [(301, 0), (302, 0)] + [(i, i + 2) for i in range(301, 323)] + [(i, i + 1) for i in range(301, 325, 2)]
+    edges = [(0, i) for i in range(1, 301)] + ladder
+    written = []
+
+    def counted(df, name, *args):
+        out = materialize(df, name, *args)
+        if name in ("search-steps", "distances"):
+            written.append(out.count())
+        return out
+
+    monkeypatch.setattr(diameter, "materialize", counted)
+    found, rounds = reach(spark.range(325), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    assert sorted(map(tuple, found.collect())) == farthest(325, edges)
+    assert rounds > 10
+    assert sum(written) < 8 * len(edges)
+
+
 def test_growth_equals_components_at_each_time(spark):
     times = [datetime.date(2025, m, 1) for m in (1, 2, 3, 5)]
     born = {i: times[i % 3] for i in range(20)}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typedgraph.operators.components import connected_components
-from typedgraph.storage import materialize, release
+from typedgraph.storage import materialize, new_work_dir, release
 
 
 def shorten_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -41,6 +41,48 @@ def shorten_chains(pairs: DataFrame, kept: DataFrame) -> DataFrame:
     return materialize(long.unionByName(short), "chain-links")
 
 
+def distances(steps: DataFrame, roots: DataFrame) -> tuple[DataFrame, int]:
+    """``id, distance`` of the ``roots`` (column ``id``) and all vertices that steps lead to, and the number of rounds.
+
+    ``steps``: ``a, b, length``, written, both ways.  Lengths are whole and at
+    least 1, so what a round finds is farther than the nearest vertex it starts
+    from.  Distances that cannot fall any more are set aside, with the steps away
+    from their vertices: a round reads and writes only what earlier ones left.
+    """
+    spark = steps.sparkSession
+    folder = new_work_dir(spark, "distances")
+
+    def written(df: DataFrame, number: int) -> DataFrame:
+        df.select("id", "distance", "nearer", "open").write.parquet(f"{folder}/round={number}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/round={number}")
+
+    columns = "id", F.col("distance").cast("bigint").alias("distance"), "nearer", "open"
+    others = steps.select(F.col("a").alias("id")).distinct().join(roots, "id", "left_anti")
+    start = roots.selectExpr("id", "0 AS distance", "true AS nearer", "false AS open")
+    found = written(start.union(others.selectExpr("id", "NULL", "false", "true")).select(*columns), 0)
+    least, rounds, left = 0, 0, steps
+    while least is not None:
+        rounds += 1
+        # Steps away from vertices that are no longer open are taken now or never.
+        changed = found.where("nearer OR NOT open").withColumnRenamed("id", "a")
+        taken = left.join(changed, "a", "left").selectExpr(
+            "a", "b", "length", "CASE WHEN nearer THEN distance + length END AS reached", "coalesce(open, true) AS again"
+        )
+        taken = materialize(taken, "search-steps")
+        release(steps)
+        steps, left = taken, taken.where("again").select("a", "b", "length")
+        reached = taken.where("reached IS NOT NULL").groupBy(F.col("b").alias("id")).agg(F.min("reached").alias("reached"))
+        waiting = found.where("open").select("id", F.col("distance").alias("before")).join(reached, "id", "left")
+        following = waiting.selectExpr(
+            "id", "least(before, reached) AS distance", "coalesce(reached < coalesce(before, reached + 1), false) AS nearer"
+        )
+        # The next round starts at least one hop farther out, and finds what is farther still.
+        found = written(following.withColumn("open", F.coalesce(F.col("distance") > least + 2, F.lit(True))), rounds)
+        least = found.where("nearer").agg(F.min("distance")).first()[0]
+    release(steps)
+    return spark.read.parquet(folder).where(f"NOT open OR round = {rounds}").select("id", "distance"), rounds
+
+
 def reach(vertex_ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """``component, vertices, max_distance`` per component, and the number of search rounds.
 
@@ -57,28 +99,7 @@ def reach(vertex_ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     steps = materialize(
         shortest.unionByName(shortest.select(F.col("b").alias("a"), F.col("a").alias("b"), "length")), "search-steps"
     )
-    distances = materialize(
-        roots.select("id", F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("nearer")), "distances"
-    )
-    rounds = 0
-    while True:
-        rounds += 1
-        reached = distances.where("nearer").join(steps, F.col("id") == F.col("a"))
-        reached = reached.select(F.col("b").alias("id"), (F.col("distance") + F.col("length")).alias("distance"))
-        # The least distance known before and the least one now, in one aggregation.
-        known = distances.select("id", F.col("distance").alias("before"), F.lit(None).cast("bigint").alias("distance"))
-        merged = known.unionByName(reached, allowMissingColumns=True).groupBy("id")
-        following = merged.agg(F.min("before").alias("before"), F.min("distance").alias("now")).select(
-            "id",
-            F.least("before", "now").alias("distance"),
-            (F.col("now") < F.coalesce("before", F.col("now") + 1)).alias("nearer"),
-        )
-        following = materialize(following, "distances")
-        release(distances)
-        distances = following
-        if distances.where("nearer").isEmpty():
-            break
-    at = distances.select("id", "distance")
+    at, rounds = distances(steps, roots)
     ends = links.join(at.select(F.col("id").alias("a"), F.col("distance").alias("from_a")), "a").join(
         at.select(F.col("id").alias("b"), F.col("distance").alias("from_b")), "b"
     )
