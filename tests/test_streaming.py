@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from typedgraph.operators.components import graph_components
+from typedgraph.operators.components import connected_components, graph_components
 from typedgraph.operators.ingest import ingest
 from typedgraph.sources.edge_lists import landed_schema
+from typedgraph.streaming import edge_lists
 from typedgraph.streaming.edge_lists import (
     EdgeListBatch,
     run_edge_list_stream,
@@ -170,3 +171,23 @@ def test_components_merge_across_batches(spark, scratch):
     handler(batch([("interacts", "Rb", "Rc")]), 2)
     final = {r["code"]: r["root_code"] for r in stream_components(spark, f"{scratch}/out").collect()}
     assert set(final.values()) == {"Dx"} and len(final) == 6
+
+
+def test_components_are_merged_over_written_vertex_ids(spark, scratch, monkeypatch):
+    given = []
+
+    def noted(ids, edges):
+        given.append((edges.dtypes, edges._jdf.queryExecution().optimizedPlan().toString()))
+        return connected_components(ids, edges)
+
+    monkeypatch.setattr(edge_lists, "connected_components", noted)
+    rows = [("treats", "Dy", "Ra", "f", 1, None, None), ("treats", "Dx", "Ra", "f", 2, None, None)]
+    cols = (
+        "list string, src_code string, dst_code string, source_file string, line_no bigint, "
+        "curated_at timestamp, loaded_at timestamp"
+    )
+    EdgeListBatch(f"{scratch}/out", components=True)(spark.createDataFrame(rows, cols), 0)
+    [(kinds, plan)] = given
+    # The edges are read several times, so finding them again each time would repeat their joins.
+    assert kinds == [("src", "bigint"), ("dst", "bigint")] and "Join" not in plan
+    assert {r["code"]: r["root_code"] for r in stream_components(spark, f"{scratch}/out").collect()} == dict.fromkeys(["Dx", "Dy", "Ra"], "Dx")

@@ -27,14 +27,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typedgraph.functions.columns import hash_vertex_id, is_present
 from typedgraph.functions.vocabulary import DISEASE, DRUG, INTERACTS, INTERACTS_LIST, TREATS, TREATS_LIST
 from typedgraph.operators.components import connected_components
+from typedgraph.operators.ids import with_hash_ids
 from typedgraph.sources.edge_lists import landed_schema, tagged_lines
+from typedgraph.storage import materialize, release
 from typedgraph.streaming.sinks import batch_ids, latest_batch, read_batches, write_batch
 
 VERTEX_SCHEMA = T.StructType(
@@ -66,6 +68,10 @@ MEMBER_SCHEMA = T.StructType([T.StructField("node", _KEY), T.StructField("root",
 LINK_SCHEMA = T.StructType([T.StructField("root", _KEY), T.StructField("target", _KEY)])
 
 
+def _vertex_id(node: str) -> Column:
+    return hash_vertex_id(F.col(f"{node}.type"), F.col(f"{node}.code"))
+
+
 def stream_source(path: str) -> str:
     """A path the file stream source accepts for a folder and for a single file.
 
@@ -116,6 +122,7 @@ class EdgeListBatch:
             .agg(F.min("t").alias("first_loaded_at"))
         )
         write_batch(new_vertices, self.table("vertices"), batch_id)
+        new_vertices = spark.read.schema(VERTEX_SCHEMA).parquet(f"{self.table('vertices')}/batch={batch_id}")
 
         treats_edges = treats.where(is_present("src_code") & is_present("dst_code")).select(
             "src_code", "dst_code", F.lit(TREATS).alias("attr")
@@ -132,7 +139,7 @@ class EdgeListBatch:
         )
         k1 = drugs.select(F.col("code").alias("src_code"), F.lit(True).alias("_k1"))
         k2 = drugs.select(F.col("code").alias("dst_code"), F.lit(True).alias("_k2"))
-        checked = candidates.join(k1, "src_code", "left").join(k2, "dst_code", "left")
+        checked = materialize(candidates.join(k1, "src_code", "left").join(k2, "dst_code", "left"), "checked-pairs")
         resolved = checked.where(F.col("_k1").isNotNull() & F.col("_k2").isNotNull()).select("src_code", "dst_code")
         still_held = checked.where(F.col("_k1").isNull() | F.col("_k2").isNull()).select("src_code", "dst_code")
         write_batch(still_held, self.table("pending"), batch_id)
@@ -147,6 +154,7 @@ class EdgeListBatch:
             "dst_code",
         )
         write_batch(new_edges, self.table("edges"), batch_id)
+        release(checked)
         edges = spark.read.schema(EDGE_SCHEMA).parquet(f"{self.table('edges')}/batch={batch_id}")
 
         if self.seed_codes is not None:
@@ -186,27 +194,27 @@ class EdgeListBatch:
         members = read_batches(spark, self.table("members"), MEMBER_SCHEMA, before=batch_id).select("node", "root")
         links = latest_batch(spark, self.table("links"), LINK_SCHEMA, before=batch_id)
         fresh = new_vertices.select(F.struct("type", "code").alias("node")).join(members.select("node"), "node", "left_anti")
-
-        src_type = F.when(F.col("attr") == F.lit(TREATS), F.lit(DISEASE)).otherwise(F.lit(DRUG))
-        ends = edges.select(
-            F.struct(src_type.alias("type"), F.col("src_code").alias("code")).alias("a"),
-            F.struct(F.lit(DRUG).alias("type"), F.col("dst_code").alias("code")).alias("b"),
-        )
-        touched = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        current = (
-            touched.join(members, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-            .join(links, "root", "left")
-            .select("node", F.coalesce("target", "root").alias("cur"))
+        fresh = materialize(fresh, "fresh-vertices")
+
+        # Edges are joined and merged by vertex id, which is much shorter than type and code.
+        ends = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        moved_before = (
+            members.join(links, "root", "left")
+            .select("node", F.coalesce("target", "root").alias("root"))
+            .where("node <> root")
+            .select(_vertex_id("node").alias("id"), _vertex_id("root").alias("root"))
         )
-        ra = current.select(F.col("node").alias("a"), F.col("cur").alias("src"))
-        rb = current.select(F.col("node").alias("b"), F.col("cur").alias("dst"))
-        root_edges = ends.join(ra, "a").join(rb, "b").where(F.col("src") != F.col("dst")).select("src", "dst")
+        for end in ("a", "b"):
+            roots = moved_before.select(F.col("id").alias(end), F.col("root").alias("_root"))
+            ends = ends.join(roots, end, "left").withColumn(end, F.coalesce("_root", end)).drop("_root")
+        root_edges = materialize(ends.where("a <> b").select(F.col("a").alias("src"), F.col("b").alias("dst")), "root-edges")
         roots = root_edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         merged = connected_components(roots, root_edges).labels
-        remap = merged.where(F.col("id") != F.col("component")).select(
-            F.col("id").alias("old"), F.col("component").alias("new")
-        )
+        nodes = with_hash_ids(members.select("node.*").unionByName(fresh.select("node.*")))
+        named = materialize(merged.join(nodes, "id").select("id", "component", F.struct("type", "code").alias("node")), "merged-roots")
+        smallest = named.groupBy("component").agg(F.min("node").alias("new"))
+        remap = named.join(smallest, "component").where("node <> new").select(F.col("node").alias("old"), "new")
+        remap = materialize(remap, "moved-roots")
 
         # Fresh vertices record their final root directly and need no link.
         new_members = fresh.join(remap, fresh["node"] == remap["old"], "left").select(
@@ -220,6 +228,8 @@ class EdgeListBatch:
             F.col("old").alias("root"), F.col("new").alias("target")
         )
         write_batch(moved.unionByName(merged_roots), self.table("links"), batch_id)
+        for written in (fresh, root_edges, named, remap):
+            release(written)
 
 
 def run_edge_list_stream(

@@ -50,6 +50,11 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def _no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that is known to be empty, so that joins with it are left out of plans."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_batches(
     spark: SparkSession, root: str, schema: T.StructType, upto: int | None = None, before: int | None = None
 ) -> DataFrame:
@@ -61,7 +66,7 @@ def read_batches(
         ids = [i for i in ids if i < before]
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     if not ids:
-        return spark.createDataFrame([], full)
+        return _no_rows(spark, full)
     # One scan; the batch number comes from the folder names.
     return spark.read.schema(full).option("basePath", root).parquet(*[f"{root}/{BATCH}={i}" for i in ids])
 
@@ -70,7 +75,7 @@ def latest_batch(spark: SparkSession, root: str, schema: T.StructType, before: i
     """Rows of the latest batch with id ``< before``; empty if there is none."""
     ids = [i for i in batch_ids(spark, root) if i < before]
     if not ids:
-        return spark.createDataFrame([], schema)
+        return _no_rows(spark, schema)
     return spark.read.schema(schema).parquet(f"{root}/{BATCH}={ids[-1]}")
 
 
