@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from typedgraph.llm import minhash
+from typedgraph.llm import minhash, texts
 from typedgraph.llm.minhash import equal_minima, least_equal, low_bits, minima, similar_groups
 from typedgraph.llm.texts import hash_bound, hash_sample
 
@@ -80,3 +80,16 @@ def test_samples_keep_their_size_however_many_rows_there_are(spark):
     df = spark.range(200_000)
     assert 800 < hash_sample(df, "id", 5 * 10**8, total=10**11).count() < 1200
     assert hash_sample(df, "id", 200_000).count() == 200_000
+
+
+def test_signatures_take_about_a_megabyte_of_text_at_a_time(spark, monkeypatch):
+    sizes = []
+
+    def noted(df, text, add, fields, keep=None, most=texts.BATCH_BYTES):
+        sizes.append(most)
+        return texts.map_texts(df, text, add, fields, keep, most)
+
+    monkeypatch.setattr(minhash, "map_texts", noted)
+    df = spark.createDataFrame([(1, "a b c d e")], "doc_id bigint, text string")
+    assert minhash.with_signatures(df).first()["n_shingles"] == 2
+    assert sizes == [1 << 20]

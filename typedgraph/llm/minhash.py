@@ -43,6 +43,8 @@ BITS = 2
 LOSS = 1e-9
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
 CHUNK = 2048
+#: Text whose signatures are held at once, about.  Workers keep the memory of the largest such slice while they wait.
+TEXT_BYTES = 1 << 20
 #: Shingles of a block of sets that are compared with another block, about.
 BLOCK_SHINGLES = 1_000_000
 
@@ -138,7 +140,7 @@ def with_signatures(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS
         }
 
     fields = "shingles array<bigint>, n_shingles bigint, same binary, bits array<bigint>, bands array<bigint>"
-    return map_texts(df, text, add, fields, keep)
+    return map_texts(df, text, add, fields, keep, TEXT_BYTES)
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
