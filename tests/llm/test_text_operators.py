@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from typedgraph.llm import context_trees, decontamination, fingerprints, language, near_duplicates, quality
 from typedgraph.llm import sentencepieces, sharding, token_files, toxicity
+from typedgraph.storage import materialize
 
 ODD = [None, "", "   ", "word", "\x00", "a  b\n\n c", "Ünï 日本語 🙂", "x" * 5000, "same text twice", "same text twice"]
 
@@ -255,6 +256,30 @@ def test_scores_equal_trees_built_node_by_node(spark, monkeypatch, block):
     assert [r.held_out for r in got] == [i % 5 >= 3 for i in range(10)]
 
 
+def test_counts_travel_in_one_row_per_slice_and_group(spark, monkeypatch):
+    # Made-up texts.
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(300)]
+    rows = [(i, " ".join(draw.choices(vocabulary, k=40))) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    written = {}
+
+    def noted(df, name, *options):
+        written[name] = materialize(df, name, *options)
+        return written[name]
+
+    monkeypatch.setattr(context_trees, "materialize", noted)
+    scores = []
+    for size, groups in ((1 << 20, 1), (3000, 6)):
+        monkeypatch.setattr(context_trees, "GROUP_BYTES", size)
+        got = context_trees.score_texts(df, F.col("doc_id") % 7 != 2).orderBy("doc_id").collect()
+        scores.append([(r.n_known, r.train_tokens, r.base_score, r.score) for r in got])
+        slices = written["indexed-texts"].count()
+        assert slices <= written["slice-bytes"].count() <= slices * groups
+        assert slices <= written["word-totals"].count() <= slices * groups
+    assert np.allclose(*scores, rtol=0, atol=1e-9)
+
+
 def test_repeated_bytes_of_a_slice_are_held_once(monkeypatch):
     monkeypatch.setattr(context_trees, "BLOCK_BYTES", 1 << 14)
     draw = random.Random(3)

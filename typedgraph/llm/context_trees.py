@@ -14,12 +14,14 @@ The tree is spread over tasks by the two nearest context bytes.  Only its top,
 contexts of at most one byte (65,535 nodes or fewer), comes to the driver.
 Texts are read once: each slice of a table becomes one row with its distinct
 words and its texts as word numbers.  Words and bytes in their contexts are
-counted, and looked up again, once per slice.
+counted, and looked up again, once per slice.  They are dealt to groups by their
+hash and travel packed, one row per slice and group.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typedgraph.llm.texts import hash_fold, read_table, slices, spans, whole_text
@@ -41,6 +43,8 @@ SLICE_BYTES = 48 << 20
 BLOCK_BYTES = 1 << 20
 #: Bytes in distinct contexts per group of contexts built together.
 KEYS_PER_GROUP = 200_000
+#: Text per group of words, or of bytes in their contexts, whose counts are added up together.
+GROUP_BYTES = 8 << 20
 
 
 def byte_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -190,10 +194,32 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
-    """``key, chance`` (log10) for every ``key, n``: a byte in its context and how often training holds it.
+def _group_of(keys: np.ndarray, groups: int) -> np.ndarray:
+    """The group, out of so many, that adds up the counts of each byte key."""
+    mixed = (keys ^ (keys >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
 
-    All contexts with the same two nearest bytes are built in one of ``groups`` groups.
+
+def _cut(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The next ``size`` values for each of the sizes."""
+    return np.split(values, np.cumsum(sizes)[:-1]) if len(sizes) else []
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each of the sizes, which holds so many of the numbers."""
+    return pa.array([part.tobytes() for part in _cut(values, sizes)], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The numbers of all binary values of a column in a row."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def byte_chances(counted: DataFrame, groups: int, dealt: int) -> DataFrame:
+    """``group, key, chance`` (log10) for every ``key, n``: a byte in its context and how often training holds it.
+
+    All contexts with the same two nearest bytes are built in one of ``groups``
+    groups.  The ``group`` returned is the one, out of ``dealt``, that counted the key.
     """
     near = F.pmod(F.xxhash64(F.shiftrightunsigned("key", 48)), F.lit(groups))
     grouped = counted.withColumn("near", near)
@@ -221,17 +247,18 @@ def byte_chances(counted: DataFrame, groups: int) -> DataFrame:
 
     def predict(table: pa.Table) -> pa.Table:
         keys, counts = arrays(table)
-        return pa.table({"key": _signed(keys), "chance": log10_bytes(keys, build(keys, counts, 2), top)})
+        chances = log10_bytes(keys, build(keys, counts, 2), top)
+        return pa.table({"group": _group_of(keys, dealt), "key": _signed(keys), "chance": chances})
 
-    return grouped.groupBy("near").applyInArrow(predict, "key bigint, chance double")
+    return grouped.groupBy("near").applyInArrow(predict, "group bigint, key bigint, chance double")
 
 
 def read_slice(row: pa.RecordBatch | pa.Table) -> dict:
-    """The columns of one slice; its many words stay an Arrow array."""
+    """The columns of one slice; its many words and their counts stay Arrow arrays."""
     # Workers keep what Arrow used for earlier slices until it is asked to give that back.
     pa.default_memory_pool().release_unused()
     found = {name: row.column(i)[0] for i, name in enumerate(row.schema.names)}
-    return {name: value.values if name == "words" else value.as_py() for name, value in found.items()}
+    return {name: value.values if name in ("words", "times") else value.as_py() for name, value in found.items()}
 
 
 def blocks(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
@@ -292,23 +319,86 @@ def sum_bytes(row: dict, keys: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return total
 
 
-def score_bytes(indexed: DataFrame) -> DataFrame:
-    """``part, key, chance`` (log10) for every distinct byte key of every slice, given the counts of all."""
+def word_totals(indexed: DataFrame, groups: int) -> DataFrame:
+    """``part, keys, values``: the numbers of a slice's words, and how often training holds each in all slices.
+
+    ``total`` and ``distinct`` add up to the tokens and the words of training.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = read_slice(batch.slice(i, 1))
+                words, times = row["words"], row["times"].to_numpy()
+                group = np.fromiter(map(zlib.crc32, words.to_pylist()), np.int64, len(words)) % groups
+                order = np.argsort(group, kind="stable")
+                found, sizes = np.unique(group, return_counts=True)
+                offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+                arrays = [
+                    pa.array(np.full(len(found), row["part"])),
+                    pa.array(found),
+                    _packed(order.astype("<u4"), sizes),
+                    pa.ListArray.from_arrays(offsets, words.take(pa.array(order))),
+                    _packed(times[order], sizes),
+                ]
+                yield pa.RecordBatch.from_arrays(arrays, names=["part", "group", "keys", "words", "times"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        words = table["words"].combine_chunks()
+        coded = words.flatten().dictionary_encode()
+        at = coded.indices.to_numpy()
+        n = _sums(at, _unpacked(table["times"], "<i8"), len(coded.dictionary))
+        first = np.arange(len(table)) == 0
+        return pa.table(
+            {
+                "part": table["part"],
+                "keys": table["keys"],
+                "values": _packed(n[at], pc.list_value_length(words).to_numpy()),
+                "total": first * n.sum(),
+                "distinct": first * np.count_nonzero(n),
+            }
+        )
+
+    dealt = indexed.select("part", "words", "times").mapInArrow(
+        deal, "part bigint, group bigint, keys binary, words array<binary>, times binary"
+    )
+    return dealt.groupBy("group").applyInArrow(add_up, "part bigint, keys binary, values binary, total bigint, distinct bigint")
+
+
+def score_bytes(indexed: DataFrame, groups: int) -> DataFrame:
+    """``part, keys, values``: the distinct byte keys of a slice and their chances (log10), given the counts of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = read_slice(batch.slice(i, 1))
                 keys, counts = count_bytes(row)
-                part = np.full(len(keys), row["part"])
-                yield pa.RecordBatch.from_arrays([pa.array(part), _signed(keys), pa.array(counts)], names=["part", "key", "n"])
+                group = _group_of(keys, groups)
+                order = np.argsort(group, kind="stable")
+                found, sizes = np.unique(group, return_counts=True)
+                part = pa.array(np.full(len(found), row["part"]))
+                arrays = [part, pa.array(found), _packed(keys[order], sizes), _packed(counts[order], sizes)]
+                yield pa.RecordBatch.from_arrays(arrays, names=["part", "group", "keys", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(_unpacked(table["keys"], "<u8"), return_inverse=True)
+        return pa.table({"key": _signed(keys), "n": _sums(at, _unpacked(table["counts"], "<i8"), len(keys))})
+
+    def look_up(slices: pa.Table, chances: pa.Table) -> pa.Table:
+        known = chances["key"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        at = np.searchsorted(known[order], _unpacked(slices["keys"], "<u8"))
+        sizes = pc.binary_length(slices["keys"]).to_numpy() // 8
+        values = _packed(chances["chance"].to_numpy()[order][at], sizes)
+        return pa.table({"part": slices["part"], "keys": slices["keys"], "values": values})
 
     texts = indexed.select("part", "words", "tokens", "lengths", "held_out")
-    used = materialize(texts.mapInArrow(count, "part bigint, key bigint, n bigint"), "slice-bytes", "zstd")
-    counted = materialize(used.groupBy("key").agg(F.sum("n").alias("n")), "byte-counts")
-    chances = materialize(byte_chances(counted, 1 + counted.count() // KEYS_PER_GROUP), "byte-chances")
+    used = materialize(texts.mapInArrow(count, "part bigint, group bigint, keys binary, counts binary"), "slice-bytes", "zstd")
+    counted = materialize(used.groupBy("group").applyInArrow(add_up, "key bigint, n bigint"), "byte-counts")
+    chances = materialize(byte_chances(counted, 1 + counted.count() // KEYS_PER_GROUP, groups), "byte-chances")
     release(counted)
-    return used.select("part", "key").join(chances, "key")
+    slices_of_group = used.select("part", "group", "keys").groupBy("group")
+    return slices_of_group.cogroup(chances.groupBy("group")).applyInArrow(look_up, "part bigint, keys binary, values binary")
 
 
 def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -363,23 +453,19 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
         "indexed-texts",
         "zstd",
     )
-    listed = indexed.select("part", F.posexplode(F.arrays_zip("words", "times")).alias("number", "w"))
-    listed = listed.select("part", "number", F.col("w.words").alias("word"), F.col("w.times").alias("n"))
-    # One row per word and slice: summed where it is, a word is shuffled once, and its total needs no join.
-    same = Window.partitionBy("word")
-    totals = listed.select("part", "number", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("part")) == 1).alias("first"))
-    words = materialize(totals, "word-totals", "zstd")
-    known = words.where("first AND n > 0")
-    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    size = indexed.select(F.explode("sizes").alias("size")).agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    groups = 1 + size // GROUP_BYTES
+    words = materialize(word_totals(indexed, groups), "word-totals", "zstd")
+    total, distinct = words.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct")]).first()
 
     def add(texts: pa.Table, found: pa.Table) -> pa.Table:
         row = read_slice(texts)
-        of_word, keys, values = (found[c].to_numpy() for c in ("of_word", "key", "value"))
+        of_words, of_bytes = found.filter(found["of_word"]), found.filter(pc.invert(found["of_word"]))
         n = np.zeros(len(row["words"]), dtype=np.int64)
-        n[keys[of_word]] = values[of_word]
-        coded = keys[~of_word].view(np.uint64)
+        n[_unpacked(of_words["keys"], "<u4")] = _unpacked(of_words["values"], "<i8")
+        coded = _unpacked(of_bytes["keys"], "<u8")
         order = np.argsort(coded)
-        score = sum_bytes(row, coded[order], values[~of_word][order])
+        score = sum_bytes(row, coded[order], _unpacked(of_bytes["values"], "<f8")[order])
         lengths, tokens = np.array(row["lengths"]), np.frombuffer(row["tokens"], dtype="<u4")
         starts = np.cumsum(lengths) - lengths
         base = np.log10((n + 1) / (total + distinct + 1))
@@ -396,16 +482,14 @@ def score_texts(df: DataFrame, train: Column, key: str = "doc_id", text: str = "
             }
         )
 
-    # The count of a word by its number, or the chance of a byte by its key: one column holds both, since a slice has many.
-    found = words.select(
-        F.col("part").alias("of"), F.col("number").cast("bigint").alias("key"), F.col("n").cast("double").alias("value"), F.lit(True).alias("of_word")
-    )
-    of_bytes = score_bytes(indexed).select("part", "key", "chance", F.lit(False))
+    # Counts of words by their numbers, and chances of bytes by their keys.
+    found = words.select("part", "keys", "values", F.lit(True).alias("of_word"))
+    found = found.union(score_bytes(indexed, groups).select("part", "keys", "values", F.lit(False)))
     schema = (
         f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double, bits_per_byte double"
     )
-    return indexed.drop("times").groupBy("part").cogroup(found.union(of_bytes).groupBy("of")).applyInArrow(add, schema)
+    return indexed.drop("times").groupBy("part").cogroup(found.groupBy("part")).applyInArrow(add, schema)
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
