@@ -8,6 +8,7 @@ import pytest
 from typedgraph.llm import minhash, texts
 from typedgraph.llm.minhash import equal_minima, least_equal, low_bits, minima, similar_groups
 from typedgraph.llm.texts import hash_bound, hash_sample
+from typedgraph.storage import materialize
 
 
 def shingle_set(text):
@@ -93,3 +94,21 @@ def test_signatures_take_about_a_megabyte_of_text_at_a_time(spark, monkeypatch):
     df = spark.createDataFrame([(1, "a b c d e")], "doc_id bigint, text string")
     assert minhash.with_signatures(df).first()["n_shingles"] == 2
     assert sizes == [1 << 20]
+
+
+def test_only_compared_sets_are_written_in_full(spark, monkeypatch):
+    written = {}
+
+    def noted(df, name, *options):
+        written[name] = materialize(df, name, *options)
+        return written[name]
+
+    monkeypatch.setattr(minhash, "materialize", noted)
+    monkeypatch.setattr(minhash, "release", lambda df: None)
+    alone = [" ".join(f"{i}-{j}" for j in range(50)) for i in range(30)]
+    near = [" ".join(["a", *(f"w{j}" for j in range(60)), end]) for end in "xy"]
+    df = spark.createDataFrame(list(enumerate(alone + near)), "doc_id bigint, text string")
+    assert {r.component_id for r in similar_groups(df).collect()} == set(range(31))
+    full = {name for name, df in written.items() if "shingles" in df.columns}
+    assert full == {"compared-sets", "sets-of-split-families"}
+    assert written["compared-sets"].count() == 2

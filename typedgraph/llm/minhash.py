@@ -17,6 +17,9 @@ Sets that all agree on a band are not compared pair by pair.  Each is first
 compared with the one that shares the most bands with others, which joins most
 copies of a text at once.  Afterwards only sets of different components are
 compared, in blocks.  Copies with equal sets count as one throughout.
+
+The shingles of a text take more room than the text, and only few sets are ever
+compared.  So the texts are kept, and shingles are made again where needed.
 """
 
 from __future__ import annotations
@@ -126,28 +129,35 @@ def equal_minima(a: Column, b: Column) -> Column:
 
 
 def with_signatures(df: DataFrame, text: str = "text", size: int = SHINGLE_WORDS, keep: list[str] | None = None) -> DataFrame:
-    """Add ``shingles``, ``n_shingles``, ``same`` (equal for equal sets), ``bits`` and ``bands`` of each text."""
+    """Add ``n_shingles``, ``same`` (equal for equal sets), ``bits`` and ``bands`` of each text."""
 
     def add(texts: list[str]) -> dict[str, list]:
         sets = [shingles(t, size) for t in texts]
         lowest = [minima(s) if len(s) else None for s in sets]
         return {
-            "shingles": [s.view(np.int64) for s in sets],
             "n_shingles": [len(s) for s in sets],
             "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
             "bits": [[] if m is None else low_bits(m) for m in lowest],
             "bands": [[] if m is None else bands(m) for m in lowest],
         }
 
-    fields = "shingles array<bigint>, n_shingles bigint, same binary, bits array<bigint>, bands array<bigint>"
+    fields = "n_shingles bigint, same binary, bits array<bigint>, bands array<bigint>"
     return map_texts(df, text, add, fields, keep, TEXT_BYTES)
 
 
-def _alike(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def with_shingles(df: DataFrame, text: str, size: int, keep: list[str]) -> DataFrame:
+    """The columns ``keep``, and ``shingles`` of each text."""
+    return map_texts(
+        df, text, lambda texts: {"shingles": [shingles(t, size).view(np.int64) for t in texts]}, "shingles array<bigint>", keep, TEXT_BYTES
+    )
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, size: int, similarity: int) -> DataFrame:
     """The pairs ``src, dst`` of rows whose shingle sets are similar enough, compared in full and written."""
     # The compared sets are few, but large: they are taken out before they are joined to pairs.
     compared = materialize(pairs.select(F.explode(F.array("src", "dst")).alias("_row")).distinct(), "compared-rows")
-    full = materialize(sets.select("_row", "n_shingles", "shingles").join(compared, "_row", "left_semi"), "compared-sets")
+    texts = sets.select("_row", "n_shingles", "_body").join(compared, "_row", "left_semi")
+    full = materialize(with_shingles(texts, "_body", size, ["_row", "n_shingles"]), "compared-sets")
     a, b = (full.select(*[F.col(c).alias(f"{side}{c}") for c in full.columns]) for side in ("a", "b"))
     both = pairs.join(a, F.col("src") == F.col("a_row")).join(b, F.col("dst") == F.col("b_row"))
     shared = F.size(F.array_intersect("ashingles", "bshingles")).cast("bigint")
@@ -165,15 +175,15 @@ def _maybe_alike(a: str, b: str, similarity: int) -> Column:
     return close & (equal_minima(F.col(f"{a}.bits"), F.col(f"{b}.bits")) >= least_equal(similarity / 100))
 
 
-def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def links(sets: DataFrame, chosen: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Links ``src, dst`` between rows that join all similar shingle sets.
 
-    ``sets`` has the columns of ``with_signatures`` and a unique ``_row``; it is
-    read several times.  ``chosen`` names one ``_row`` per distinct set.  Links
-    within a component that others already join are left out.
+    ``sets`` has the columns of ``with_signatures``, the text as ``_body`` and a
+    unique ``_row``; it is read several times.  ``chosen`` has one ``_row`` per
+    distinct set, and its ``bands``.  Links within a component that others
+    already join are left out.
     """
-    dealt = sets.select("_row", "bands").join(chosen, "_row", "left_semi")
-    dealt = dealt.select(F.explode("bands").alias("band"), F.col("_row").alias("member"))
+    dealt = chosen.select(F.explode("bands").alias("band"), F.col("_row").alias("member"))
     sizes = materialize(dealt.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "shared-bands")
     shared = materialize(dealt.join(sizes, "band"), "band-members")
     # Sets that share many bands with others lie in the middle of a group of copies.
@@ -193,7 +203,7 @@ def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> D
         .where(_maybe_alike("a", "b", similarity))
         .select("src", "dst")
     )
-    first = _alike(materialize(stars, "near-middles"), sets, similarity)
+    first = _alike(materialize(stars, "near-middles"), sets, size, similarity)
 
     # Similar sets agree on a band, so both were dealt to its middle: they lie in one family.
     members = weights.select(F.col("member").alias("id"))
@@ -202,13 +212,13 @@ def links(sets: DataFrame, chosen: DataFrame, similarity: int = SIMILARITY) -> D
     placed = materialize(
         groups.join(families.select("id", F.col("component").alias("family")), "id"), "families"
     )
-    second = links_apart(placed, sets, similarity)
+    second = links_apart(placed, sets, size, similarity)
     for written in (sizes, shared, weights, middle, placed):
         release(written)
     return first.unionByName(second)
 
 
-def links_apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def links_apart(placed: DataFrame, sets: DataFrame, size: int, similarity: int) -> DataFrame:
     """Links ``src, dst`` between different components of one family; ``placed`` has ``id, component, family``.
 
     Of two components, one is not the family's main one, so only sets outside
@@ -230,8 +240,8 @@ def links_apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFram
         "split-families",
     )
     apart = materialize(placed.join(split, "family"), "members-of-split-families")
-    few = sets.select(F.col("_row").alias("id"), "bits", "shingles").join(apart.select("id"), "id", "left_semi")
-    few = materialize(few, "sets-of-split-families")
+    texts = sets.select(F.col("_row").alias("id"), "bits", "_body").join(apart.select("id"), "id", "left_semi")
+    few = materialize(with_shingles(texts, "_body", size, ["id", "bits"]), "sets-of-split-families")
     full = few.join(apart, "id")
 
     def dealt(rows: DataFrame, asks: bool, own: str, across: str) -> DataFrame:
@@ -288,10 +298,12 @@ def similar_groups(
     name a component unless it has no other.
     """
     rows = df.select(F.col(key).alias("_key"), F.col(text).alias("_body"), F.monotonically_increasing_id().alias("_row"))
-    marked = materialize(with_signatures(rows, "_body", size, keep=["_key", "_row"]), "minhash")
+    marked = materialize(with_signatures(rows, "_body", size, keep=["_key", "_row", "_body"]), "minhash", "zstd")
     filled = marked.where("n_shingles > 0")
-    distinct = materialize(filled.groupBy("same").agg(F.min("_row").alias("_row"), F.min("_key").alias("first")), "distinct-sets")
-    pairs = links(marked, distinct.select("_row"), similarity)
+    # Bands go along with the row that stands for equal sets, so that they need not be joined to it.
+    one = [F.min("_row").alias("_row"), F.min("_key").alias("first"), F.min_by("bands", "_row").alias("bands")]
+    distinct = materialize(filled.groupBy("same").agg(*one), "distinct-sets")
+    pairs = links(marked, distinct.select("_row", "bands"), size, similarity)
     found = connected_components(distinct.select(F.col("_row").alias("id")), pairs).labels
     grouped = distinct.join(found, F.col("_row") == F.col("id"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
